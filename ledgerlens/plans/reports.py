@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import customers as cust
+from ledgerlens.operators import marketing as mkt
 from ledgerlens.operators import products as prod
 from ledgerlens.operators import revenue as rev
 from ledgerlens.sources.profile import Profile
@@ -104,3 +105,19 @@ def cap_monetary(spark: SparkSession, profile_dir: str) -> DataFrame:
 
 def cap_monetary_approx(spark: SparkSession, profile_dir: str) -> DataFrame:
     return cust.cap_monetary_approx(rfm(spark, profile_dir))
+
+
+def campaign_efficiency(spark: SparkSession, profile_dir: str) -> DataFrame:
+    return mkt.campaign_efficiency(Profile(spark, profile_dir).campaigns)
+
+
+def campaign_roi(spark: SparkSession, profile_dir: str) -> DataFrame:
+    return mkt.campaign_roi(Profile(spark, profile_dir).campaigns)
+
+
+def campaign_correlation(spark: SparkSession, profile_dir: str) -> DataFrame:
+    return mkt.campaign_correlation(Profile(spark, profile_dir).campaigns)
+
+
+def conversion_funnel(spark: SparkSession, profile_dir: str) -> DataFrame:
+    return mkt.conversion_funnel(Profile(spark, profile_dir).campaigns)

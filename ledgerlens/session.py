@@ -59,3 +59,27 @@ def new_run_id() -> str:
 def job_dir(spark: SparkSession, job: str) -> str:
     """A fresh output folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/ledgerlens/{job}/{new_run_id()}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (as ``--py-files`` would).
+
+    Operators that run Python inside tasks (grouped pandas functions) call
+    this once per application; clusters that install the package on every
+    node lose nothing by it.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    import os
+    import shutil
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="ledgerlens-code-")
+    archive = shutil.make_archive(os.path.join(folder, "ledgerlens"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir="ledgerlens")
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
