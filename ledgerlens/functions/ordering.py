@@ -42,6 +42,25 @@ def sum_at_or_above(df: DataFrame, value_col: str, weight_col: str, out_col: str
     return df.join(cumulative, value_col)
 
 
+def sums_at_or_above(df: DataFrame, value_col: str, weights: dict[str, str], resolution: int = 64) -> DataFrame:
+    """One row per distinct value with, for each ``out: weight`` pair, the sum of weight over values at or above it.
+
+    Like :func:`sum_at_or_above` but for several weights at once, returning
+    the per-value table (value, per-value sums ``_w_<out>``, cumulative sums).
+    """
+    per_value = df.groupBy(value_col).agg(*[F.sum(w).alias(f"_w_{o}") for o, w in weights.items()])
+    per_value = per_value.withColumn("_b", log_bucket(F.col(value_col), resolution))
+    bucket_totals = per_value.groupBy("_b").agg(*[F.sum(f"_w_{o}").alias(f"_bw_{o}") for o in weights])
+    higher = Window.orderBy(F.desc("_b")).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = bucket_totals.select(
+        "_b", *[F.coalesce(F.sum(f"_bw_{o}").over(higher), F.lit(0)).alias(f"_off_{o}") for o in weights])
+    inside = Window.partitionBy("_b").orderBy(F.desc(value_col)).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    return per_value.join(F.broadcast(offsets), "_b").select(
+        value_col, *[F.col(f"_w_{o}") for o in weights],
+        *[(F.col(f"_off_{o}") + F.sum(f"_w_{o}").over(inside)).alias(o) for o in weights])
+
+
 def ordered_row_number(df: DataFrame, bucket: Column, order: list[Column], out_col: str,
                        start: int = 1) -> DataFrame:
     """Number rows ``start, start+1, …`` in the order given, without a global single-task window.
