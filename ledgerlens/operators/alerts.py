@@ -158,16 +158,21 @@ def latest_month_growth(sales: DataFrame) -> DataFrame:
     return agg.select(growth.alias("growth_pct"))
 
 
-def executive_kpis(sales: DataFrame, products: DataFrame, customers: DataFrame,
-                   campaigns: DataFrame) -> DataFrame:
-    """Revenue, gross margin, retention, latest month-on-month growth and active alerts."""
+def kpis_with_alert_count(sales: DataFrame, products: DataFrame, customers: DataFrame,
+                          alert_count_row: DataFrame) -> DataFrame:
+    """Revenue, gross margin, retention and latest growth beside a one-row alert count."""
     base = revenue_and_cogs(sales, products)
     margin = ratio(F.col("revenue") - F.col("cogs"), "revenue") * 100
     retention = customers.agg(
         (100 * (1 - F.avg(F.col("churn_status").cast("double")))).alias("retention_pct"))
     return (base.select(money("revenue").alias("revenue"), margin.alias("gross_margin_pct"))
-            .crossJoin(retention).crossJoin(latest_month_growth(sales))
-            .crossJoin(alert_count(products, campaigns, customers)))
+            .crossJoin(retention).crossJoin(latest_month_growth(sales)).crossJoin(alert_count_row))
+
+
+def executive_kpis(sales: DataFrame, products: DataFrame, customers: DataFrame,
+                   campaigns: DataFrame) -> DataFrame:
+    """Revenue, gross margin, retention, latest month-on-month growth and active alerts."""
+    return kpis_with_alert_count(sales, products, customers, alert_count(products, campaigns, customers))
 
 
 def health_score(kpis: DataFrame) -> DataFrame:

@@ -348,22 +348,28 @@ _QTY = ("CASE WHEN isnan(try_cast({t} AS DOUBLE)) THEN NULL "
         "ELSE try_cast(trunc(try_cast({t} AS DOUBLE)) AS INTEGER) END").format(t=_TRIM.format("quantity_ordered"))
 _AMT = "try_cast(ROUND(try_cast({t} AS DECIMAL(38,10)), 2) AS DECIMAL(18,2))".format(t=_TRIM.format("sales_revenue"))
 
-CLEAN_LEDGER_SQL = f"""
+def clean_ledger_sql(extra_columns: tuple[str, ...] = ()) -> str:
+    """Reference SQL of the cleaned ledger, optionally carrying more raw columns through."""
+    extra = "".join(f", {c}" for c in extra_columns)
+    return f"""
 SELECT order_ref, sale_date, product_name, category, customer_name, region, segment,
        CASE WHEN q IS NULL OR q <= 0 THEN 1 ELSE q END AS quantity,
        CASE WHEN a IS NULL THEN 100.00::DECIMAL(18,2) WHEN a < 0 THEN 0.00::DECIMAL(18,2) ELSE a END AS total_amount,
-       a IS NULL AS amount_filled
+       a IS NULL AS amount_filled{extra}
 FROM (SELECT order_ref, {_DATE} AS sale_date,
              {_or_default('product_name', 'General Product')} AS product_name,
              {_or_default('product_category', 'General')} AS category,
              {_or_default('customer_name', 'Guest Buyer')} AS customer_name,
              {_or_default('geographic_region', 'Global')} AS region,
              {_or_default('customer_segment', 'SMB')} AS segment,
-             {_QTY} AS q, {_AMT} AS a
+             {_QTY} AS q, {_AMT} AS a{extra}
       FROM sales_ledger)
 WHERE sale_date IS NOT NULL
 """
 
+
+CLEAN_LEDGER_SQL = clean_ledger_sql()
+
 INFER_CATEGORY_SQL = f"""
 SELECT product_name,
        CASE WHEN regexp_matches(lower(product_name), 'laptop|computer|monitor|headphone|audio|tv|vr|device')

@@ -21,13 +21,20 @@ COMMITS = "_commits"
 COMMIT_SCHEMA = "version string, table_name string, path string, row_count long"
 
 
-def commit_tables(spark: SparkSession, root: str, tables: dict[str, DataFrame]) -> DataFrame:
-    """Write ``tables`` as a new version and commit them together; returns (table_name, row_count)."""
+def commit_tables(spark: SparkSession, root: str, tables: dict[str, DataFrame],
+                  version: str | None = None) -> DataFrame:
+    """Write ``tables`` as a new version and commit them together; returns (table_name, row_count).
+
+    ``version`` names the version (it must sort after earlier ones); each
+    attempt writes to a folder of its own, so a retried write never touches
+    the files of an earlier attempt.
+    """
     root = root.rstrip("/")
-    version = new_run_id()
+    version = version or new_run_id()
+    attempt = new_run_id()
     entries = []
     for name, df in tables.items():
-        path = f"{root}/{version}/{name}"
+        path = f"{root}/{version}/{attempt}/{name}"
         df.write.parquet(path)
         # Row counts come from the Parquet footers of the files just written.
         entries.append((version, name, path, spark.read.parquet(path).count()))
@@ -58,3 +65,24 @@ def read_committed(spark: SparkSession, root: str, name: str) -> DataFrame:
     if path is None:
         raise FileNotFoundError(f"no committed table {name!r} under {root}")
     return spark.read.parquet(path)
+
+
+def has_version(spark: SparkSession, root: str, version: str) -> bool:
+    """Whether ``version`` was committed under ``root``."""
+    log = committed(spark, root)
+    return log is not None and bool(log.where(F.col("version") == version).take(1))
+
+
+def read_committed_or_none(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    path = table_location(spark, root, name)
+    return spark.read.parquet(path) if path else None
+
+
+def read_all_versions(spark: SparkSession, root: str, prefix: str) -> DataFrame | None:
+    """Union of every committed table whose name starts with ``prefix`` (one attempt per name)."""
+    log = committed(spark, root)
+    if log is None:
+        return None
+    paths = [r["p"] for r in log.where(F.col("table_name").startswith(prefix)).groupBy("table_name")
+             .agg(F.min("path").alias("p")).collect()]
+    return spark.read.parquet(*paths) if paths else None
