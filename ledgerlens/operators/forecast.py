@@ -24,8 +24,10 @@ SEASON = 12
 HORIZON = 6
 # Fixed smoothing parameters (level, trend, season) of the reference forecast.
 FIXED_PARAMS = (0.3, 0.1, 0.1)
-# Candidate values of each smoothing parameter for the fitted forecast.
-PARAM_GRID = tuple(round(0.05 * i, 2) for i in range(0, 21))
+# Candidate values of each smoothing parameter for the fitted forecast: a coarse grid,
+# then a finer step around the best coarse triple.
+PARAM_GRID = tuple(round(0.1 * i, 1) for i in range(0, 11))
+REFINE_STEP = 0.05
 
 
 def monthly_series(sales: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -100,13 +102,32 @@ def holt_winters_paths(y: np.ndarray, alpha: np.ndarray, beta: np.ndarray, gamma
     return fitted, level[:, None] + steps[None, :] * trend[:, None]
 
 
-def _param_grid(seasonal: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    grid = np.array(PARAM_GRID)
-    gammas = grid if seasonal else np.array([0.0])
-    a, b, g = np.meshgrid(grid, grid, gammas, indexing="ij")
+def _param_grid(seasonal: bool, centre: tuple[float, float, float] | None = None
+                ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    if centre is None:
+        axes = [np.array(PARAM_GRID)] * 3
+    else:
+        axes = [np.clip(c + REFINE_STEP * np.array([-1.0, 0.0, 1.0]), 0.0, 1.0) for c in centre]
+    if not seasonal:
+        axes[2] = np.array([0.0])
+    a, b, g = np.meshgrid(*axes, indexing="ij")
     return a.ravel(), b.ravel(), g.ravel()
 
 
+def _best_params(y: np.ndarray, horizon: int) -> tuple[np.ndarray, np.ndarray]:
+    """Fit and forecast of the parameter triple with the least one-step squared error."""
+    seasonal = len(y) >= 2 * SEASON
+    best = None
+    for centre in (None, "refine"):
+        a, b, g = _param_grid(seasonal, None if centre is None else best[2])
+        fitted, forecast = holt_winters_paths(y, a, b, g, horizon)
+        errors = np.nansum((fitted - y[None, :]) ** 2, axis=1)
+        i = int(np.argmin(errors))
+        if best is None or errors[i] <= best[0]:
+            best = (errors[i], (fitted[i], forecast[i]), (a[i], b[i], g[i]))
+    return best[1]
+
+
 def _forecast_frame(key_values: dict, dates: pd.Series, y: np.ndarray, fitted: np.ndarray,
                     forecast: np.ndarray) -> pd.DataFrame:
     last = pd.Timestamp(dates.iloc[-1])
@@ -124,17 +145,12 @@ def _holt_winters_kernel(keys: list[str], params: tuple[float, float, float] | N
         pdf = pdf.sort_values("date")
         y = pdf["sales"].astype("float64").to_numpy()
         key_values = {k: pdf[k].iloc[0] for k in keys}
-        seasonal = len(y) >= 2 * SEASON
         if params is not None:
             a, b, g = (np.array([v]) for v in params)
             fitted, forecast = holt_winters_paths(y, a, b, g, horizon)
-            best = 0
-        else:
-            a, b, g = _param_grid(seasonal)
-            fitted, forecast = holt_winters_paths(y, a, b, g, horizon)
-            errors = np.nansum((fitted - y[None, :]) ** 2, axis=1)
-            best = int(np.argmin(errors))
-        return _forecast_frame(key_values, pdf["date"], y, fitted[best], forecast[best])
+            return _forecast_frame(key_values, pdf["date"], y, fitted[0], forecast[0])
+        fitted, forecast = _best_params(y, horizon)
+        return _forecast_frame(key_values, pdf["date"], y, fitted, forecast)
     return run
 
 
@@ -143,6 +159,31 @@ def _forecast_schema(series: DataFrame, keys: list[str]) -> str:
     return ", ".join(key_types + ["date date", "actual double", "fitted double", "forecast double"])
 
 
+def run_sorted_groups(batches, keys: list[str], kernel):
+    """Apply ``kernel`` to every key group of key-sorted Arrow batches.
+
+    A group may straddle two batches, so the rows of the last key of a batch
+    are held back until the next batch shows whether the group goes on.
+    """
+    pending = None
+    for batch in batches:
+        if pending is not None:
+            batch = pd.concat([pending, batch], ignore_index=True)
+        if batch.empty:
+            continue
+        last = tuple(batch[k].iloc[-1] for k in keys)
+        tail = np.ones(len(batch), dtype=bool)
+        for k, v in zip(keys, last):
+            tail &= (batch[k] == v).to_numpy()
+        pending = batch[tail]
+        done = batch[~tail]
+        if not done.empty:
+            for _, group in done.groupby(keys, sort=False):
+                yield kernel(group)
+    if pending is not None and not pending.empty:
+        yield kernel(pending)
+
+
 def holt_winters(series: DataFrame, keys: Sequence[str] = (), horizon: int = HORIZON,
                  params: tuple[float, float, float] | None = None) -> DataFrame:
     """Fit additive Holt-Winters to every series and forecast ``horizon`` months.
@@ -152,10 +193,22 @@ def holt_winters(series: DataFrame, keys: Sequence[str] = (), horizon: int = HOR
     includes the fixed triple, so the fit is never worse than it).
     """
     keys = list(keys)
-    ship_package(series.sparkSession)
-    grouped = series.groupBy(*keys) if keys else series.groupBy(F.lit(0).alias("_all"))
+    spark = series.sparkSession
+    ship_package(spark)
     kernel = _holt_winters_kernel(keys, params, horizon)
-    out = grouped.applyInPandas(kernel, _forecast_schema(series, keys))
+    schema = _forecast_schema(series, keys)
+    if not keys:
+        out = series.groupBy(F.lit(0).alias("_all")).applyInPandas(kernel, schema)
+        return out.select("date", "actual", "fitted", "forecast")
+    # The monthly series are small but their fits are not, so the keys are spread over an
+    # explicit number of partitions, which adaptive execution keeps rather than coalescing a
+    # tiny shuffle into one task.  Partitioning on a hash of the key (not the key itself)
+    # keeps Spark from treating the shuffle as redundant with an earlier one on the key.
+    # Each task then walks its key-sorted rows group by group.
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions", "200")), spark.sparkContext.defaultParallelism)
+    spread = F.xxhash64(*[F.col(k) for k in keys])
+    ordered = series.repartition(parts, spread).sortWithinPartitions(*keys, "date")
+    out = ordered.mapInPandas(lambda batches: run_sorted_groups(batches, keys, kernel), schema)
     return out.select(*keys, "date", "actual", "fitted", "forecast")
 
 
