@@ -34,8 +34,13 @@ def ratio(numerator: Column | str, denominator: Column | str) -> Column:
 
 
 def decimal_ratio(numerator: Column | str, denominator: Column | str) -> Column:
-    """Exact decimal division, null on a zero denominator (for rounding half up)."""
-    return F.try_divide(_col(numerator).cast("decimal(38,10)"), _col(denominator).cast("decimal(38,10)"))
+    """Decimal division keeping 14 decimals, null on a zero denominator (for rounding half up).
+
+    Operands are cast to DECIMAL(24,4) (20 integer digits).  With wider
+    operands Spark would cut the quotient to 6 decimals, and rounding that
+    again to cents can round twice (0.1149998 → 0.115000 → 0.12).
+    """
+    return F.try_divide(_col(numerator).cast("decimal(24,4)"), _col(denominator).cast("decimal(24,4)"))
 
 
 def zero_if_null(col: Column | str) -> Column:

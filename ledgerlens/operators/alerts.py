@@ -85,8 +85,7 @@ def region_churn(customers: DataFrame) -> DataFrame:
     """Customer count and churn percentage (rounded half up to 1 place) per stored region."""
     grouped = customers.groupBy("region").agg(F.count(F.lit(1)).alias("customers"),
                                               F.sum("churn_status").alias("_churned"))
-    pct = F.round(F.try_divide(F.col("_churned").cast("decimal(38,6)") * 100,
-                               F.col("customers").cast("decimal(38,6)")), 1)
+    pct = F.round(decimal_ratio(F.col("_churned") * 100, F.col("customers")), 1)
     return grouped.select("region", "customers", pct.cast("double").alias("churn_pct"))
 
 
@@ -238,3 +237,22 @@ def first_rows(df: DataFrame, order: list[str], n: int) -> DataFrame:
     """The first ``n`` rows by ``order`` (a distributed top-n, not a sort of everything)."""
     return df.orderBy(*order).limit(n)
 
+
+
+EXECUTIVE_KPIS_SQL = f"""
+WITH b AS (SELECT SUM(s.total_amount) AS revenue, COALESCE(SUM(s.quantity * p.cost), 0) AS cogs
+           FROM sales_fact s LEFT JOIN products p ON s.product_id = p.product_id),
+m AS (SELECT date_trunc('month', sale_date)::DATE AS month, SUM(total_amount) AS rv
+      FROM sales_fact WHERE sale_date IS NOT NULL GROUP BY 1),
+lm AS (SELECT MAX(month) AS last, MIN(month) AS first FROM m),
+gr AS (SELECT (SELECT rv FROM m WHERE month = lm.last) AS cur,
+              COALESCE((SELECT rv FROM m WHERE month = (lm.last - INTERVAL 1 MONTH)::DATE), 0) AS prev,
+              (lm.last - INTERVAL 1 MONTH)::DATE >= lm.first AS has_prev FROM lm)
+SELECT CAST(b.revenue AS DECIMAL(18,2)) AS revenue,
+       100 * (b.revenue - b.cogs)::DOUBLE / NULLIF(b.revenue, 0)::DOUBLE AS gross_margin_pct,
+       (SELECT 100 * (1 - AVG(churn_status::DOUBLE)) FROM customers) AS retention_pct,
+       CASE WHEN gr.has_prev AND gr.prev <> 0 THEN 100 * (COALESCE(gr.cur, 0) - gr.prev)::DOUBLE / gr.prev::DOUBLE END
+         AS growth_pct,
+       (SELECT COUNT(*) FROM ({ALERTS_SQL})) AS alert_count
+FROM b, gr
+"""

@@ -209,7 +209,7 @@ def cross_sell(rules: DataFrame, top_n: int = 3) -> DataFrame:
     ranked = rules.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= top_n)
     return ranked.select("antecedent", F.col("consequent").alias("product"), "rank",
                          F.col("support_ab").alias("support"),
-                         round_double(F.col("confidence") * 100, 1).alias("confidence_pct"),
+                         round_double(F.col("confidence").cast("decimal(10,4)") * 100, 1).alias("confidence_pct"),
                          F.col("lift").alias("lift_score"))
 
 

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.numeric import money, round_double
+from ledgerlens.functions.numeric import decimal_ratio, money, round_double
 from ledgerlens.functions.ordering import log_bucket
 
 
 def exact_mean(col: Column | str) -> Column:
-    """Mean of non-null values as a decimal with 6 places, so that half-up rounding is exact."""
+    """Mean of non-null values as a decimal with 14 places, so that half-up rounding is exact."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.try_divide(F.sum(c).cast("decimal(38,8)"), F.count(c).cast("decimal(38,0)"))
+    return decimal_ratio(F.sum(c), F.count(c))
 
 
 def clv_ranking(customers: DataFrame, sales: DataFrame, limit: int = 50) -> DataFrame:
@@ -50,7 +50,7 @@ def churn_distribution(customers: DataFrame) -> DataFrame:
     counts = customers.groupBy("churn_status").agg(F.count(F.lit(1)).alias("customer_count"))
     # The window runs over one row per status value.
     total = F.sum("customer_count").over(Window.partitionBy(F.lit(1)))
-    share = F.try_divide(F.col("customer_count").cast("decimal(38,6)") * 100, total.cast("decimal(38,6)"))
+    share = decimal_ratio(F.col("customer_count") * 100, total)
     return counts.select("churn_status", "customer_count", round_double(share, 1).alias("percentage"))
 
 

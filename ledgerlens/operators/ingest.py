@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import ledger_text as lt
-from ledgerlens.functions.numeric import money, round_money
+from ledgerlens.functions.numeric import decimal_ratio, money, round_money
 from ledgerlens.functions.ordering import ordered_row_number
 from ledgerlens.schema import MARKETING_CAMPAIGNS, RATE
 
@@ -174,7 +174,7 @@ def extract_products(clean: DataFrame) -> DataFrame:
     grouped = clean.groupBy(F.col("product_name").alias("name")).agg(
         _first_by_date("category").alias("category"),
         F.sum("total_amount").alias("_amount"), F.sum("quantity").alias("_qty"))
-    price = F.round(F.try_divide(F.col("_amount").cast("decimal(38,10)"), F.col("_qty").cast("decimal(38,10)")), 2)
+    price = F.round(decimal_ratio("_amount", "_qty"), 2)
     priced = grouped.withColumn("price", F.when(F.coalesce(price, F.lit(0)) <= 0, F.lit(FALLBACK_PRICE))
                                 .otherwise(price).cast("decimal(18,2)"))
     priced = priced.withColumn("cost", round_money(F.col("price") * F.lit(COST_RATIO)))
@@ -216,7 +216,7 @@ def dormancy_risk(clean: DataFrame) -> DataFrame:
 def implied_discount(quantity: Column, price: Column, amount: Column) -> Column:
     """Discount implied by an amount below quantity × price, capped at 35%."""
     expected = quantity.cast("decimal(12,0)") * price
-    share = F.round(F.try_divide((expected - amount).cast("decimal(38,10)"), expected.cast("decimal(38,10)")), 2)
+    share = F.round(decimal_ratio(expected - amount, expected), 2)
     return F.when(expected > amount, F.least(F.lit(MAX_DISCOUNT), share)).otherwise(F.lit(0)).cast(RATE)
 
 
@@ -268,7 +268,7 @@ def amortize_campaigns_for_sales(sales: DataFrame, campaigns: DataFrame) -> Data
     n_months = months.agg(F.count(F.lit(1)).alias("_m"))
     total = sales.agg(F.sum("total_amount").alias("_t"))
     mean = total.crossJoin(n_months).select(
-        F.try_divide(F.coalesce("_t", F.lit(0)).cast("decimal(38,10)"), F.col("_m").cast("decimal(38,10)")).alias("_A"))
+        decimal_ratio(F.coalesce("_t", F.lit(0)), "_m").alias("_A"))
     return amortize_campaigns(months, campaigns, mean)
 
 
@@ -283,8 +283,7 @@ def monthly_ledger(sales: DataFrame, products: DataFrame, campaigns: DataFrame)
                  .groupBy("date").agg(F.sum("_r").alias("_r"), F.sum(F.col("_q") * F.col("cost")).alias("_c")))
     filled = months.join(per_month, "date", "left").select(
         "date", F.coalesce("_r", F.lit(0)).alias("R"), F.round(F.coalesce("_c", F.lit(0)), 2).alias("COGS"))
-    mean = filled.agg(F.try_divide(F.sum("R").cast("decimal(38,10)"),
-                                   F.count(F.lit(1)).cast("decimal(38,10)")).alias("_A"))
+    mean = filled.agg(decimal_ratio(F.sum("R"), F.count(F.lit(1))).alias("_A"))
     marketing = amortize_campaigns(months, campaigns, mean)
     rows = filled.join(marketing, "date").crossJoin(F.broadcast(mean))
     r, a = F.col("R"), F.col("_A")
@@ -464,3 +463,28 @@ s AS (SELECT m.date, ROUND(COALESCE(SUM(c.budget), 0) / 2, 2) AS spend
 SELECT date, CAST(CASE WHEN spend = 0 THEN ROUND(a.a * 0.05, 2) ELSE spend END AS DECIMAL(18,2)) AS marketing_spend
 FROM s, a
 """
+
+MONTHLY_LEDGER_SQL = """
+WITH b AS (SELECT date_trunc('month', MIN(sale_date))::DATE lo, date_trunc('month', MAX(sale_date))::DATE hi
+           FROM sales_fact),
+m AS (SELECT unnest(generate_series(lo, hi, INTERVAL 1 MONTH))::DATE AS date FROM b),
+r AS (SELECT date_trunc('month', s.sale_date)::DATE AS date, SUM(s.total_amount) AS r, SUM(s.quantity * p.cost) AS c
+      FROM sales_fact s LEFT JOIN products p ON s.product_id = p.product_id
+      WHERE s.sale_date IS NOT NULL GROUP BY 1),
+f AS (SELECT m.date, COALESCE(r.r, 0) AS rv, ROUND(COALESCE(r.c, 0), 2) AS cogs FROM m LEFT JOIN r USING (date)),
+a AS (SELECT SUM(rv)::DECIMAL(38,10) / COUNT(*) AS a FROM f),
+sp AS (SELECT m.date, ROUND(COALESCE(SUM(c.budget), 0) / 2, 2) AS spend
+       FROM m LEFT JOIN marketing_campaigns c
+         ON c.end_date IS NOT NULL AND c.end_date >= c.start_date AND c.start_date <= m.date AND m.date <= c.end_date
+       GROUP BY m.date),
+x AS (SELECT f.date, rv, cogs, CASE WHEN spend = 0 THEN ROUND(a.a * 0.05, 2) ELSE spend END AS mk,
+             ROUND(rv * 0.15 + a.a * 0.02, 2) AS opex, ROUND(rv * 0.25 + a.a * 0.03, 2) AS payroll,
+             ROUND(a.a * 0.08, 2) AS rent, ROUND(a.a * 0.02, 2) AS dep
+      FROM f JOIN sp USING (date), a)
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY date) AS BIGINT) AS financial_id, date,
+       opex::DECIMAL(18,2) AS operating_expenses,
+       ROUND(GREATEST(0, 0.22 * (rv - cogs - payroll - rent - opex - mk)), 2)::DECIMAL(18,2) AS taxes,
+       dep::DECIMAL(18,2) AS depreciation, payroll::DECIMAL(18,2) AS payroll, rent::DECIMAL(18,2) AS rent,
+       mk::DECIMAL(18,2) AS marketing_spend, 0::DECIMAL(18,2) AS other_costs
+FROM x
+"""

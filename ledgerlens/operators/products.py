@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.numeric import money, round_money
+from ledgerlens.functions.numeric import decimal_ratio, money, round_money
 from ledgerlens.functions.ordering import sum_at_or_above
 
 CLASS_A = "A (High Revenue)"
@@ -42,7 +42,7 @@ def classify_by_share(df: DataFrame, revenue_col: str = "total_revenue") -> Data
     """
     total = df.agg(F.sum(revenue_col).alias("_total"))
     with_cum = sum_at_or_above(df, revenue_col, revenue_col, "_cum")
-    share = F.try_divide(F.col("_cum").cast("decimal(38,6)") * 100, F.col("_total").cast("decimal(38,6)"))
+    share = decimal_ratio(F.col("_cum") * 100, F.col("_total"))
     pct = F.round(share, 2)
     classified = with_cum.crossJoin(F.broadcast(total)).withColumn("cumulative_percentage", pct.cast("double"))
     return classified.withColumn(

@@ -121,7 +121,7 @@ def cluster_personas(clustered: DataFrame) -> DataFrame:
     summary = clustered.groupBy("cluster").agg(
         F.count(F.lit(1)).alias("size"), F.avg("recency").alias("_r"), F.avg("frequency").alias("_f"),
         F.avg(F.col("monetary").cast("double")).alias("_m"),
-        F.avg(F.col("monetary").cast("decimal(38,8)")).alias("_md"))
+        (F.sum("monetary") / F.count("monetary")).alias("_md"))
     # One row per cluster.
     rank = F.row_number().over(Window.orderBy(F.desc("_m"), "cluster"))
     return summary.select(persona(rank).alias("segment_profile"), F.col("cluster").cast("int"), "size",

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import ledger_text as lt
-from ledgerlens.functions.numeric import money, round_money
+from ledgerlens.functions.numeric import decimal_ratio, money, round_money
 from ledgerlens.operators.ingest import COST_RATIO, FALLBACK_PRICE
 from ledgerlens.schema import SALES_FACT, SALES_LEDGER
 from ledgerlens.streaming.incremental import current_result, file_stream, maintain
@@ -74,7 +74,7 @@ def catalogue_step(batch: DataFrame, current: DataFrame | None, batch_id: int) -
 
 def catalogue_view(state: DataFrame) -> DataFrame:
     """Price = Σamount / Σquantity (49.99 when not positive) and cost = 60% of price."""
-    price = F.round(F.try_divide(F.col("amount").cast("decimal(38,10)"), F.col("quantity").cast("decimal(38,10)")), 2)
+    price = F.round(decimal_ratio("amount", "quantity"), 2)
     priced = state.select("name", F.col("first.category").alias("category"),
                           F.when(F.coalesce(price, F.lit(0)) <= 0, F.lit(FALLBACK_PRICE)).otherwise(price)
                           .cast("decimal(18,2)").alias("price"))
