@@ -218,6 +218,6 @@ WITH r AS ({ASSOCIATION_RULES_SQL}),
 k AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY antecedent ORDER BY lift DESC, confidence DESC, consequent) AS rk
       FROM r)
 SELECT antecedent, consequent AS product, CAST(rk AS INTEGER) AS rank, support_ab AS support,
-       ROUND(confidence * 100, 1) AS confidence_pct, lift AS lift_score
+       ROUND(CAST(confidence AS DECIMAL(10,4)) * 100, 1)::DOUBLE AS confidence_pct, lift AS lift_score
 FROM k WHERE rk <= 3
 """
