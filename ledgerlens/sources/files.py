@@ -30,9 +30,15 @@ def export_csv(df: DataFrame, path: str) -> str:
     return path
 
 
+# Read-side null marker that never occurs in text: an empty unquoted field is null,
+# while a quoted empty field ("") stays an empty string.
+_NO_NULL_TEXT = "\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, infer: bool = True) -> DataFrame:
     """Read a CSV file or folder with a header; types inferred from the values when ``infer``."""
-    return spark.read.options(**CSV_OPTIONS).option("inferSchema", "true" if infer else "false").csv(path)
+    return (spark.read.options(**CSV_OPTIONS).option("nullValue", _NO_NULL_TEXT)
+            .option("inferSchema", "true" if infer else "false").csv(path))
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:

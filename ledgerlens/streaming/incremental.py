@@ -33,6 +33,20 @@ def version_name(batch_id: int) -> str:
     return f"b{batch_id:012d}"
 
 
+def fold_batch(batch: DataFrame, batch_id: int, result_root: str, step: BatchStep,
+               result_name: str = "result") -> bool:
+    """Merge one micro-batch into the stored result; a batch already committed is skipped.
+
+    Returns whether the batch was applied.
+    """
+    spark = batch.sparkSession
+    if store.has_version(spark, result_root, version_name(batch_id)):
+        return False
+    current = store.read_committed_or_none(spark, result_root, result_name)
+    store.commit_tables(spark, result_root, step(batch, current, batch_id), version=version_name(batch_id))
+    return True
+
+
 def maintain(stream: DataFrame, result_root: str, checkpoint_dir: str, step: BatchStep,
              result_name: str = "result", available_now: bool = True) -> StreamingQuery:
     """Start a query that folds every micro-batch into the result table under ``result_root``.
@@ -42,11 +56,7 @@ def maintain(stream: DataFrame, result_root: str, checkpoint_dir: str, step: Bat
     per-batch side outputs.
     """
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if store.has_version(spark, result_root, version_name(batch_id)):
-            return
-        current = store.read_committed_or_none(spark, result_root, result_name)
-        store.commit_tables(spark, result_root, step(batch, current, batch_id), version=version_name(batch_id))
+        fold_batch(batch, batch_id, result_root, step, result_name)
 
     writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
