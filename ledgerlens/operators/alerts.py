@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.numeric import decimal_ratio, money, ratio, round_double
@@ -145,8 +145,10 @@ def latest_month_growth(sales: DataFrame) -> DataFrame:
     monthly = (sales.where(F.col("sale_date").isNotNull())
                .groupBy(F.trunc("sale_date", "month").alias("month"))
                .agg(F.sum("total_amount").alias("revenue")))
-    bounds = monthly.agg(F.max("month").alias("_last"), F.min("month").alias("_first"))
-    joined = monthly.crossJoin(F.broadcast(bounds))
+    # The window spans the monthly table: one row per month.
+    every_month = Window.partitionBy(F.lit(1))
+    joined = monthly.select("month", "revenue", F.max("month").over(every_month).alias("_last"),
+                            F.min("month").over(every_month).alias("_first"))
     agg = joined.agg(
         F.sum(F.when(F.col("month") == F.col("_last"), F.col("revenue"))).alias("_cur"),
         F.sum(F.when(F.col("month") == F.add_months(F.col("_last"), -1), F.col("revenue"))).alias("_prev"),

@@ -108,14 +108,14 @@ def rfm(customers: DataFrame, sales: DataFrame) -> DataFrame:
     """Recency, frequency and monetary value per known customer with a dated sale.
 
     Recency is measured to the latest sale date of all usable rows, known
-    customers or not.  That date comes from the per-customer aggregate, so the
-    sales fact is scanned once.
+    customers or not.  That date is a one-row aggregate read straight from
+    the date column (combined per task, no shuffle).
     """
-    per_customer = (sales.where(F.col("customer_id").isNotNull() & F.col("sale_date").isNotNull())
-                    .groupBy("customer_id")
+    usable = sales.where(F.col("customer_id").isNotNull() & F.col("sale_date").isNotNull())
+    per_customer = (usable.groupBy("customer_id")
                     .agg(F.max("sale_date").alias("_last"), F.count(F.lit(1)).alias("frequency"),
                          F.sum("total_amount").alias("_monetary")))
-    latest = per_customer.agg(F.max("_last").alias("_latest"))
+    latest = usable.agg(F.max("sale_date").alias("_latest"))
     known = per_customer.join(customers.select("customer_id", "name", "segment", "region"), "customer_id")
     return known.crossJoin(F.broadcast(latest)).select(
         "customer_id", "name", "segment", "region",
