@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.numeric import round_double
-from ledgerlens.session import ship_package
+from ledgerlens.session import shared_dir, ship_package
 
 MIN_SUPPORT = 0.005
 MIN_CONFIDENCE = 0.01
@@ -42,6 +42,12 @@ def basket_items(sales: DataFrame, products: DataFrame) -> DataFrame:
     return named.select("customer_id", "sale_date", "item").distinct()
 
 
+def stored_basket_items(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Basket items checkpointed to the shared folder, for jobs that read them several times."""
+    shared_dir(sales.sparkSession)
+    return basket_items(sales, products).checkpoint()
+
+
 def baskets(sales: DataFrame, products: DataFrame) -> DataFrame:
     """One row per (customer, day) with the sorted distinct product names bought."""
     return (basket_items(sales, products).groupBy("customer_id", "sale_date")
@@ -121,9 +127,11 @@ def _pair_counts(partitions: Iterator[pd.DataFrame], n_items: int) -> Iterator[p
 def pair_counts(items: DataFrame, frequent: DataFrame, min_support: float = MIN_SUPPORT) -> DataFrame:
     """Unordered frequent pairs (item_a < item_b) with their basket count and support."""
     ship_package(items.sparkSession)
-    # One row per frequent item, numbered in code point order of the name.
+    shared_dir(items.sparkSession)
+    # One row per frequent item, numbered in code point order of the name; the table is
+    # checkpointed because it is counted, joined and broadcast below.
     indexed = frequent.select("item", "baskets", "_N").withColumn(
-        "_idx", (F.row_number().over(Window.orderBy("item")) - 1).cast("long"))
+        "_idx", (F.row_number().over(Window.orderBy("item")) - 1).cast("long")).checkpoint()
     n_items = indexed.count()
     if n_items < 2:
         schema = "item_a string, item_b string, baskets bigint, support double"
@@ -143,7 +151,7 @@ def pair_counts(items: DataFrame, frequent: DataFrame, min_support: float = MIN_
 
 
 def frequent_pairs(sales: DataFrame, products: DataFrame, min_support: float = MIN_SUPPORT) -> DataFrame:
-    items = basket_items(sales, products)
+    items = stored_basket_items(sales, products)
     return pair_counts(items, item_counts(items, min_support), min_support)
 
 
@@ -182,7 +190,7 @@ def rules_from_pairs(pairs: DataFrame, frequent: DataFrame, min_confidence: floa
 def association_rules(sales: DataFrame, products: DataFrame, min_support: float = MIN_SUPPORT,
                       min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """Directed rules A → B over frequent pairs, confidence s(AB)/s(A), lift confidence/s(B)."""
-    items = basket_items(sales, products)
+    items = stored_basket_items(sales, products)
     frequent = item_counts(items, min_support)
     return rules_from_pairs(pair_counts(items, frequent, min_support), frequent, min_confidence)
 
