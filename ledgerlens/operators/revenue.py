@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.numeric import money, ratio, round_double
 
 
+# Sale ids per block of the running-total window (rows of one region and day are cut into blocks).
+ID_BLOCK = 1 << 20
+
+
 def total_revenue(sales: DataFrame) -> DataFrame:
     """Total revenue and number of sales rows."""
     return sales.agg(money(F.sum("total_amount")).alias("total_revenue"),
@@ -135,22 +139,25 @@ FROM p
 def regional_running_total(sales: DataFrame) -> DataFrame:
     """Cumulative revenue per sale region, row by row in (sale_date, sale_id) order.
 
-    A two-level prefix sum: daily totals per region give each (region, day)
-    an offset, and the row-level window runs per (region, day).  No task
-    ever holds a whole region, which matters when one region carries a
-    third of all sales.
+    A two-level prefix sum: totals per (region, day, sale-id block) give each
+    block an offset, and the row-level window runs per block.  Blocks follow
+    the (sale_date, sale_id) order, so no task ever holds a whole region or
+    even a whole busy day, which matters when one region carries a third of
+    all sales.
     """
     dated = sales.where(F.col("sale_date").isNotNull()).select(
-        "sale_id", "sale_date", "region", "total_amount")
-    daily = dated.groupBy("region", "sale_date").agg(
+        "sale_id", "sale_date", "region", "total_amount",
+        F.floor(F.col("sale_id") / ID_BLOCK).alias("_blk"))
+    blocks = dated.groupBy("region", "sale_date", "_blk").agg(
         F.sum("total_amount").alias("_day"), F.count("total_amount").alias("_day_n"))
-    earlier = Window.partitionBy("region").orderBy("sale_date").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = daily.select(
-        F.col("region").alias("_r"), F.col("sale_date").alias("_d"),
+    earlier = Window.partitionBy("region").orderBy("sale_date", "_blk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.select(
+        F.col("region").alias("_r"), F.col("sale_date").alias("_d"), F.col("_blk").alias("_k"),
         F.coalesce(F.sum("_day").over(earlier), F.lit(0)).alias("_off"),
         F.coalesce(F.sum("_day_n").over(earlier), F.lit(0)).alias("_off_n"))
-    joined = dated.join(offsets, dated["region"].eqNullSafe(offsets["_r"]) & (dated["sale_date"] == offsets["_d"]))
-    inside = Window.partitionBy("region", "sale_date").orderBy("sale_id").rowsBetween(
+    joined = dated.join(offsets, dated["region"].eqNullSafe(offsets["_r"]) & (dated["sale_date"] == offsets["_d"])
+                        & (dated["_blk"] == offsets["_k"]))
+    inside = Window.partitionBy("region", "sale_date", "_blk").orderBy("sale_id").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     day_sum = F.sum("total_amount").over(inside)
     running = F.when(day_sum.isNull() & (F.col("_off_n") == 0), F.lit(None)).otherwise(
