@@ -34,3 +34,18 @@ def forest_forecast(spark: SparkSession, profile_dir: str) -> DataFrame:
 
 def forecast_metrics(spark: SparkSession, profile_dir: str) -> DataFrame:
     return fc.forecast_metrics(holt_winters_fixed(spark, profile_dir), ["product_id"])
+
+
+def region_monthly_series(spark: SparkSession, profile_dir: str) -> DataFrame:
+    """Gap-free monthly revenue per sale region (rows without a region are left out)."""
+    return fc.monthly_series(Profile(spark, profile_dir).sales, ["region"])
+
+
+def region_holt_winters(spark: SparkSession, profile_dir: str) -> DataFrame:
+    """Fitted Holt-Winters and a six-month forecast for every sale region, in one job."""
+    return fc.holt_winters(region_monthly_series(spark, profile_dir), ["region"])
+
+
+def holt_winters_metrics(spark: SparkSession, profile_dir: str) -> DataFrame:
+    """In-sample MAE, RMSE and R² of the fitted per-product Holt-Winters models."""
+    return fc.forecast_metrics(holt_winters(spark, profile_dir), ["product_id"])

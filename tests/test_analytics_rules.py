@@ -179,3 +179,14 @@ def test_holt_winters_rows_per_series(spark):
     assert sum(r.fitted is not None for r in by_key[1]) == 22      # trend only: from the second point
     assert sum(r.fitted is not None for r in by_key[2]) == 12      # seasonal: from the 13th point
     assert [r.forecast for r in by_key[3] if r.forecast is not None] == [5.0] * 6
+
+
+def test_fitted_forecast_is_no_worse_than_fixed(spark):
+    rows = [(r, dt.date(2020 + m // 12, m % 12 + 1, 1), Decimal(100 + 10 * (m % 12) + m + (7 if r == "N" else 0)))
+            for r in ("N", "S") for m in range(30)]
+    series = spark.createDataFrame(rows, "region string, date date, sales decimal(18,2)")
+    fixed = {r.region: r for r in fc.forecast_metrics(
+        fc.holt_winters(series, ["region"], params=fc.FIXED_PARAMS), ["region"]).collect()}
+    fitted = {r.region: r for r in fc.forecast_metrics(fc.holt_winters(series, ["region"]), ["region"]).collect()}
+    assert set(fitted) == {"N", "S"}
+    assert all(fitted[k].rmse <= fixed[k].rmse + 1e-9 and fitted[k].points == 18 for k in fitted)
