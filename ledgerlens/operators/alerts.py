@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.numeric import decimal_ratio, money, ratio, round_double
-from ledgerlens.operators.customers import clv_ranking, exact_mean
+from ledgerlens.operators.customers import CLV_RANKING_SQL, clv_ranking, exact_mean
 from ledgerlens.operators.finance import revenue_and_cogs
-from ledgerlens.operators.products import CLASS_A, abc_classification
-from ledgerlens.operators.revenue import monthly_growth
+from ledgerlens.operators.products import ABC_CLASSIFICATION_SQL, CLASS_A, abc_classification
+from ledgerlens.operators.revenue import MONTHLY_GROWTH_SQL, monthly_growth
 
 # Alert thresholds: stock at or below reorder level for products priced at least 150,
 # a campaign return multiple below 1.1, and a regional churn percentage above 15.0.
@@ -258,3 +258,30 @@ SELECT CAST(b.revenue AS DECIMAL(18,2)) AS revenue,
        (SELECT COUNT(*) FROM ({ALERTS_SQL})) AS alert_count
 FROM b, gr
 """
+
+
+def health_score_sql(kpis_sql: str) -> str:
+    """Reference SQL of the health score over a one-row KPI query."""
+    return f"""
+WITH k AS ({kpis_sql}),
+s AS (SELECT *, CASE WHEN gross_margin_pct IS NULL OR retention_pct IS NULL THEN NULL ELSE
+        CAST(LEAST(GREATEST(TRUNC(0.30 * gross_margin_pct + 0.35 * retention_pct
+             + 0.20 * LEAST(GREATEST(50 + COALESCE(growth_pct, 0), 0), 100)
+             + 0.15 * GREATEST(0, 100 - 15 * alert_count)), 0), 100) AS INTEGER) END AS score FROM k)
+SELECT *, CASE WHEN score IS NULL THEN NULL WHEN score >= 85 THEN 'excellent' WHEN score >= 70 THEN 'warning'
+               ELSE 'critical' END AS band
+FROM s
+"""
+
+
+HEALTH_SCORE_SQL = f"SELECT score, band FROM ({health_score_sql(EXECUTIVE_KPIS_SQL)})"
+
+RESULT_TAKEAWAY_SQL = f"""
+SELECT 'mean_growth' AS kind, AVG(growth_percentage) AS number, NULL::VARCHAR AS name FROM ({MONTHLY_GROWTH_SQL})
+UNION ALL
+SELECT 'top_client', total_spent::DOUBLE, name FROM (
+  SELECT * FROM ({CLV_RANKING_SQL}) WHERE clv_rank = 1 ORDER BY customer_id LIMIT 1)
+UNION ALL
+SELECT 'class_a_count', COUNT(*) FILTER (WHERE abc_category = 'A (High Revenue)')::DOUBLE, NULL
+FROM ({ABC_CLASSIFICATION_SQL})
+"""

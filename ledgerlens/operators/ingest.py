@@ -488,3 +488,27 @@ SELECT CAST(ROW_NUMBER() OVER (ORDER BY date) AS BIGINT) AS financial_id, date,
        mk::DECIMAL(18,2) AS marketing_spend, 0::DECIMAL(18,2) AS other_costs
 FROM x
 """
+
+IMPORT_LEDGER_SQL = f"""
+WITH c AS ({CLEAN_LEDGER_SQL})
+SELECT 'products' AS table_name, COUNT(DISTINCT product_name) AS rows FROM c
+UNION ALL SELECT 'customers', COUNT(DISTINCT customer_name) FROM c
+UNION ALL SELECT 'sales_fact', COUNT(*) FROM c
+UNION ALL SELECT 'marketing_campaigns', 0
+UNION ALL SELECT 'financials', date_diff('month', date_trunc('month', MIN(sale_date)),
+                                         date_trunc('month', MAX(sale_date))) + 1 FROM c
+"""
+
+LEDGER_ABC_CLASSIFICATION_SQL = f"""
+WITH r AS (SELECT product_name AS name, CAST(SUM(total_amount) AS DECIMAL(18,2)) AS total_revenue
+           FROM ({CLEAN_LEDGER_SQL}) GROUP BY product_name),
+c AS (SELECT *, SUM(total_revenue) OVER (ORDER BY total_revenue DESC
+                 RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum,
+             SUM(total_revenue) OVER () AS total FROM r)
+SELECT name, total_revenue,
+       ROUND(CAST(cum AS DECIMAL(38,6)) * 100 / NULLIF(total, 0), 2)::DOUBLE AS cumulative_percentage,
+       CASE WHEN ROUND(CAST(cum AS DECIMAL(38,6)) * 100 / NULLIF(total, 0), 2) <= 80 THEN 'A (High Revenue)'
+            WHEN ROUND(CAST(cum AS DECIMAL(38,6)) * 100 / NULLIF(total, 0), 2) <= 95 THEN 'B (Medium Revenue)'
+            ELSE 'C (Low Revenue)' END AS abc_category
+FROM c
+"""

@@ -144,3 +144,43 @@ def dashboard_refresh(spark: SparkSession, profile_dir: str, out_dir: str | None
     kpis = al.kpis_with_alert_count(p.sales, p.products, p.customers, count)
     return al.health_score(kpis).select("revenue", "gross_margin_pct", "retention_pct", "growth_pct",
                                         "alert_count", "score", "band")
+
+
+# Reference SQL of the profile jobs over the same tables.
+LOAD_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, COUNT(*) AS row_count FROM {name}" for name in PROFILE_TABLES)
+
+PROFILE_STATUS_SQL = f"""
+WITH c AS ({" UNION ALL ".join(f"SELECT '{name}' AS table_name, COUNT(*) AS rows FROM {name}"
+                                 for name in PROFILE_TABLES)})
+SELECT table_name, rows, '' AS missing_columns, (SELECT MIN(rows) > 0 FROM c) AS ready FROM c
+"""
+
+OVERWRITE_CUSTOMERS_SQL = "SELECT * FROM customers"
+
+EXPORT_CAMPAIGNS_CSV_SQL = """
+SELECT campaign_id::VARCHAR AS campaign_id, name, channel, strftime(start_date, '%Y-%m-%d') AS start_date,
+       strftime(end_date, '%Y-%m-%d') AS end_date, budget::VARCHAR AS budget,
+       revenue_generated::VARCHAR AS revenue_generated, clicks::VARCHAR AS clicks,
+       impressions::VARCHAR AS impressions, conversions::VARCHAR AS conversions
+FROM marketing_campaigns
+"""
+
+ADHOC_SQL_SQL = SAMPLE_QUERY
+
+REPORT_PACK_SQL = f"""
+SELECT 'monthly_performance' AS dataset,
+       (SELECT COUNT(DISTINCT strftime(sale_date, '%Y-%m')) FROM sales_fact WHERE sale_date IS NOT NULL) AS rows
+UNION ALL SELECT 'sales_sample', LEAST(1000, (SELECT COUNT(*) FROM sales_fact))
+UNION ALL SELECT 'customers', (SELECT COUNT(*) FROM customers)
+UNION ALL SELECT 'campaigns', (SELECT COUNT(*) FROM marketing_campaigns)
+UNION ALL SELECT 'products', (SELECT COUNT(*) FROM products)
+UNION ALL SELECT 'briefing_summary', 1
+UNION ALL SELECT 'briefing_alerts', LEAST(4, (SELECT COUNT(*) FROM ({al.ALERTS_SQL})))
+UNION ALL SELECT 'briefing_campaigns', LEAST(6, (SELECT COUNT(*) FROM marketing_campaigns))
+"""
+
+DASHBOARD_REFRESH_SQL = f"""
+SELECT revenue, gross_margin_pct, retention_pct, growth_pct, alert_count, score, band
+FROM ({al.health_score_sql(al.EXECUTIVE_KPIS_SQL)})
+"""
