@@ -257,6 +257,18 @@ def forecast_metrics(scored: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 FOREST_FEATURES = ["lag_1", "lag_2", "lag_3", "roll_mean_3", "month_sin", "month_cos"]
 
 
+def fit_forecast_forest(series: DataFrame, trees: int = 100, depth: int = 6, seed: int = 42):
+    """Random forest on the lag-feature rows of one monthly series: (model, assembler, training rows)."""
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import RandomForestRegressor
+
+    assembler = VectorAssembler(inputCols=FOREST_FEATURES, outputCol="features")
+    train = assembler.transform(lag_features(series))
+    model = RandomForestRegressor(labelCol="sales", featuresCol="features", numTrees=trees, maxDepth=depth,
+                                  seed=seed, featureSubsetStrategy="all").fit(train)
+    return model, assembler, train
+
+
 def forest_forecast(series: DataFrame, horizon: int = HORIZON, trees: int = 100, depth: int = 6,
                     seed: int = 42) -> DataFrame:
     """Random-forest forecast of one monthly series from its lag and calendar features.
@@ -265,13 +277,7 @@ def forest_forecast(series: DataFrame, horizon: int = HORIZON, trees: int = 100,
     future months is predicted from lags that include the earlier
     predictions, by chaining one-row DataFrames so nothing is collected.
     """
-    from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.regression import RandomForestRegressor
-
-    assembler = VectorAssembler(inputCols=FOREST_FEATURES, outputCol="features")
-    train = assembler.transform(lag_features(series))
-    model = RandomForestRegressor(labelCol="sales", featuresCol="features", numTrees=trees, maxDepth=depth,
-                                  seed=seed, featureSubsetStrategy="all").fit(train)
+    model, assembler, train = fit_forecast_forest(series, trees, depth, seed)
     fitted = model.transform(train).select("date", F.col("prediction").alias("fitted"))
     history = (series.select("date", F.col("sales").cast("double").alias("actual"))
                .join(fitted, "date", "left")

@@ -49,3 +49,11 @@ def region_holt_winters(spark: SparkSession, profile_dir: str) -> DataFrame:
 def holt_winters_metrics(spark: SparkSession, profile_dir: str) -> DataFrame:
     """In-sample MAE, RMSE and R² of the fitted per-product Holt-Winters models."""
     return fc.forecast_metrics(holt_winters(spark, profile_dir), ["product_id"])
+
+
+def forecast_feature_importance(spark: SparkSession, profile_dir: str) -> DataFrame:
+    """Impurity importance of the lag and calendar features of the forecast forest, largest first."""
+    from ledgerlens.operators.learning import feature_importance, importance_frame
+
+    model, _, _ = fc.fit_forecast_forest(monthly_series(spark, profile_dir))
+    return importance_frame(spark, feature_importance(model, fc.FOREST_FEATURES))
