@@ -7,18 +7,18 @@ import tempfile
 
 import pytest
 
-from ledgerlens.session import build_session
+from ledgerlens.session import build_session, shared_dir
 
 
 @pytest.fixture(scope="session")
 def spark():
-    checkpoints = tempfile.mkdtemp(prefix="ledgerlens-test-")
     session = build_session("ledgerlens-tests", master="local[4]", conf={
         "spark.sql.shuffle.partitions": "8",
-        "spark.checkpoint.dir": checkpoints,
         "spark.driver.memory": "4g",
     })
     session.sparkContext.setLogLevel("ERROR")
+    # Job outputs go to the session's shared folder; a private one is made only when none is set.
+    shared_dir(session)
     yield session
     session.stop()
 
