@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.numeric import money, ratio, round_double
+from ledgerlens.functions.numeric import decimal_ratio, money, round_double
 
 
 # Sale ids per block of the running-total window (rows of one region and day are cut into blocks).
@@ -115,7 +115,7 @@ def monthly_growth(sales: DataFrame) -> DataFrame:
                .agg(F.sum("total_amount").alias("monthly_revenue")))
     prev = F.lag("monthly_revenue").over(Window.orderBy("sales_month"))
     with_prev = monthly.withColumn("prev_month_revenue", prev)
-    growth = ratio(F.col("monthly_revenue") - F.col("prev_month_revenue"), F.col("prev_month_revenue")) * 100
+    growth = decimal_ratio((F.col("monthly_revenue") - F.col("prev_month_revenue")) * 100, F.col("prev_month_revenue"))
     return with_prev.select(
         "sales_month", money("monthly_revenue").alias("monthly_revenue"),
         money("prev_month_revenue").alias("prev_month_revenue"),
