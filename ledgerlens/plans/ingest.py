@@ -45,7 +45,9 @@ def dormancy_risk(spark: SparkSession, profile_dir: str) -> DataFrame:
 
 
 def build_sales_fact(spark: SparkSession, profile_dir: str) -> DataFrame:
-    clean = _clean(spark, profile_dir)
+    """Sales fact of the uploaded ledger; the parsed ledger is checkpointed since three steps read it."""
+    shared_dir(spark)
+    clean = _clean(spark, profile_dir).checkpoint()
     return ing.build_sales_fact(clean, ing.extract_products(clean), ing.extract_customers(clean))
 
 
