@@ -1,8 +1,9 @@
 """Customer segmentation: k-means on standardized RFM values and persona naming.
 
-MLlib's k-means does the clustering.  Its answer is then checked, and if
-needed refined, with Lloyd steps written as DataFrame operations until every
-point sits with its nearest cluster mean; only the k cluster means (k × 3
+MLlib's k-means does the clustering, iterating until the centres stop moving
+(tolerance 0), which is its cheapest route to a fixed point.  The answer is
+then checked, and if needed refined, with Lloyd steps written as DataFrame
+operations until every point sits with its nearest cluster mean; only the k cluster means (k × 3
 numbers) ever reach the driver.  Clusters are renumbered by descending mean
 spend so that numbering is stable across runs.
 """
@@ -48,7 +49,7 @@ def _is_converged(points: DataFrame, means: list[list[float]], features=FEATURES
     return not worse.take(1)
 
 
-def kmeans(points: DataFrame, k: int = 4, seed: int = 42, features=FEATURES, max_iter: int = 60) -> DataFrame:
+def kmeans(points: DataFrame, k: int = 4, seed: int = 42, features=FEATURES, max_iter: int = 200) -> DataFrame:
     """Converged k-means: adds ``cluster`` (0..k-1, every cluster non-empty, each point nearest its mean)."""
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
@@ -57,7 +58,7 @@ def kmeans(points: DataFrame, k: int = 4, seed: int = 42, features=FEATURES, max
     vectors = vectors.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         for attempt in range(5):
-            model = KMeans(k=k, seed=seed + attempt, maxIter=max_iter, tol=1e-7, featuresCol="_features",
+            model = KMeans(k=k, seed=seed + attempt, maxIter=max_iter, tol=0.0, featuresCol="_features",
                            predictionCol="cluster").fit(vectors)
             centers = [list(map(float, c)) for c in model.clusterCenters()]
             assigned = vectors.withColumn("cluster", _nearest(centers, features)).drop("_features")
