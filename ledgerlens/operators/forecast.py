@@ -22,7 +22,7 @@ from ledgerlens.session import ship_package
 
 SEASON = 12
 HORIZON = 6
-# Fixed smoothing parameters (level, trend, season) of the reference forecast.
+# Fixed smoothing parameters (level, trend, season) of the standard product forecast.
 FIXED_PARAMS = (0.3, 0.1, 0.1)
 # Candidate values of each smoothing parameter for the fitted forecast: a coarse grid,
 # then a finer step around the best coarse triple.
