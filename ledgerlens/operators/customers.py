@@ -164,9 +164,11 @@ def exact_quantile(df: DataFrame, col: str, q: float, resolution: int = 1024) ->
 
     With the n values sorted, position p = q × (n − 1) and the result is
     v[floor p] + frac(p) × (v[floor p + 1] − v[floor p]).  The two order
-    statistics are found without sorting the whole column in one task:
-    values are counted per monotone bucket, the buckets holding the two ranks
-    are located from the (small) bucket table, and only their rows are sorted.
+    statistics are found without sorting the column in one task: values are
+    counted per monotone bucket, the buckets holding the two ranks are
+    located from the (small) bucket table, and inside those buckets rows are
+    first counted per distinct value, so repeated values never pile up in a
+    window partition.
     """
     values = df.select(F.col(col).cast("double").alias("_v")).where(F.col("_v").isNotNull())
     values = values.withColumn("_b", log_bucket(F.col("_v"), resolution))
@@ -179,15 +181,22 @@ def exact_quantile(df: DataFrame, col: str, q: float, resolution: int = 1024) ->
     offsets = offsets.withColumn("_lo", F.floor(pos).cast("long")).withColumn("_frac", pos - F.floor(pos))
     offsets = offsets.withColumn("_hi", F.least(F.col("_lo") + 1, F.col("_total") - 1))
     wanted = offsets.where(_bucket_holds(F.col("_lo")) | _bucket_holds(F.col("_hi")))
-    inside = Window.partitionBy("_b").orderBy("_v")
-    ranked = (values.join(F.broadcast(wanted), "_b")
-              .withColumn("_rank", F.col("_off") + F.row_number().over(inside) - 1))
-    picked = ranked.where((F.col("_rank") == F.col("_lo")) | (F.col("_rank") == F.col("_hi")))
-    return picked.agg(
-        (F.first(F.when(F.col("_rank") == F.col("_lo"), F.col("_v")), ignorenulls=True)
-         + F.first("_frac") * (F.first(F.when(F.col("_rank") == F.col("_hi"), F.col("_v")), ignorenulls=True)
-                               - F.first(F.when(F.col("_rank") == F.col("_lo"), F.col("_v")), ignorenulls=True))
-         ).alias("_cap"))
+    per_value = (values.join(F.broadcast(wanted.select("_b")), "_b")
+                 .groupBy("_b", "_v").agg(F.count(F.lit(1)).alias("_c")))
+    earlier = Window.partitionBy("_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
+    spans = (per_value.withColumn("_first", F.coalesce(F.sum("_c").over(earlier), F.lit(0)))
+             .join(F.broadcast(wanted), "_b")
+             .withColumn("_from", F.col("_off") + F.col("_first"))
+             .withColumn("_to", F.col("_from") + F.col("_c")))
+    low = F.first(F.when(_run_covers(F.col("_lo")), F.col("_v")), ignorenulls=True)
+    high = F.first(F.when(_run_covers(F.col("_hi")), F.col("_v")), ignorenulls=True)
+    picked = spans.where(_run_covers(F.col("_lo")) | _run_covers(F.col("_hi")))
+    return picked.agg((low + F.first("_frac") * (high - low)).alias("_cap"))
+
+
+def _run_covers(rank: Column) -> Column:
+    """Whether a 0-based rank falls within this distinct value's run of equal values."""
+    return (F.col("_from") <= rank) & (rank < F.col("_to"))
 
 
 def _bucket_holds(rank: Column) -> Column:

@@ -190,3 +190,16 @@ def test_fitted_forecast_is_no_worse_than_fixed(spark):
     fitted = {r.region: r for r in fc.forecast_metrics(fc.holt_winters(series, ["region"]), ["region"]).collect()}
     assert set(fitted) == {"N", "S"}
     assert all(fitted[k].rmse <= fixed[k].rmse + 1e-9 and fitted[k].points == 18 for k in fitted)
+
+
+def test_exact_percentile_with_many_ties(spark):
+    values = [(i, Decimal("5.00") if i % 3 else Decimal(str(i))) for i in range(1, 301)]
+    rows = spark.createDataFrame(values, "customer_id long, monetary decimal(18,2)")
+    cap = cu.exact_quantile(rows, "monetary", 0.98).first()["_cap"]
+    ordered = sorted(float(v) for _, v in values)
+    pos = 0.98 * (len(ordered) - 1)
+    lo = math.floor(pos)
+    assert math.isclose(cap, ordered[lo] + (pos - lo) * (ordered[lo + 1] - ordered[lo]))
+    small = cu.exact_quantile(spark.createDataFrame([(1, Decimal("7"))], "customer_id long, monetary decimal(18,2)"),
+                              "monetary", 0.98).first()["_cap"]
+    assert small == 7.0
