@@ -25,8 +25,12 @@ CSV_OPTIONS = {
 
 
 def export_csv(df: DataFrame, path: str) -> str:
-    """Write ``df`` as one UTF-8 CSV file with a header into the new folder ``path``."""
-    df.coalesce(1).write.options(**CSV_OPTIONS).option("nullValue", "").option("emptyValue", '""').csv(path)
+    """Write ``df`` as one UTF-8 CSV file with a header into the new folder ``path``.
+
+    One file means one writing task; ``repartition(1)`` (unlike ``coalesce(1)``)
+    keeps everything before the write parallel.  Meant for report-sized results.
+    """
+    df.repartition(1).write.options(**CSV_OPTIONS).option("nullValue", "").option("emptyValue", '""').csv(path)
     return path
 
 
