@@ -28,6 +28,8 @@ MIN_CONFIDENCE = 0.01
 # Largest number of frequent items counted with a dense matrix product per task.
 DENSE_ITEM_LIMIT = 2048
 ROW_CHUNK = 4096
+# Largest counted item table that is broadcast to every task.
+BROADCAST_ROWS = 100_000
 
 
 def basket_items(sales: DataFrame, products: DataFrame) -> DataFrame:
@@ -124,6 +126,11 @@ def _pair_counts(partitions: Iterator[pd.DataFrame], n_items: int) -> Iterator[p
                             "n": np.fromiter(sparse.values(), dtype=np.int64)})
 
 
+def _small(df: DataFrame, rows: int) -> DataFrame:
+    """Broadcast ``df`` when its counted size is within BROADCAST_ROWS; otherwise leave the join to Spark."""
+    return F.broadcast(df) if rows <= BROADCAST_ROWS else df
+
+
 def pair_counts(items: DataFrame, frequent: DataFrame, min_support: float = MIN_SUPPORT) -> DataFrame:
     """Unordered frequent pairs (item_a < item_b) with their basket count and support."""
     ship_package(items.sparkSession)
@@ -142,9 +149,9 @@ def pair_counts(items: DataFrame, frequent: DataFrame, min_support: float = MIN_
     counted = per_basket.mapInPandas(lambda it: _pair_counts(it, n_items), "i long, j long, n long")
     totals = counted.groupBy("i", "j").agg(F.sum("n").alias("baskets"))
     names = indexed.select("_idx", "item", "_N")
-    a = names.select(F.col("_idx").alias("i"), F.col("item").alias("item_a"), "_N")
-    b = names.select(F.col("_idx").alias("j"), F.col("item").alias("item_b"))
-    pairs = totals.join(F.broadcast(a), "i").join(F.broadcast(b), "j")
+    a = _small(names.select(F.col("_idx").alias("i"), F.col("item").alias("item_a"), "_N"), n_items)
+    b = _small(names.select(F.col("_idx").alias("j"), F.col("item").alias("item_b")), n_items)
+    pairs = totals.join(a, "i").join(b, "j")
     kept = pairs.where(F.col("baskets") >= _threshold(min_support))
     return kept.select("item_a", "item_b", F.col("baskets").cast("long"),
                        (F.col("baskets") / F.col("_N")).alias("support"))
@@ -175,10 +182,8 @@ def rules_from_pairs(pairs: DataFrame, frequent: DataFrame, min_confidence: floa
             .unionByName(pairs.select(F.col("item_b").alias("antecedent"), F.col("item_a").alias("consequent"),
                                       F.col("support").alias("_sab"))))
     sup = frequent.select("item", "support")
-    joined = (both.join(F.broadcast(sup.select(F.col("item").alias("antecedent"), F.col("support").alias("_sa"))),
-                        "antecedent")
-              .join(F.broadcast(sup.select(F.col("item").alias("consequent"), F.col("support").alias("_sb"))),
-                    "consequent"))
+    joined = (both.join(sup.select(F.col("item").alias("antecedent"), F.col("support").alias("_sa")), "antecedent")
+              .join(sup.select(F.col("item").alias("consequent"), F.col("support").alias("_sb")), "consequent"))
     confidence = F.col("_sab") / F.col("_sa")
     kept = joined.withColumn("_conf", confidence).where(F.col("_conf") >= min_confidence)
     return kept.select("antecedent", "consequent", round_double("_sa", 4).alias("support_a"),
