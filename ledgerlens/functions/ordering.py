@@ -61,19 +61,34 @@ def sums_at_or_above(df: DataFrame, value_col: str, weights: dict[str, str], res
         *[(F.col(f"_off_{o}") + F.sum(f"_w_{o}").over(inside)).alias(o) for o in weights])
 
 
-def ordered_row_number(df: DataFrame, bucket: Column, order: list[Column], out_col: str,
-                       start: int = 1) -> DataFrame:
-    """Number rows ``start, start+1, …`` in the order given, without a global single-task window.
+def global_row_number(df: DataFrame, order: list[Column], out_col: str, start: int = 1,
+                      partitions: int | None = None) -> DataFrame:
+    """Number rows ``start, start+1, …`` in ``order`` with balanced tasks, whatever the key skew.
 
-    ``bucket`` must be non-decreasing along ``order`` (for instance the date of
-    a date-ordered numbering, or a prefix of a name).  Rows that tie on the
-    whole order get consecutive numbers in an unspecified order.
+    The rows are range-partitioned on the order (Spark samples the keys, so a
+    busy day or a common name prefix spreads over several partitions) and
+    sorted inside each partition.  A row's number is then the count of rows in
+    earlier partitions plus its position in its own partition.  The tagged
+    rows are checkpointed to the shared folder so that the counting and the
+    numbering see the same partitioning even if a task is re-run.
+    Rows that tie on the whole order get consecutive numbers in an
+    unspecified order.
     """
-    tagged = df.withColumn("_bk", bucket)
-    counts = tagged.groupBy("_bk").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_bk", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    inside = Window.partitionBy("_bk").orderBy(*order)
-    numbered = tagged.join(F.broadcast(offsets), "_bk").withColumn(
-        out_col, (F.col("_off") + F.row_number().over(inside) + F.lit(start - 1)).cast("long"))
-    return numbered.drop("_bk", "_off")
+    from ledgerlens.session import shared_dir
+
+    spark = df.sparkSession
+    shared_dir(spark)
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    ordered = df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    # In a partition, monotonically_increasing_id is the partition id shifted left 33 bits plus the
+    # row's position, so the low bits give the position.
+    tagged = ordered.select("*", F.spark_partition_id().alias("_pid"),
+                            F.monotonically_increasing_id().alias("_mid")).checkpoint()
+    counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    # One row per partition.
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    position = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
+    numbered = tagged.join(F.broadcast(offsets), "_pid").withColumn(
+        out_col, (F.col("_off") + position + F.lit(start)).cast("long"))
+    return numbered.drop("_pid", "_mid", "_off")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions import ledger_text as lt
 from ledgerlens.functions.numeric import decimal_ratio, money, round_money
-from ledgerlens.functions.ordering import ordered_row_number
+from ledgerlens.functions.ordering import global_row_number
 from ledgerlens.schema import MARKETING_CAMPAIGNS, RATE
 
 # Import roles and the header keywords that claim them, in role order; the
@@ -164,11 +164,6 @@ def _first_by_date(value: str) -> Column:
     return F.min(F.struct(F.col("sale_date"), F.col(value)))[value]
 
 
-def _name_bucket(name: Column) -> Column:
-    # The first two characters: non-decreasing in code point order of the name.
-    return F.substring(name, 1, 2)
-
-
 def extract_products(clean: DataFrame) -> DataFrame:
     """One product per cleaned name: first category, price from Σamount/Σquantity, cost 60%."""
     grouped = clean.groupBy(F.col("product_name").alias("name")).agg(
@@ -178,8 +173,7 @@ def extract_products(clean: DataFrame) -> DataFrame:
     priced = grouped.withColumn("price", F.when(F.coalesce(price, F.lit(0)) <= 0, F.lit(FALLBACK_PRICE))
                                 .otherwise(price).cast("decimal(18,2)"))
     priced = priced.withColumn("cost", round_money(F.col("price") * F.lit(COST_RATIO)))
-    numbered = ordered_row_number(priced, _name_bucket(F.col("name")), [F.col("name")], "product_id",
-                                  start=FIRST_PRODUCT_ID)
+    numbered = global_row_number(priced, [F.col("name")], "product_id", start=FIRST_PRODUCT_ID)
     return numbered.select("product_id", "name", "category", "price", "cost")
 
 
@@ -195,8 +189,7 @@ def extract_customers(clean: DataFrame) -> DataFrame:
     grouped = clean.groupBy(F.col("customer_name").alias("name")).agg(
         _first_by_date("segment").alias("segment"), _first_by_date("region").alias("region"),
         F.min("sale_date").alias("first_purchase"), F.max("sale_date").alias("last_purchase"))
-    numbered = ordered_row_number(grouped, _name_bucket(F.col("name")), [F.col("name")], "customer_id",
-                                  start=FIRST_CUSTOMER_ID)
+    numbered = global_row_number(grouped, [F.col("name")], "customer_id", start=FIRST_CUSTOMER_ID)
     return numbered.select("customer_id", "name", "segment", "region", "first_purchase", "last_purchase",
                            customer_handle(F.col("name")).alias("handle"))
 
@@ -226,7 +219,7 @@ def build_sales_fact(clean: DataFrame, products: DataFrame, customers: DataFrame
               .join(customers.select(F.col("name").alias("customer_name"), "customer_id"), "customer_name"))
     priced = joined.withColumn("discount", implied_discount(F.col("quantity"), F.col("price"), F.col("total_amount")))
     order = [F.col("sale_date"), F.col("order_ref")] if "order_ref" in clean.columns else [F.col("sale_date")]
-    numbered = ordered_row_number(priced, F.col("sale_date"), order, "sale_id", start=FIRST_SALE_ID)
+    numbered = global_row_number(priced, order, "sale_id", start=FIRST_SALE_ID)
     return numbered.select("sale_id", "customer_id", "product_id", "sale_date", "quantity",
                            F.col("price").alias("unit_price"), "discount", "total_amount", "region")
 

@@ -203,3 +203,18 @@ def test_exact_percentile_with_many_ties(spark):
     small = cu.exact_quantile(spark.createDataFrame([(1, Decimal("7"))], "customer_id long, monetary decimal(18,2)"),
                               "monetary", 0.98).first()["_cap"]
     assert small == 7.0
+
+
+def test_global_row_number_is_dense_and_ordered_under_skew(spark):
+    from ledgerlens.functions.ordering import global_row_number
+
+    # One day holds most rows, with some exact copies.
+    rows = [("2024-01-01", f"R{i:05d}") for i in range(900)] + [("2024-01-02", "A"), ("2024-01-02", "A")]
+    rows += [("2023-12-31", f"Z{i}") for i in range(50)]
+    df = spark.createDataFrame(rows, "d string, ref string")
+    for parts in (1, 7):
+        out = global_row_number(df, [F.col("d"), F.col("ref")], "n", start=100, partitions=parts).collect()
+        ordered = sorted(out, key=lambda r: r.n)
+        assert [r.n for r in ordered] == list(range(100, 100 + len(rows)))
+        keys = [(r.d, r.ref) for r in ordered]
+        assert keys == sorted(keys)
