@@ -1,0 +1,40 @@
+"""Fact-to-dimension joins that stay balanced when a few keys hold much of the facts.
+
+A key holding at least ``hot_share`` of the fact rows is *hot*; there can be
+at most 1 / hot_share such keys, so their dimension rows form a table of
+proven size.  Facts with a hot key join against a broadcast of those rows
+(no shuffle of the hot facts at all); the remaining facts join normally.
+Rows with a null key are never hot and follow the normal join.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+HOT_SHARE = 0.01
+
+
+def hot_keys(facts: DataFrame, keys: list[str], hot_share: float = HOT_SHARE) -> DataFrame:
+    """Keys holding at least ``hot_share`` of the fact rows (at most 1 / hot_share rows)."""
+    counts = facts.groupBy(*keys).agg(F.count(F.lit(1)).alias("_c"))
+    total = counts.agg(F.sum("_c").alias("_t"))
+    not_null = None
+    for k in keys:
+        cond = F.col(k).isNotNull()
+        not_null = cond if not_null is None else not_null & cond
+    return (counts.crossJoin(F.broadcast(total))
+            .where(not_null & (F.col("_c") >= F.col("_t") * hot_share)).select(*keys))
+
+
+def skew_safe_join(facts: DataFrame, dim: DataFrame, on: str | list[str], how: str = "inner",
+                   hot_share: float = HOT_SHARE) -> DataFrame:
+    """``facts.join(dim, on, how)`` for a dimension with unique keys, with hot keys split off."""
+    if how not in ("inner", "left"):
+        raise ValueError("only inner and left joins keep every fact row exactly once")
+    keys = [on] if isinstance(on, str) else list(on)
+    hot = F.broadcast(hot_keys(facts, keys, hot_share))
+    hot_facts = facts.join(hot, keys, "left_semi")
+    cold_facts = facts.join(hot, keys, "left_anti")
+    hot_dim = F.broadcast(dim.join(hot, keys, "left_semi"))
+    return hot_facts.join(hot_dim, keys, how).unionByName(cold_facts.join(dim, keys, how))

@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.joins import skew_safe_join
 from ledgerlens.functions.numeric import round_double
 from ledgerlens.session import shared_dir, ship_package
 
@@ -40,7 +41,7 @@ def basket_items(sales: DataFrame, products: DataFrame) -> DataFrame:
     """
     lines = (sales.where(F.col("customer_id").isNotNull() & F.col("sale_date").isNotNull())
              .select("customer_id", "sale_date", "product_id").distinct())
-    named = lines.join(products.select("product_id", F.col("name").alias("item")), "product_id", "left")
+    named = skew_safe_join(lines, products.select("product_id", F.col("name").alias("item")), "product_id", "left")
     return named.select("customer_id", "sale_date", "item").distinct()
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import ledger_text as lt
+from ledgerlens.functions.joins import skew_safe_join
 from ledgerlens.functions.numeric import decimal_ratio, money, round_money
 from ledgerlens.functions.ordering import global_row_number
 from ledgerlens.schema import MARKETING_CAMPAIGNS, RATE
@@ -215,8 +216,9 @@ def implied_discount(quantity: Column, price: Column, amount: Column) -> Column:
 
 def build_sales_fact(clean: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Sales lines with customer and product ids, catalogue price, implied discount and dated ids."""
-    joined = (clean.join(products.select(F.col("name").alias("product_name"), "product_id", "price"), "product_name")
-              .join(customers.select(F.col("name").alias("customer_name"), "customer_id"), "customer_name"))
+    catalogue = products.select(F.col("name").alias("product_name"), "product_id", "price")
+    people = customers.select(F.col("name").alias("customer_name"), "customer_id")
+    joined = skew_safe_join(skew_safe_join(clean, catalogue, "product_name"), people, "customer_name")
     priced = joined.withColumn("discount", implied_discount(F.col("quantity"), F.col("price"), F.col("total_amount")))
     order = [F.col("sale_date"), F.col("order_ref")] if "order_ref" in clean.columns else [F.col("sale_date")]
     numbered = global_row_number(priced, order, "sale_id", start=FIRST_SALE_ID)

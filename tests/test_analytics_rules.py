@@ -218,3 +218,17 @@ def test_global_row_number_is_dense_and_ordered_under_skew(spark):
         assert [r.n for r in ordered] == list(range(100, 100 + len(rows)))
         keys = [(r.d, r.ref) for r in ordered]
         assert keys == sorted(keys)
+
+
+def test_skew_safe_join_matches_plain_join(spark):
+    from ledgerlens.functions.joins import hot_keys, skew_safe_join
+
+    # Key 1 holds most facts; key 9 has no dimension row; some keys are null.
+    facts = spark.createDataFrame([(1, i) for i in range(500)] + [(k % 7, i) for k, i in zip(range(100), range(100))]
+                                  + [(9, 1), (None, 2), (None, 3)], "k int, v int")
+    dim = spark.createDataFrame([(k, f"d{k}") for k in range(7)], "k int, name string")
+    assert sorted(r.k for r in hot_keys(facts, ["k"], 0.01).collect()) == list(range(7))
+    for how in ("inner", "left"):
+        got = sorted(map(tuple, skew_safe_join(facts, dim, "k", how).select("k", "v", "name").collect()), key=str)
+        expected = sorted(map(tuple, facts.join(dim, "k", how).select("k", "v", "name").collect()), key=str)
+        assert got == expected
