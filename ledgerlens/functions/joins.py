@@ -1,10 +1,11 @@
 """Fact-to-dimension joins that stay balanced when a few keys hold much of the facts.
 
 A key holding at least ``hot_share`` of the fact rows is *hot*; there can be
-at most 1 / hot_share such keys, so their dimension rows form a table of
-proven size.  Facts with a hot key join against a broadcast of those rows
-(no shuffle of the hot facts at all); the remaining facts join normally.
-Rows with a null key are never hot and follow the normal join.
+at most 1 / hot_share such keys, so the hot-key table has a proven size and is
+broadcast.  Fact rows with a hot key are spread over ``salts`` sub-keys by a
+hash of the row, and the hot keys' dimension rows are copied once per
+sub-key, so a hot key's facts join in ``salts`` tasks instead of one.  The
+facts are read once; rows with a null key are never hot.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 HOT_SHARE = 0.01
+SALTS = 32
 
 
 def hot_keys(facts: DataFrame, keys: list[str], hot_share: float = HOT_SHARE) -> DataFrame:
@@ -28,13 +30,16 @@ def hot_keys(facts: DataFrame, keys: list[str], hot_share: float = HOT_SHARE) ->
 
 
 def skew_safe_join(facts: DataFrame, dim: DataFrame, on: str | list[str], how: str = "inner",
-                   hot_share: float = HOT_SHARE) -> DataFrame:
-    """``facts.join(dim, on, how)`` for a dimension with unique keys, with hot keys split off."""
+                   hot_share: float = HOT_SHARE, salts: int = SALTS) -> DataFrame:
+    """``facts.join(dim, on, how)`` for a dimension with unique keys, with hot keys salted."""
     if how not in ("inner", "left"):
         raise ValueError("only inner and left joins keep every fact row exactly once")
     keys = [on] if isinstance(on, str) else list(on)
-    hot = F.broadcast(hot_keys(facts, keys, hot_share))
-    hot_facts = facts.join(hot, keys, "left_semi")
-    cold_facts = facts.join(hot, keys, "left_anti")
-    hot_dim = F.broadcast(dim.join(hot, keys, "left_semi"))
-    return hot_facts.join(hot_dim, keys, how).unionByName(cold_facts.join(dim, keys, how))
+    hot = F.broadcast(hot_keys(facts, keys, hot_share).withColumn("_hot", F.lit(True)))
+    row_hash = F.xxhash64(*[F.col(c) for c in facts.columns])
+    salted_facts = (facts.join(hot, keys, "left")
+                    .withColumn("_salt", F.when(F.col("_hot"), F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0)))
+                    .drop("_hot"))
+    copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    salted_dim = dim.join(hot, keys, "left").withColumn("_salt", F.explode(copies)).drop("_hot")
+    return salted_facts.join(salted_dim, keys + ["_salt"], how).drop("_salt")
