@@ -189,3 +189,23 @@ def test_streams_survive_restart_and_replay(spark, scratch):
     assert not incremental.fold_batch(table(spark, "sales_ledger", all_rows[:5]), 0, root,
                                       ledger_streams.daily_step)
     assert sorted(map(tuple, incremental.current_result(spark, root).collect())) == before
+
+
+def test_catalogue_stream_upserts_with_late_rows(spark, scratch):
+    landing, out = f"{scratch}/landing", f"{scratch}/out"
+    batches = [
+        [{"order_ref": "A1", "order_date": "2024-03-01", "product_name": " Lamp ", "product_category": "Office",
+          "quantity_ordered": "2", "sales_revenue": "20", "received_at": "2024-03-02T09:00:00"}],
+        [{"order_ref": "A2", "order_date": "2024-01-15", "product_name": "Lamp", "product_category": "Hardware",
+          "quantity_ordered": "x", "sales_revenue": "-5", "received_at": "2024-04-01T09:00:00"},
+         {"order_ref": "A3", "order_date": "TBD", "product_name": "Lamp", "product_category": "Toys",
+          "quantity_ordered": "1", "sales_revenue": "999", "received_at": "2024-04-01T10:00:00"}],
+    ]
+    for i, rows in enumerate(batches):
+        table(spark, "sales_ledger", rows).coalesce(1).write.parquet(f"{landing}/{i:04d}")
+        result = ledger_streams.ledger_stream_import(spark, f"{landing}/*", out).collect()
+    assert len(result) == 1
+    row = result[0]
+    # Earliest kept row gives the category; amounts 20 + 0 over quantities 2 + 1.
+    assert (row.name, row.category) == ("Lamp", "Hardware")
+    assert str(row.price) == "6.67" and str(row.cost) == "4.00"
