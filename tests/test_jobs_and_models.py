@@ -209,3 +209,19 @@ def test_catalogue_stream_upserts_with_late_rows(spark, scratch):
     # Earliest kept row gives the category; amounts 20 + 0 over quantities 2 + 1.
     assert (row.name, row.category) == ("Lamp", "Hardware")
     assert str(row.price) == "6.67" and str(row.cost) == "4.00"
+
+
+def test_region_month_stream_resumes_without_double_counting(spark, scratch):
+    landing, out = f"{scratch}/landing", f"{scratch}/out"
+    rows = [{"sale_id": i, "sale_date": f"2024-{(i % 3) + 1:02d}-0{(i % 5) + 1}", "region": [None, "N", "north "][i % 3],
+             "total_amount": None if i == 7 else f"{i}.25", "unit_price": "1", "shipping_cost": "0"}
+            for i in range(1, 41)]
+    rows.append({"sale_id": 99, "sale_date": None, "region": "N", "total_amount": "5", "unit_price": "1",
+                 "shipping_cost": "0"})
+    for part, chunk in enumerate((rows[:15], rows[15:30], rows[30:])):
+        table(spark, "sales_fact", chunk).coalesce(1).write.parquet(f"{landing}/{part:04d}")
+        got = ledger_streams.stream_region_month_revenue(spark, f"{landing}/*", out)
+    batch = ledger_streams.region_month_partial(table(spark, "sales_fact", rows))
+    expected = sorted(map(tuple, batch.select("region", "sales_month", F.col("revenue").cast("decimal(18,2)"),
+                                              "rows").collect()), key=str)
+    assert sorted(map(tuple, got.collect()), key=str) == expected
