@@ -225,3 +225,14 @@ def test_region_month_stream_resumes_without_double_counting(spark, scratch):
     expected = sorted(map(tuple, batch.select("region", "sales_month", F.col("revenue").cast("decimal(18,2)"),
                                               "rows").collect()), key=str)
     assert sorted(map(tuple, got.collect()), key=str) == expected
+
+
+def test_profile_status_reports_missing_sales_columns(spark, scratch):
+    folder = f"{scratch}/p"
+    for name in ("products", "customers", "marketing_campaigns", "financials"):
+        spark.createDataFrame([(1,)], "x int").write.parquet(f"{folder}/{name}.parquet")
+    spark.createDataFrame([(1, 2.0)], "sale_id long, total_amount double").write.parquet(
+        f"{folder}/sales_fact.parquet")
+    status = {r.table_name: r for r in profile_jobs.profile_status(spark, folder).collect()}
+    assert status["sales_fact"].missing_columns == "sale_date,product_id"
+    assert status["products"].missing_columns == "" and not status["products"].ready
