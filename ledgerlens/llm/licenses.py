@@ -1,7 +1,7 @@
 """Finding licence statements with ordered signature rules, all in Spark's own expressions.
 
 One pass over a text finds which rules' keywords it has; only those rules' expressions then run.  Detections are
-sorted by place, and one that lies inside a detection of higher priority is dropped.  The base phrases are never
+sorted by place, and one that lies inside a detection of the same or a higher priority is dropped.  The base phrases are never
 dropped.  A null text counts as empty and has no words or detections.
 """
 
@@ -43,19 +43,18 @@ def matches(text: Column, rule: Column) -> Column:
 
 
 def outranked(spans: Column) -> Column:
-    """Drop spans inside one of higher priority.  ``top`` and ``high`` are how far priorities 3 and 2 up reach."""
+    """Drop spans inside another one of the same or a higher priority.  ``reach`` has how far priorities 1, 2 and 3 up go."""
     order = F.array_sort(F.transform(spans, lambda s: F.struct(
         s["start"].alias("start"), (-s["end"]).alias("before"), (-s["priority"]).alias("rank"), s.alias("span"))))
-    start = F.struct(F.lit(0).alias("top"), F.lit(0).alias("high"), F.array().cast(f"array<{SPAN}>").alias("kept"))
+    start = F.struct(F.array(F.lit(0), F.lit(0), F.lit(0)).alias("reach"), F.array().cast(f"array<{SPAN}>").alias("kept"))
 
     def add(state: Column, item: Column) -> Column:
         span = item["span"]
-        reach = F.when(span["priority"] == 1, state["high"]).when(span["priority"] == 2, state["top"]).otherwise(0)
-        kept = F.when((span["end"] > reach) | span["base"], F.concat(state["kept"], F.array(span))).otherwise(state["kept"])
+        free = (span["end"] > F.element_at(state["reach"], span["priority"])) | span["base"]
         return F.struct(
-            F.when(span["priority"] == 3, F.greatest(state["top"], span["end"])).otherwise(state["top"]).alias("top"),
-            F.when(span["priority"] >= 2, F.greatest(state["high"], span["end"])).otherwise(state["high"]).alias("high"),
-            kept.alias("kept"))
+            F.transform(state["reach"], lambda end, k: F.when(k < span["priority"], F.greatest(end, span["end"]))
+                        .otherwise(end)).alias("reach"),
+            F.when(free, F.concat(state["kept"], F.array(span))).otherwise(state["kept"]).alias("kept"))
 
     return F.aggregate(order, start, add, lambda state: state["kept"])
 

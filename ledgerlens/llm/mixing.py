@@ -11,8 +11,10 @@ their probabilities say otherwise; with fewer than two labelled domains every do
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
+import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, Normalizer
@@ -74,32 +76,37 @@ def learn_domains(docs: DataFrame, labels: DataFrame, domains: list[str], labell
 
 def rate(steps: list[list[float]]) -> Column:
     """A document's rate after the given steps: from 1, move against each step's gradient and stay at 0 or above."""
-    out = F.lit(1.0)
-    for step in steps:
-        out = F.greatest(F.lit(0.0), out - sum((F.col("_member")[k] * c for k, c in enumerate(step)), F.lit(0.0)))
-    return out
+    if not steps:
+        return F.lit(1.0)
+    moves = F.from_json(F.lit(json.dumps(steps)), "array<array<double>>")
+
+    def move(now: Column, step: Column) -> Column:
+        slope = F.aggregate(F.zip_with(step, F.col("_member"), lambda a, b: a * b), F.lit(0.0), lambda x, y: x + y)
+        return F.greatest(F.lit(0.0), now - slope)
+
+    return F.aggregate(moves, F.lit(1.0), move)
 
 
 def fit_rates(members: DataFrame, targets: dict[str, float], epochs: float = EPOCHS, tolerance: float = 1e-4,
-              most_steps: int = 40) -> list[list[float]]:
+              most_steps: int = 20) -> list[list[float]]:
     """The steps of the projected-gradient search over ``_tokens, _member``; :func:`rate` turns them into rates.
 
-    The squared misses are weighted by each domain's tokens, for which a step of 1 never overshoots.  Only one sum
-    per domain leaves the executors.
+    The misses are weighted by the inverse of the domains' token overlap.  In that norm a step of 1 never overshoots,
+    and it is exact while no rate reaches 0.  Only sums per domain leave the executors.
     """
-    def totals(steps: list[list[float]]) -> list[float]:
-        used = members.select("_tokens", "_member", rate(steps).alias("_rate"))
-        row = used.agg(*[F.sum(F.col("_rate") * F.col("_tokens") * F.col("_member")[k]) for k in range(len(targets))])
-        return [x or 0.0 for x in row.first()]
-
-    there = totals([])
-    weights = list(targets.values())
-    size = epochs * there[0] / weights[0]
-    wanted = [size * w for w in weights]
+    places, tokens = range(len(targets)), F.col("_tokens")
+
+    def totals(steps: list[list[float]]) -> np.ndarray:
+        used = members.select("_member", (rate(steps) * tokens).alias("_used"))
+        return np.array([x or 0.0 for x in used.agg(*[F.sum(F.col("_used") * F.col("_member")[k]) for k in places]).first()])
+
+    overlap = members.agg(*[F.sum(tokens * F.col("_member")[k] * F.col("_member")[j]) for k in places for j in places])
+    norm = np.linalg.pinv(np.array([x or 0.0 for x in overlap.first()]).reshape(len(targets), -1), hermitian=True)
+    weights, now = np.array(list(targets.values())), totals([])
+    wanted = epochs * now[0] / weights[0] * weights
     steps: list[list[float]] = []
-    now = there
-    while len(steps) < most_steps and max(abs(a - b) for a, b in zip(now, wanted, strict=True)) > tolerance * size:
-        steps.append([(a - b) / max(t, 1.0) for a, b, t in zip(now, wanted, there, strict=True)])
+    while len(steps) < most_steps and np.abs(now - wanted).max() > tolerance * wanted.sum():
+        steps.append((norm @ (now - wanted)).tolist())
         now = totals(steps)
     return steps
 

@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
 
 from ledgerlens.session import ship_package
@@ -144,7 +145,7 @@ def encode_pieces(docs: DataFrame, model: bytes, text: str = "text", ids: str =
                 lists = pa.ListArray.from_arrays(pa.array(ends), values, mask=pa.array([f is None for f in found]))
                 yield pa.RecordBatch.from_arrays([*batch.columns, lists], names)
 
-    return docs.mapInArrow(encoded, docs.select("*", F.array(F.lit(1)).alias(ids)).schema)
+    return docs.mapInArrow(encoded, T.StructType([*docs.schema, T.StructField(ids, T.ArrayType(T.IntegerType()))]))
 
 
 def decode_pieces(docs: DataFrame, model: bytes, ids: str = "piece_ids", text: str = "decoded_text") -> DataFrame:
@@ -161,7 +162,7 @@ def decode_pieces(docs: DataFrame, model: bytes, ids: str = "piece_ids", text: s
                 texts = [None if n is None else pieces.decode(n) for n in batch.column(at).to_pylist()]
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names)
 
-    return docs.mapInArrow(decoded, docs.select("*", F.lit("").alias(text)).schema)
+    return docs.mapInArrow(decoded, T.StructType([*docs.schema, T.StructField(text, T.StringType())]))
 
 
 def round_trip(docs: DataFrame, folder: str | None = None) -> DataFrame:
