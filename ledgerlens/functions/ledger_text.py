@@ -52,26 +52,30 @@ def parse_ledger_date(col: Column | str, formats=LEDGER_DATE_FORMATS) -> Column:
     return F.to_date(F.coalesce(*attempts))
 
 
-def _as_double(col: Column | str) -> Column:
-    value = strip_text(col).try_cast("double")
-    return F.when(F.isnan(value), F.lit(None).cast("double")).otherwise(value)
+def _exact(col: Column | str) -> Column:
+    """The text as an exact number (exponent allowed); null if unreadable."""
+    return strip_text(col).try_cast("decimal(38,10)")
 
 
 def parse_quantity(col: Column | str) -> Column:
     """Quantity text read as a number and truncated toward zero; 1 when bad or not positive."""
-    whole = _as_double(col).try_cast("int")
+    whole = _exact(col).try_cast("int")
     return F.when(whole.isNull() | (whole <= 0), F.lit(1)).otherwise(whole)
 
 
 def quantity_is_defaulted(col: Column | str) -> Column:
-    whole = _as_double(col).try_cast("int")
+    whole = _exact(col).try_cast("int")
     return whole.isNull() | (whole <= 0)
 
 
 def read_amount(col: Column | str) -> Column:
     """Amount text read as a decimal (exponent allowed), rounded half up to cents; null if unreadable."""
-    exact = strip_text(col).try_cast("decimal(38,10)")
-    return F.round(exact, 2).try_cast(MONEY)
+    return F.round(_exact(col), 2).try_cast(MONEY)
+
+
+def amount_is_negative(col: Column | str) -> Column:
+    """Whether the amount is readable and below 0, before any rounding."""
+    return F.coalesce(read_amount(col).isNotNull() & (_exact(col) < 0), F.lit(False))
 
 
 def parse_amount(col: Column | str) -> Column:

@@ -5,8 +5,7 @@ never expands a basket into its pairs as rows: items below the support
 threshold are removed first (a frequent item must sit in at least
 ``min_support`` of all baskets, so there are at most avg_basket_size /
 min_support of them), each basket becomes a short list of frequent-item
-indices, and every task turns its baskets into a co-occurrence count matrix
-with one matrix product.  Only the per-task counts are shuffled, so a huge
+indices, and every task counts its baskets' pairs in arrays.  Only the per-task counts are shuffled, so a huge
 basket — the guest checkout's daily basket, say — costs one row.
 """
 
@@ -20,17 +19,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.joins import skew_safe_join
 from ledgerlens.functions.numeric import round_double
-from ledgerlens.session import shared_dir, ship_package
+from ledgerlens.session import job_dir, shared_dir, ship_package
 
 MIN_SUPPORT = 0.005
 MIN_CONFIDENCE = 0.01
-# Largest number of frequent items counted with a dense matrix product per task.
-DENSE_ITEM_LIMIT = 2048
-ROW_CHUNK = 4096
-# Largest counted item table that is broadcast to every task.
-BROADCAST_ROWS = 100_000
+# Pairs counted together within a task.
+PAIR_CHUNK = 2_000_000
 
 
 def basket_items(sales: DataFrame, products: DataFrame) -> DataFrame:
@@ -41,7 +36,7 @@ def basket_items(sales: DataFrame, products: DataFrame) -> DataFrame:
     """
     lines = (sales.where(F.col("customer_id").isNotNull() & F.col("sale_date").isNotNull())
              .select("customer_id", "sale_date", "product_id").distinct())
-    named = skew_safe_join(lines, products.select("product_id", F.col("name").alias("item")), "product_id", "left")
+    named = lines.join(products.select("product_id", F.col("name").alias("item")), "product_id", "left")
     return named.select("customer_id", "sale_date", "item").distinct()
 
 
@@ -99,47 +94,36 @@ FROM bi, n WHERE item IS NOT NULL GROUP BY item, n.n HAVING COUNT(*) >= 0.005 *
 
 
 def _pair_counts(partitions: Iterator[pd.DataFrame], n_items: int) -> Iterator[pd.DataFrame]:
-    """Co-occurrence counts of item indices (i < j) over the baskets of one task."""
-    total = np.zeros((n_items, n_items), dtype=np.int64) if n_items <= DENSE_ITEM_LIMIT else None
-    sparse: dict[int, int] = {}
+    """Counts of the item index pairs (i < j) in one task's baskets."""
+    def counted(codes: list[np.ndarray]) -> pd.DataFrame:
+        found, n = np.unique(np.concatenate(codes), return_counts=True)
+        return pd.DataFrame({"i": found // n_items, "j": found % n_items, "n": n})
+
+    codes, held = [], 0
     for batch in partitions:
-        lists = batch["idx"].tolist()
-        for start in range(0, len(lists), ROW_CHUNK):
-            chunk = lists[start:start + ROW_CHUNK]
-            if total is not None:
-                x = np.zeros((len(chunk), n_items), dtype=np.float32)
-                for r, idx in enumerate(chunk):
-                    x[r, np.asarray(idx, dtype=np.int64)] = 1.0
-                total += np.rint(x.T @ x).astype(np.int64)
-            else:
-                for idx in chunk:
-                    idx = np.sort(np.asarray(idx, dtype=np.int64))
-                    a, b = np.triu_indices(len(idx), k=1)
-                    codes, freq = np.unique(idx[a] * n_items + idx[b], return_counts=True)
-                    for code, f in zip(codes.tolist(), freq.tolist()):
-                        sparse[code] = sparse.get(code, 0) + f
-    if total is not None:
-        i, j = np.nonzero(np.triu(total, k=1))
-        yield pd.DataFrame({"i": i.astype(np.int64), "j": j.astype(np.int64), "n": total[i, j]})
-    elif sparse:
-        codes = np.fromiter(sparse.keys(), dtype=np.int64)
-        yield pd.DataFrame({"i": codes // n_items, "j": codes % n_items,
-                            "n": np.fromiter(sparse.values(), dtype=np.int64)})
-
-
-def _small(df: DataFrame, rows: int) -> DataFrame:
-    """Broadcast ``df`` when its counted size is within BROADCAST_ROWS; otherwise leave the join to Spark."""
-    return F.broadcast(df) if rows <= BROADCAST_ROWS else df
+        for idx in batch["idx"]:
+            idx = np.sort(np.asarray(idx, dtype=np.int64))
+            a, b = np.triu_indices(len(idx), k=1)
+            codes.append(idx[a] * n_items + idx[b])
+            held += len(a)
+            if held > PAIR_CHUNK:
+                yield counted(codes)
+                codes, held = [], 0
+    if codes:
+        yield counted(codes)
 
 
 def pair_counts(items: DataFrame, frequent: DataFrame, min_support: float = MIN_SUPPORT) -> DataFrame:
     """Unordered frequent pairs (item_a < item_b) with their basket count and support."""
     ship_package(items.sparkSession)
     shared_dir(items.sparkSession)
-    # One row per frequent item, numbered in code point order of the name; the table is
-    # checkpointed because it is counted, joined and broadcast below.
-    indexed = frequent.select("item", "baskets", "_N").withColumn(
-        "_idx", (F.row_number().over(Window.orderBy("item")) - 1).cast("long")).checkpoint()
+    # One row per frequent item, numbered in code point order of the name.  Read back from
+    # files its size is known, so Spark itself decides to broadcast it in the joins below.
+    path = job_dir(items.sparkSession, "frequent_items")
+    numbered = frequent.select("item", "baskets", "_N").withColumn(
+        "_idx", (F.row_number().over(Window.orderBy("item")) - 1).cast("long"))
+    numbered.write.parquet(path)
+    indexed = items.sparkSession.read.parquet(path)
     n_items = indexed.count()
     if n_items < 2:
         schema = "item_a string, item_b string, baskets bigint, support double"
@@ -150,8 +134,8 @@ def pair_counts(items: DataFrame, frequent: DataFrame, min_support: float = MIN_
     counted = per_basket.mapInPandas(lambda it: _pair_counts(it, n_items), "i long, j long, n long")
     totals = counted.groupBy("i", "j").agg(F.sum("n").alias("baskets"))
     names = indexed.select("_idx", "item", "_N")
-    a = _small(names.select(F.col("_idx").alias("i"), F.col("item").alias("item_a"), "_N"), n_items)
-    b = _small(names.select(F.col("_idx").alias("j"), F.col("item").alias("item_b")), n_items)
+    a = names.select(F.col("_idx").alias("i"), F.col("item").alias("item_a"), "_N")
+    b = names.select(F.col("_idx").alias("j"), F.col("item").alias("item_b"))
     pairs = totals.join(a, "i").join(b, "j")
     kept = pairs.where(F.col("baskets") >= _threshold(min_support))
     return kept.select("item_a", "item_b", F.col("baskets").cast("long"),

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import ledger_text as lt
-from ledgerlens.functions.joins import skew_safe_join
 from ledgerlens.functions.numeric import decimal_ratio, money, round_money
 from ledgerlens.functions.ordering import global_row_number
 from ledgerlens.schema import MARKETING_CAMPAIGNS, RATE
@@ -218,7 +217,7 @@ def build_sales_fact(clean: DataFrame, products: DataFrame, customers: DataFrame
     """Sales lines with customer and product ids, catalogue price, implied discount and dated ids."""
     catalogue = products.select(F.col("name").alias("product_name"), "product_id", "price")
     people = customers.select(F.col("name").alias("customer_name"), "customer_id")
-    joined = skew_safe_join(skew_safe_join(clean, catalogue, "product_name"), people, "customer_name")
+    joined = clean.join(catalogue, "product_name").join(people, "customer_name")
     priced = joined.withColumn("discount", implied_discount(F.col("quantity"), F.col("price"), F.col("total_amount")))
     order = [F.col("sale_date"), F.col("order_ref")] if "order_ref" in clean.columns else [F.col("sale_date")]
     numbered = global_row_number(priced, order, "sale_id", start=FIRST_SALE_ID)
@@ -315,7 +314,7 @@ def ledger_quality_report(mapped: DataFrame) -> DataFrame:
         "unreadable_date": ~readable,
         "quantity_defaulted": readable & lt.quantity_is_defaulted("quantity"),
         "amount_defaulted": readable & amount.isNull(),
-        "amount_negative": readable & (amount < 0),
+        "amount_negative": readable & lt.amount_is_negative("total_amount"),
         "product_defaulted": readable & lt.is_blank("product_name"),
         "customer_defaulted": readable & lt.is_blank("customer_name"),
         "category_defaulted": readable & lt.is_blank("category"),

@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 FEATURES = ("recency_z", "frequency_z", "monetary_z")
 # Persona names by rank of mean spend, highest first; ranks past the list take the last name.
 PERSONAS = ("Champions", "Core Loyalists", "Potential Spenders", "At Risk", "Hibernating", "Sparsely Engaged")
-CONVERGENCE_TOLERANCE = 1e-9
-MAX_REFINEMENTS = 100
+CONVERGENCE_TOLERANCE = 1e-6
 
 
 def _sq_distance(center: list[float], features=FEATURES) -> Column:
@@ -62,7 +61,7 @@ def kmeans(points: DataFrame, k: int = 4, seed: int = 42, features=FEATURES, max
                            predictionCol="cluster").fit(vectors)
             centers = [list(map(float, c)) for c in model.clusterCenters()]
             assigned = vectors.withColumn("cluster", _nearest(centers, features)).drop("_features")
-            for _ in range(MAX_REFINEMENTS):
+            while True:  # every step lowers the squared distances, so this ends
                 means = _means(assigned, k, features)
                 if any(m is None for m in means):
                     break

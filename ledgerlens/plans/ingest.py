@@ -9,7 +9,7 @@ from ledgerlens.operators import ingest as ing
 from ledgerlens.operators.products import classify_by_share, product_revenue
 from ledgerlens.session import job_dir, shared_dir
 from ledgerlens.sources.profile import Profile, read_table
-from ledgerlens.sources.store import commit_tables, read_committed
+from ledgerlens.sources.store import commit_tables
 
 
 def _ledger(spark: SparkSession, profile_dir: str) -> DataFrame:
@@ -127,9 +127,8 @@ def import_ledger(spark: SparkSession, profile_dir: str) -> DataFrame:
 
 def ledger_abc_classification(spark: SparkSession, profile_dir: str) -> DataFrame:
     """Import the ledger into a profile, then classify its products by revenue share from the stored tables."""
-    root = imported_profile_root(spark)
+    root = job_dir(spark, "ledger_abc_classification")
     import_profile(spark, read_table(spark, profile_dir, "sales_ledger"), root)
-    products = read_committed(spark, root, "products")
-    sales = read_committed(spark, root, "sales_fact")
-    classified = classify_by_share(product_revenue(sales, products))
+    imported = Profile(spark, root)
+    classified = classify_by_share(product_revenue(imported.sales, imported.products))
     return classified.select("name", "total_revenue", "cumulative_percentage", "abc_category")

@@ -46,10 +46,10 @@ def load_profile(spark: SparkSession, profile_dir: str, profile_root: str | None
 
 def profile_status(spark: SparkSession, profile_dir: str) -> DataFrame:
     """Per table: row count, missing required sales columns, and whether the whole profile is ready."""
-    parts = []
+    parts, profile = [], Profile(spark, profile_dir)
     for name in PROFILE_TABLES:
         try:
-            df = spark.read.parquet(table_path(profile_dir, name))
+            df = profile.table(name)
         except AnalysisException:
             parts.append(spark.createDataFrame([(name, 0, "", False)],
                                                "table_name string, rows long, missing_columns string, present boolean"))

@@ -1,7 +1,7 @@
 """Access to the tables of a profile folder.
 
 A profile folder holds one Parquet dataset per table, named ``<table>.parquet``
-(a file or a folder of part files).  Readers select only the columns an
+(a file or a folder of part files), or is the root of a profile store.  Readers select only the columns an
 operator uses, so Spark prunes the scan to them and pushes filters down.
 """
 
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.schema import ALL_TABLES
+from ledgerlens.sources.store import table_locations
 
 
 def table_path(profile_dir: str, name: str) -> str:
@@ -19,8 +20,8 @@ def table_path(profile_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, profile_dir: str, name: str) -> DataFrame:
-    """Read one table of a profile folder as stored."""
-    return spark.read.parquet(table_path(profile_dir, name))
+    """Read one table of a profile folder, or the newest one of a profile store, as stored."""
+    return Profile(spark, profile_dir).table(name)
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -44,14 +45,18 @@ def read_canonical(spark: SparkSession, profile_dir: str, name: str) -> DataFram
 
 
 class Profile:
-    """The tables of one profile folder, read lazily by name."""
+    """The tables of one profile folder or store, read lazily by name.
+
+    For a store, the tables current when the profile is opened stay the ones read, whatever is committed later.
+    """
 
     def __init__(self, spark: SparkSession, profile_dir: str):
         self.spark = spark
         self.profile_dir = profile_dir
+        self.locations = table_locations(spark, profile_dir)
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.profile_dir, name)
+        return self.spark.read.parquet(self.locations.get(name) or table_path(self.profile_dir, name))
 
     @property
     def products(self) -> DataFrame:

@@ -2,20 +2,17 @@
 
 The profile's tables are registered as temporary views under their plain
 names, so a user's SELECT resolves ``sales_fact`` or ``customers`` to the
-chosen profile.  Only queries are accepted: ``spark.sql`` runs commands
-eagerly, so anything else is refused before it reaches Spark.
+chosen profile.  ``spark.sql`` runs commands eagerly, so Spark's own query
+parser must accept the text first; it refuses everything that writes.
 """
 
 from __future__ import annotations
 
-import re
-
+from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.schema import PROFILE_TABLES
-from ledgerlens.sources.profile import read_table
-
-_QUERY_START = re.compile(r"^\s*(\(\s*)*(select|with|values|table|from)\b", re.IGNORECASE)
+from ledgerlens.sources.profile import Profile
 
 
 class ReadOnlyError(ValueError):
@@ -23,14 +20,16 @@ class ReadOnlyError(ValueError):
 
 
 def register_profile(spark: SparkSession, profile_dir: str) -> None:
+    profile = Profile(spark, profile_dir)
     for name in PROFILE_TABLES:
-        read_table(spark, profile_dir, name).createOrReplaceTempView(name)
+        profile.table(name).createOrReplaceTempView(name)
 
 
 def adhoc_sql(spark: SparkSession, profile_dir: str, text: str) -> DataFrame:
-    """Run a user's SELECT against the profile in ``profile_dir``."""
-    stripped = re.sub(r"--[^\n]*|/\*.*?\*/", " ", text, flags=re.DOTALL)
-    if not _QUERY_START.match(stripped) or ";" in stripped.strip().rstrip(";"):
-        raise ReadOnlyError("only a single SELECT query can be run")
-    register_profile(spark, profile_dir)
-    return spark.sql(stripped.strip().rstrip(";"))
+    """Run a user's SELECT against the profile in ``profile_dir``; the text reaches Spark unchanged."""
+    try:
+        spark._jsparkSession.sessionState().sqlParser().parseQuery(text)
+        register_profile(spark, profile_dir)
+        return spark.sql(text)
+    except ParseException as error:
+        raise ReadOnlyError("only a single SELECT query can be run") from error

@@ -51,13 +51,17 @@ def committed(spark: SparkSession, root: str) -> DataFrame | None:
         return None
 
 
-def table_location(spark: SparkSession, root: str, name: str) -> str | None:
-    """Path of the newest committed version of one table (a single-row lookup in the log)."""
+def table_locations(spark: SparkSession, root: str) -> dict[str, str]:
+    """Path of every table's newest committed version, all from one look at the log; empty without a log."""
     log = committed(spark, root)
     if log is None:
-        return None
-    row = log.where(F.col("table_name") == name).agg(F.max_by("path", "version").alias("p")).first()
-    return row["p"] if row else None
+        return {}
+    return dict(map(tuple, log.groupBy("table_name").agg(F.max_by("path", "version")).collect()))
+
+
+def table_location(spark: SparkSession, root: str, name: str) -> str | None:
+    """Path of the newest committed version of one table."""
+    return table_locations(spark, root).get(name)
 
 
 def read_committed(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -76,13 +80,3 @@ def has_version(spark: SparkSession, root: str, version: str) -> bool:
 def read_committed_or_none(spark: SparkSession, root: str, name: str) -> DataFrame | None:
     path = table_location(spark, root, name)
     return spark.read.parquet(path) if path else None
-
-
-def read_all_versions(spark: SparkSession, root: str, prefix: str) -> DataFrame | None:
-    """Union of every committed table whose name starts with ``prefix`` (one attempt per name)."""
-    log = committed(spark, root)
-    if log is None:
-        return None
-    paths = [r["p"] for r in log.where(F.col("table_name").startswith(prefix)).groupBy("table_name")
-             .agg(F.min("path").alias("p")).collect()]
-    return spark.read.parquet(*paths) if paths else None

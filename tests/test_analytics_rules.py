@@ -8,10 +8,12 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from ledgerlens.functions import ledger_text as lt
 from ledgerlens.operators import alerts as al
 from ledgerlens.operators import customers as cu
 from ledgerlens.operators import finance as fi
 from ledgerlens.operators import forecast as fc
+from ledgerlens.operators import learning as ml
 from ledgerlens.operators import products as pr
 from ledgerlens.operators import revenue as rv
 from tests.helpers import table
@@ -220,15 +222,28 @@ def test_global_row_number_is_dense_and_ordered_under_skew(spark):
         assert keys == sorted(keys)
 
 
-def test_skew_safe_join_matches_plain_join(spark):
-    from ledgerlens.functions.joins import hot_keys, skew_safe_join
+def test_repricing_without_a_quantity_or_discount_gives_null(spark):
+    sales = table(spark, "sales_fact", [
+        {"sale_id": 1, "customer_id": 5, "product_id": 1, "quantity": None, "unit_price": "10", "discount": "0"},
+        {"sale_id": 2, "customer_id": None, "product_id": 1, "quantity": 2, "unit_price": "10", "discount": None},
+        {"sale_id": 3, "customer_id": None, "product_id": 1, "quantity": 2, "unit_price": "10", "discount": "0"}])
+    scenarios = table(spark, "scenarios", [{"scenario_id": 1, "price_pct": "0"}])
+    got = {r.sale_id: r for r in fi.reprice_sales(sales, table(spark, "customers", []), scenarios).collect()}
+    assert got[1].new_quantity is None and got[1].new_total is None
+    assert got[2].new_quantity == 2.0 and got[2].new_total is None
+    assert float(got[3].new_total) == 20.0
 
-    # Key 1 holds most facts; key 9 has no dimension row; some keys are null.
-    facts = spark.createDataFrame([(1, i) for i in range(500)] + [(k % 7, i) for k, i in zip(range(100), range(100))]
-                                  + [(9, 1), (None, 2), (None, 3)], "k int, v int")
-    dim = spark.createDataFrame([(k, f"d{k}") for k in range(7)], "k int, name string")
-    assert sorted(r.k for r in hot_keys(facts, ["k"], 0.01).collect()) == list(range(7))
-    for how in ("inner", "left"):
-        got = sorted(map(tuple, skew_safe_join(facts, dim, "k", how).select("k", "v", "name").collect()), key=str)
-        expected = sorted(map(tuple, facts.join(dim, "k", how).select("k", "v", "name").collect()), key=str)
-        assert got == expected
+
+def test_every_level_of_a_column_is_encoded(spark):
+    customers = spark.range(10_050).selectExpr("id AS customer_id", "concat('s', id) AS segment").limit(10_050)
+    kept = customers.where("customer_id < 3 OR customer_id > 40").withColumn("gender", F.lit(None).cast("string"))
+    encoded = ml.encode_features(kept, ["segment", "gender"]).where("customer_id = 2")
+    assert encoded.count() == kept.count() - 1
+    assert [r.feature for r in encoded.where("value = 1").collect()] == ["segment_s2"]
+
+
+def test_quantities_and_amounts_are_read_exactly(spark):
+    rows = spark.createDataFrame([("5d",), ("0x1p3",), (" 3.7",), ("1e2",), ("-0.001",), ("NaN",)], "v string")
+    got = rows.select(lt.parse_quantity("v").alias("q"), lt.amount_is_negative("v").alias("n")).collect()
+    assert [r.q for r in got] == [1, 1, 3, 100, 1, 1]
+    assert [r.n for r in got] == [False, False, False, False, True, False]

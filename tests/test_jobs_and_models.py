@@ -13,7 +13,7 @@ from ledgerlens.operators import baskets as bk
 from ledgerlens.operators import customers as cu
 from ledgerlens.operators import learning as ml
 from ledgerlens.operators import segmentation as seg
-from ledgerlens.plans import profile_jobs
+from ledgerlens.plans import ingest, profile_jobs, reports
 from ledgerlens.sources import files, sql, store
 from ledgerlens.streaming import incremental, ledger_streams
 from tests.helpers import table, write_profile
@@ -154,12 +154,26 @@ def test_profile_status_and_readiness(spark, scratch):
     assert profile_jobs.dashboard_refresh(spark, folder, f"{scratch}/out").count() == 0
 
 
-def test_adhoc_sql_is_read_only(spark, data_dir):
+def test_adhoc_sql_is_read_only(spark, data_dir, scratch):
     folder = f"{data_dir}/sf0.001"
     assert sql.adhoc_sql(spark, folder, "SELECT COUNT(*) AS n FROM sales_fact").first().n > 0
-    for text in ("DROP TABLE sales_fact", "SELECT 1; DROP TABLE x", "INSERT INTO x VALUES (1)"):
+    literals = "SELECT 'a--b' AS a, 'a /* x */ b' AS b, 'a;b' AS c -- a comment"
+    assert tuple(sql.adhoc_sql(spark, folder, literals).first()) == ("a--b", "a /* x */ b", "a;b")
+    target = f"INSERT OVERWRITE DIRECTORY '{scratch}/out' USING parquet SELECT *"
+    for text in ("DROP TABLE sales_fact", "SELECT 1; DROP TABLE x", "INSERT INTO x VALUES (1)",
+                 f"WITH q AS (SELECT 1) {target} FROM q", f"FROM products {target}"):
         with pytest.raises(sql.ReadOnlyError):
             sql.adhoc_sql(spark, folder, text)
+    assert not os.path.exists(f"{scratch}/out")
+
+
+def test_jobs_run_on_an_imported_profile(spark, data_dir, scratch):
+    ingest.import_profile(spark, spark.read.parquet(f"{data_dir}/sf0.001/sales_ledger.parquet"), scratch)
+    status = profile_jobs.profile_status(spark, scratch).where("rows > 0").collect()
+    assert {"products", "customers", "sales_fact", "financials"} == {r.table_name for r in status}
+    total = sql.adhoc_sql(spark, scratch, "SELECT SUM(total_amount) AS t FROM sales_fact WHERE sale_date IS NOT NULL").first().t
+    assert sum(r.monthly_revenue for r in reports.monthly_growth(spark, scratch).collect()) == total
+    assert reports.abc_classification(spark, scratch).count() > 0
 
 
 def _ledger_rows(start, count):
