@@ -15,6 +15,7 @@ from __future__ import annotations
 import base64
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from itertools import accumulate
 
@@ -30,8 +31,6 @@ from ledgerlens.session import job_dir, ship_package
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 END_OF_TEXT = 50_256
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED_WORDS = 500_000
-BLANKS = re.compile(r"\s\s")
 
 
 def read_ranks(folder: str | None = None) -> bytes:
@@ -41,34 +40,22 @@ def read_ranks(folder: str | None = None) -> bytes:
 
 
 class Tokens:
-    """Byte-pair token ids with the words seen before kept."""
+    """A text's byte-pair token ids."""
 
     def __init__(self, ranks: bytes):
         pairs = (line.split() for line in ranks.splitlines() if line)
         self.encoding = tiktoken.Encoding("texts", pat_str=SPLIT, special_tokens={},
                                           mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs})
-        self.words: dict[str, bytes] = {}
-
-    def encoded(self, text: str) -> bytes:
-        return np.array(self.encoding.encode_ordinary(text), np.uint16).tobytes()
 
     def __call__(self, text: str | None) -> bytes:
-        """The text's ids.  The vocabulary splits before each single blank, so words can be looked up alone."""
-        if not text or BLANKS.search(text):
-            return self.encoded(text or "")
-        first, *rest = text.split(" ")
-        if len(self.words) > CACHED_WORDS:
-            self.words.clear()
-        for word in set(rest).difference(self.words):
-            self.words[word] = self.encoded(" " + word)
-        return self.encoded(first) + b"".join(map(self.words.__getitem__, rest))
+        return array("H", self.encoding.encode_ordinary(text or "")).tobytes()
 
 
 _LOADED: dict[bytes, Tokens] = {}
 
 
 def loaded(ranks: bytes) -> Tokens:
-    """One vocabulary, with its cached words, for all tasks of a Python worker."""
+    """One vocabulary, for all tasks of a Python worker."""
     if ranks not in _LOADED:
         _LOADED[ranks] = Tokens(ranks)
     return _LOADED[ranks]
