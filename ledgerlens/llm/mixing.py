@@ -74,17 +74,23 @@ def learn_domains(docs: DataFrame, labels: DataFrame, domains: list[str], labell
     return classify
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` worked out a single time, however often ``use`` mentions it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def rate(steps: list[list[float]]) -> Column:
     """A document's rate after the given steps: from 1, move against each step's gradient and stay at 0 or above."""
     if not steps:
         return F.lit(1.0)
     moves = F.from_json(F.lit(json.dumps(steps)), "array<array<double>>")
 
-    def move(now: Column, step: Column) -> Column:
-        slope = F.aggregate(F.zip_with(step, F.col("_member"), lambda a, b: a * b), F.lit(0.0), lambda x, y: x + y)
+    def move(now: Column, step: Column, member: Column) -> Column:
+        slope = F.aggregate(F.zip_with(step, member, lambda a, b: a * b), F.lit(0.0), lambda x, y: x + y)
         return F.greatest(F.lit(0.0), now - slope)
 
-    return F.aggregate(moves, F.lit(1.0), move)
+    return once(F.col("_member"), lambda member: F.aggregate(
+        moves, F.lit(1.0), lambda now, step: move(now, step, member)))
 
 
 def fit_rates(members: DataFrame, targets: dict[str, float], epochs: float = EPOCHS, tolerance: float = 1e-4,
@@ -111,31 +117,33 @@ def fit_rates(members: DataFrame, targets: dict[str, float], epochs: float = EPO
     return steps
 
 
-def copies(rate_: Column) -> Column:
+def chance() -> Column:
+    """A document's own draw from 0 to 1."""
+    return F.pmod(F.xxhash64(F.lit("copies"), "doc_id", "text"), F.lit(1_000_003)) / 1_000_003
+
+
+def copies(rate_: Column, draw: Column) -> Column:
     """How often a document is used: the rate's whole part, and once more as often as its fraction says."""
-    chance = F.pmod(F.xxhash64(F.lit("copies"), "doc_id", "text"), F.lit(1_000_003)) / 1_000_003
-    return (F.floor(rate_) + F.when(chance < rate_ - F.floor(rate_), 1).otherwise(0)).cast("int")
+    return once(rate_, lambda r: (F.floor(r) + F.when(draw < r - F.floor(r), 1).otherwise(0)).cast("int"))
 
 
 def mixing_rates(docs: DataFrame, labels: DataFrame, targets: dict[str, float] | None = None) -> DataFrame:
     """Every document's tokens, domain probabilities, rate and number of uses."""
     targets = targets or TARGETS
     classify = learn_domains(docs, labels, list(targets))
-    once = F.pmod(F.xxhash64(F.lit("copies"), "doc_id", "text"), F.lit(1_000_003)) / 1_000_003
     members = stored(classify(docs.select("doc_id", "source", "text")).select(
-        "doc_id", "source", "_tokens", "_member", once.alias("_chance")), "mixing-members")
+        "doc_id", "source", "_tokens", "_member", chance().alias("_chance")), "mixing-members")
     rated = members.withColumn("rate", rate(fit_rates(members, targets)))
-    uses = F.floor("rate") + F.when(F.col("_chance") < F.col("rate") - F.floor("rate"), 1).otherwise(0)
     return rated.select("doc_id", "source", F.col("_tokens").alias("tokens"),
                         *[F.col("_member")[k].alias(f"p_{name}") for k, name in enumerate(targets)],
-                        "rate", uses.cast("int").alias("uses"))
+                        "rate", copies(F.col("rate"), F.col("_chance")).alias("uses"))
 
 
 def mix(docs: DataFrame, labels: DataFrame, targets: dict[str, float] | None = None) -> DataFrame:
     """The documents, all columns, each as often as its rate says."""
     targets = targets or TARGETS
     classify = learn_domains(docs, labels, list(targets))
-    steps = fit_rates(stored(classify(docs.select("text")).select("_tokens", "_member"), "mixing-members"), targets)
-    return (classify(docs).withColumn("_uses", copies(rate(steps)))
+    members = stored(classify(docs), "mixing-members")  # so that no text is classified twice
+    return (members.withColumn("_uses", copies(rate(fit_rates(members, targets)), chance()))
             .withColumn("_use", F.explode(F.array_repeat(F.lit(1), F.col("_uses"))))
             .select(*[F.col(f"`{c}`") for c in docs.columns]))
