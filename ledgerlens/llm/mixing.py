@@ -27,6 +27,8 @@ from ledgerlens.llm.storage import stored
 #: Share of the mixed tokens per domain.  The first domain sets the size: it is used ``EPOCHS`` times.
 TARGETS = {"good": 0.90, "poor": 0.08, "toxic": 0.02}
 EPOCHS = 1.1
+#: No document is used more often; a domain with too few tokens then stays below its target.
+MOST_USES = 4.0
 LABELLED_ROWS = 20_000
 FEATURES = 1 << 12
 
@@ -80,14 +82,14 @@ def once(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def rate(steps: list[list[float]]) -> Column:
-    """A document's rate after the given steps: from 1, move against each step's gradient and stay at 0 or above."""
+    """A document's rate after the given steps: from 1, move against each step's gradient and stay from 0 to ``MOST_USES``."""
     if not steps:
         return F.lit(1.0)
     moves = F.from_json(F.lit(json.dumps(steps)), "array<array<double>>")
 
     def move(now: Column, step: Column, member: Column) -> Column:
         slope = F.aggregate(F.zip_with(step, member, lambda a, b: a * b), F.lit(0.0), lambda x, y: x + y)
-        return F.greatest(F.lit(0.0), now - slope)
+        return F.least(F.lit(MOST_USES), F.greatest(F.lit(0.0), now - slope))
 
     return once(F.col("_member"), lambda member: F.aggregate(
         moves, F.lit(1.0), lambda now, step: move(now, step, member)))
