@@ -222,3 +222,38 @@ def cap_monetary_approx(rfm_rows: DataFrame, q: float = 0.98, accuracy: int = 10
     cap = rfm_rows.agg(F.percentile_approx(F.col("monetary").cast("double"), q, accuracy).alias("_cap"))
     return rfm_rows.crossJoin(F.broadcast(cap)).select(
         "customer_id", "monetary", F.least(F.col("monetary").cast("double"), F.col("_cap")).alias("monetary_trimmed"))
+
+
+def cohort_retention(customers: DataFrame, sales: DataFrame) -> DataFrame:
+    """Share of each signup-month cohort that buys in each later month, also when nobody does.
+
+    Sales shrink to one row per customer and month before they meet the customers.
+    """
+    joined = customers.where("signup_date is not null").select(
+        "customer_id", F.trunc("signup_date", "month").alias("cohort_month"))
+    dated = sales.where("sale_date is not null").select("customer_id", F.trunc("sale_date", "month").alias("month"))
+    active = dated.distinct().join(joined, "customer_id").groupBy("cohort_month", "month").agg(
+        F.count(F.lit(1)).alias("active_customers"))
+    span = dated.agg(F.min("month").alias("_first"), F.max("month").alias("_last"))
+    months = F.sequence(F.greatest("cohort_month", "_first"), F.greatest("cohort_month", "_last"),
+                        F.expr("INTERVAL 1 MONTH"))
+    every = (joined.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size")).crossJoin(F.broadcast(span))
+             .where("cohort_month <= _last").select("cohort_month", "cohort_size", F.explode(months).alias("month")))
+    bought = F.coalesce("active_customers", F.lit(0))
+    return every.join(active, ["cohort_month", "month"], "left").select(
+        "cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_since"), "cohort_size",
+        bought.alias("active_customers"), (100 * bought / F.col("cohort_size")).alias("retention_pct"))
+
+
+COHORT_RETENTION_SQL = """
+WITH c AS (SELECT customer_id, date_trunc('month', signup_date)::DATE AS cohort FROM customers
+           WHERE signup_date IS NOT NULL),
+s AS (SELECT DISTINCT customer_id, date_trunc('month', sale_date)::DATE AS month FROM sales_fact
+      WHERE sale_date IS NOT NULL),
+m AS (SELECT unnest(generate_series(MIN(month), MAX(month), INTERVAL 1 MONTH))::DATE AS month FROM s),
+n AS (SELECT cohort, COUNT(*) AS size FROM c GROUP BY 1),
+a AS (SELECT cohort, month, COUNT(*) AS active FROM s JOIN c USING (customer_id) GROUP BY 1, 2)
+SELECT n.cohort AS cohort_month, date_diff('month', n.cohort, m.month)::INTEGER AS months_since, size AS cohort_size,
+       COALESCE(active, 0) AS active_customers, 100.0 * COALESCE(active, 0) / size AS retention_pct
+FROM n JOIN m ON m.month >= n.cohort LEFT JOIN a ON a.cohort = n.cohort AND a.month = m.month
+"""

@@ -60,6 +60,9 @@ SELECT sp.product_id, sp.date, CAST(COALESCE(m.s, 0) AS DECIMAL(18,2)) AS sales
 FROM sp LEFT JOIN m USING (product_id, date)
 """
 
+CUSTOMER_MONTHLY_SERIES_SQL = PRODUCT_MONTHLY_SERIES_SQL.replace("product_id", "customer_id").replace(
+    "AS sales", "AS spend")
+
 
 def holt_winters_paths(y: np.ndarray, alpha: np.ndarray, beta: np.ndarray, gamma: np.ndarray,
                        horizon: int = HORIZON) -> tuple[np.ndarray, np.ndarray]:
@@ -257,52 +260,48 @@ def forecast_metrics(scored: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 FOREST_FEATURES = ["lag_1", "lag_2", "lag_3", "roll_mean_3", "month_sin", "month_cos"]
 
 
-def fit_forecast_forest(series: DataFrame, trees: int = 100, depth: int = 6, seed: int = 42):
-    """Random forest on the lag-feature rows of one monthly series: (model, assembler, training rows)."""
+def fit_forecast_forest(series: DataFrame, trees: int = 100, depth: int = 6, seed: int = 42,
+                        keys: Sequence[str] = ()):
+    """One random forest on the lag-feature rows of all series: (model, assembler, training rows)."""
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.regression import RandomForestRegressor
 
     assembler = VectorAssembler(inputCols=FOREST_FEATURES, outputCol="features")
-    train = assembler.transform(lag_features(series))
+    train = assembler.transform(lag_features(series, keys))
     model = RandomForestRegressor(labelCol="sales", featuresCol="features", numTrees=trees, maxDepth=depth,
                                   seed=seed, featureSubsetStrategy="all").fit(train)
     return model, assembler, train
 
 
 def forest_forecast(series: DataFrame, horizon: int = HORIZON, trees: int = 100, depth: int = 6,
-                    seed: int = 42) -> DataFrame:
-    """Random-forest forecast of one monthly series from its lag and calendar features.
+                    seed: int = 42, keys: Sequence[str] = ()) -> DataFrame:
+    """Random-forest forecast of every monthly series from its lag and calendar features.
 
-    The forest is trained on the lag-feature rows; each of the ``horizon``
-    future months is predicted from lags that include the earlier
-    predictions, by chaining one-row DataFrames so nothing is collected.
+    One forest is trained on the lag-feature rows of all series.  A row per series then moves through the
+    ``horizon`` future months, each predicted from lags that include the earlier predictions.  A series of
+    fewer than four months has history rows only.
     """
-    model, assembler, train = fit_forecast_forest(series, trees, depth, seed)
-    fitted = model.transform(train).select("date", F.col("prediction").alias("fitted"))
-    history = (series.select("date", F.col("sales").cast("double").alias("actual"))
-               .join(fitted, "date", "left")
-               .select("date", "actual", "fitted", F.lit(None).cast("double").alias("forecast")))
-    w = Window.orderBy(F.desc("date"))
-    state = (series.select("date", F.col("sales").cast("double").alias("sales"))
-             .withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= 3)
-             .agg(F.max("date").alias("_d"), F.max(F.when(F.col("_r") == 1, F.col("sales"))).alias("l1"),
-                  F.max(F.when(F.col("_r") == 2, F.col("sales"))).alias("l2"),
-                  F.max(F.when(F.col("_r") == 3, F.col("sales"))).alias("l3")))
-    ahead = []
-    for _ in range(horizon):
-        nxt = F.add_months("_d", 1)
-        angle = 2 * math.pi * F.month(nxt) / 12
-        features = state.select(nxt.alias("_d"), F.col("l1").alias("lag_1"), F.col("l2").alias("lag_2"),
-                                F.col("l3").alias("lag_3"), ((F.col("l1") + F.col("l2") + F.col("l3")) / 3)
-                                .alias("roll_mean_3"), F.sin(angle).alias("month_sin"),
-                                F.cos(angle).alias("month_cos"))
-        predicted = model.transform(assembler.transform(features)).select(
-            "_d", "lag_1", "lag_2", F.col("prediction").alias("_p"))
-        ahead.append(predicted.select(F.col("_d").alias("date"), F.lit(None).cast("double").alias("actual"),
-                                      F.lit(None).cast("double").alias("fitted"), F.col("_p").alias("forecast")))
-        state = predicted.select("_d", F.col("_p").alias("l1"), F.col("lag_1").alias("l2"),
-                                 F.col("lag_2").alias("l3"))
-    out = history
-    for part in ahead:
-        out = out.unionByName(part)
-    return out
+    keys = list(keys)
+    model, assembler, train = fit_forecast_forest(series, trees, depth, seed, keys)
+    fitted = model.transform(train).select(*keys, "date", F.col("prediction").alias("fitted"))
+    history = (series.select(*keys, "date", F.col("sales").cast("double").alias("actual"))
+               .join(fitted, [*keys, "date"], "left")
+               .select(*keys, "date", "actual", "fitted", F.lit(None).cast("double").alias("forecast")))
+    latest = Window.partitionBy(*keys).orderBy(F.desc("date"))
+    state = (series.select(*keys, "date", F.col("sales").cast("double").alias("sales"))
+             .withColumn("_r", F.row_number().over(latest)).where("_r <= 4").groupBy(*keys)
+             .agg(F.max("date").alias("_last"), F.count(F.lit(1)).alias("_n"),
+                  *[F.max(F.when(F.col("_r") == i, F.col("sales"))).alias(f"lag_{i}") for i in (1, 2, 3)])
+             .where("_n = 4").drop("_n"))
+    for ahead in range(1, horizon + 1):
+        angle = 2 * math.pi * F.month(F.add_months("_last", ahead)) / 12
+        now = state.withColumns({"roll_mean_3": (F.col("lag_1") + F.col("lag_2") + F.col("lag_3")) / 3,
+                                 "month_sin": F.sin(angle), "month_cos": F.cos(angle)})
+        state = model.transform(assembler.transform(now)).select(
+            *keys, "_last", *[f"_{i}" for i in range(1, ahead)], F.col("prediction").alias(f"_{ahead}"),
+            F.col("prediction").alias("lag_1"), F.col("lag_1").alias("lag_2"), F.col("lag_2").alias("lag_3"))
+    months = F.array(*[F.struct(F.add_months("_last", i).alias("date"), F.col(f"_{i}").alias("forecast"))
+                       for i in range(1, horizon + 1)])
+    nothing = F.lit(None).cast("double")
+    return history.unionByName(state.select(*keys, F.explode(months).alias("_m")).select(
+        *keys, "_m.date", nothing.alias("actual"), nothing.alias("fitted"), "_m.forecast"))

@@ -306,6 +306,27 @@ QUALITY_RULES = ("unreadable_date", "quantity_defaulted", "amount_defaulted", "a
                  "segment_defaulted")
 
 
+def sales_by_dimension(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+    """Revenue and rows by month, region, category, segment, product and customer, as ``dimension, item``.
+
+    Sales are summed per product and per customer before they meet the names.
+    """
+    figures = [F.sum("total_amount").alias("revenue"), F.count(F.lit(1)).alias("rows")]
+
+    def items(table: DataFrame, **dimensions: Column) -> DataFrame:
+        named = F.array(*[F.struct(F.lit(name).alias("dimension"), item.alias("item")) for name, item in dimensions.items()])
+        return table.select(F.explode(named).alias("_d"), "revenue", "rows").select("_d.*", "revenue", "rows")
+
+    by_day = sales.groupBy("sale_date", "region").agg(*figures)
+    by_product = sales.groupBy("product_id").agg(*figures).join(products, "product_id")
+    by_customer = sales.groupBy("customer_id").agg(*figures).join(customers, "customer_id")
+    return (items(by_day, month=F.date_format("sale_date", "yyyy-MM"), region=F.col("region"))
+            .unionByName(items(by_product, product=F.col("name"), category=F.col("category")))
+            .unionByName(items(by_customer, customer=F.col("name"), segment=F.col("segment")))
+            .groupBy("dimension", "item").agg(F.sum("revenue").cast("decimal(18,2)").alias("revenue"),
+                                              F.sum("rows").alias("rows")))
+
+
 def ledger_quality_report(mapped: DataFrame) -> DataFrame:
     """How many rows each cleaning rule drops or repairs, all nine rules, in one pass."""
     readable = lt.parse_ledger_date("sale_date").isNotNull()
@@ -506,3 +527,16 @@ SELECT name, total_revenue,
             ELSE 'C (Low Revenue)' END AS abc_category
 FROM c
 """
+
+LEDGER_SALES_REPORT_SQL = f"""
+WITH l AS ({CLEAN_LEDGER_SQL}), p AS ({EXTRACT_PRODUCTS_SQL}), c AS ({EXTRACT_CUSTOMERS_SQL}),
+d AS (SELECT l.*, p.category AS product_category, c.segment AS customer_segment
+      FROM l JOIN p ON l.product_name = p.name JOIN c ON l.customer_name = c.name),
+i AS (SELECT 'month' AS dimension, strftime(sale_date, '%Y-%m') AS item, total_amount FROM d
+      UNION ALL SELECT 'region', region, total_amount FROM d
+      UNION ALL SELECT 'category', product_category, total_amount FROM d
+      UNION ALL SELECT 'segment', customer_segment, total_amount FROM d
+      UNION ALL SELECT 'product', product_name, total_amount FROM d
+      UNION ALL SELECT 'customer', customer_name, total_amount FROM d)
+SELECT dimension, item, SUM(total_amount)::DECIMAL(18,2) AS revenue, COUNT(*) AS rows FROM i GROUP BY 1, 2
+"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlens.operators import forecast as fc
 from ledgerlens.sources.profile import Profile
@@ -57,3 +58,24 @@ def forecast_feature_importance(spark: SparkSession, profile_dir: str) -> DataFr
 
     model, _, _ = fc.fit_forecast_forest(monthly_series(spark, profile_dir))
     return importance_frame(spark, feature_importance(model, fc.FOREST_FEATURES))
+
+
+def customer_monthly_series(spark: SparkSession, profile_dir: str) -> DataFrame:
+    """Gap-free monthly spend per customer."""
+    return fc.monthly_series(Profile(spark, profile_dir).sales, ["customer_id"]).withColumnRenamed("sales", "spend")
+
+
+def product_forest_forecast(spark: SparkSession, profile_dir: str) -> DataFrame:
+    """Six months ahead for every product, from one forest over all products' months."""
+    return fc.forest_forecast(product_monthly_series(spark, profile_dir), keys=["product_id"])
+
+
+def product_holt_winters_by_region(spark: SparkSession, profile_dir: str) -> DataFrame:
+    """Fitted Holt-Winters per product and sale region; sales without a region form series of their own."""
+    # Series keys are never null, so a region travels as a text that starts with "=" and a missing one as "".
+    sales = Profile(spark, profile_dir).sales.withColumn(
+        "region_key", F.coalesce(F.concat(F.lit("="), "region"), F.lit("")))
+    keys = ["product_id", "region_key"]
+    region = F.when(F.col("region_key") != "", F.expr("substring(region_key, 2)"))
+    return fc.holt_winters(fc.monthly_series(sales, keys), keys).select(
+        "product_id", region.alias("region"), "date", "actual", "fitted", "forecast")

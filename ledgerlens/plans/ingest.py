@@ -132,3 +132,11 @@ def ledger_abc_classification(spark: SparkSession, profile_dir: str) -> DataFram
     imported = Profile(spark, root)
     classified = classify_by_share(product_revenue(imported.sales, imported.products))
     return classified.select("name", "total_revenue", "cumulative_percentage", "abc_category")
+
+
+def ledger_sales_report(spark: SparkSession, profile_dir: str) -> DataFrame:
+    """Import the ledger into a profile, then report its sales by several dimensions from the stored tables."""
+    root = job_dir(spark, "ledger_sales_report")
+    import_profile(spark, read_table(spark, profile_dir, "sales_ledger"), root)
+    p = Profile(spark, root)
+    return ing.sales_by_dimension(p.sales, p.products, p.customers)

@@ -121,3 +121,8 @@ def campaign_correlation(spark: SparkSession, profile_dir: str) -> DataFrame:
 
 def conversion_funnel(spark: SparkSession, profile_dir: str) -> DataFrame:
     return mkt.conversion_funnel(Profile(spark, profile_dir).campaigns)
+
+
+def cohort_retention(spark: SparkSession, profile_dir: str) -> DataFrame:
+    p = Profile(spark, profile_dir)
+    return cust.cohort_retention(p.customers, p.sales)

@@ -12,6 +12,7 @@ from ledgerlens.operators import forecast as fc
 from ledgerlens.operators import learning as ml
 from ledgerlens.plans import churn, forecasting, reports, segmentation
 from ledgerlens.sources.profile import Profile
+from tests.helpers import table, write_profile
 
 
 @pytest.fixture(scope="module")
@@ -121,3 +122,58 @@ def test_fixed_forecast_rows(spark, data_dir):
     assert out.where(F.col("forecast").isNotNull()).count() == 6 * series.select("product_id").distinct().count()
     assert out.where(F.col("actual").isNotNull()).count() == series.count()
     assert fc.HORIZON == 6
+
+
+def test_a_stored_forest_scores_alike(spark, sf01, churn_run, scratch):
+    churn.save_model(spark, churn_run, "forest", scratch)
+    model, spec = churn.load_model(spark, "forest", scratch)
+    assert spec == churn_run.spec
+    features = churn_run.features.withColumn("segment", F.when(F.col("age") > 40, "unseen").otherwise(F.col("segment")))
+    fresh = ml.score_customers(churn_run.models["forest"], churn_run.spec, features)
+    assert fresh.exceptAll(ml.score_customers(model, spec, features)).isEmpty()
+    scored = churn.score_churn(spark, sf01, f"{scratch}/out", model_dir=scratch)
+    assert scored.count() == churn_run.features.count()
+
+
+def test_risk_changes_compare_both_days(spark, sf01):
+    rows = churn.churn_risk_changes(spark, sf01).collect()
+    p = Profile(spark, sf01)
+    day = p.sales.agg(F.date_sub(F.max("sale_date"), 90)).first()[0]
+    assert len(rows) == p.customers.where(F.coalesce(F.col("signup_date") <= F.lit(day), F.lit(True))).count()
+    tiers = ["Healthy Profile", "Elevated Risk", "Critical Churn Threat"]
+    for r in rows:
+        rise = tiers.index(r.current_risk) - tiers.index(r.earlier_risk)
+        assert r.change == ("worse" if rise > 0 else "better" if rise < 0 else "same")
+    assert {r.change for r in rows} == {"worse", "better", "same"}
+
+
+def test_earlier_features_leave_out_later_sales(spark):
+    customers = table(spark, "customers", [
+        {"customer_id": 1, "signup_date": "2024-01-01"}, {"customer_id": 2, "signup_date": "2024-12-30"},
+        {"customer_id": 3}])
+    sales = table(spark, "sales_fact", [
+        {"customer_id": 1, "sale_date": "2024-09-22", "total_amount": 5}, {"customer_id": 1, "total_amount": 7},
+        {"customer_id": 1, "sale_date": "2024-12-31", "total_amount": 9}])
+    rows = {r.customer_id: r for r in ml.churn_features(customers, sales, 90).collect()}
+    assert set(rows) == {1, 3}
+    assert (float(rows[1].total_spend), rows[1].order_count, rows[1].recency, rows[1].tenure) == (12, 2, 10, 275)
+
+
+def test_forest_forecast_for_every_product(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    series = forecasting.product_monthly_series(spark, folder).groupBy("product_id").count().collect()
+    rows = forecasting.product_forest_forecast(spark, folder).collect()
+    assert len({(r.product_id, r.date) for r in rows}) == len(rows) == sum(r["count"] + 6 * (r["count"] >= 4) for r in series)
+    assert all((r.actual is None) != (r.forecast is None) for r in rows)
+    seen = np.array([(r.actual, r.fitted) for r in rows if r.fitted is not None])
+    assert len(seen) == sum(max(0, r["count"] - 3) for r in series)
+    assert ((seen[:, 0] - seen[:, 1]) ** 2).mean() < seen[:, 0].var()
+
+
+def test_regional_forecasts_keep_a_missing_region_apart(spark, scratch):
+    sales = [{"sale_id": i, "product_id": 1, "region": region, "sale_date": f"2024-0{month}-05", "total_amount": 10}
+             for i, (region, month) in enumerate([(None, 1), (None, 3), ("", 2), ("north ", 1), ("North", 1)])]
+    rows = forecasting.product_holt_winters_by_region(spark, write_profile(spark, f"{scratch}/p", {"sales_fact": sales})).collect()
+    counts = {region: sum(r.region == region for r in rows) for region in {r.region for r in rows}}
+    assert counts == {None: 9, "": 7, "north ": 7, "North": 7}
+    assert {r.forecast for r in rows if r.region == "" and r.forecast is not None} == {10.0}
