@@ -18,6 +18,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,10 +43,11 @@ class Pieces:
         self.scores = {own.id_to_piece(k): own.get_score(k) for k in plain}
         self.bytes = {int(own.id_to_piece(k)[3:5], 16): k for k in every if own.is_byte(k)}
         self.longest = max(map(len, self.ids))
-        self.texts = [b"" if own.is_control(k) or own.is_unknown(k) else own.id_to_piece(k).replace(MARK, " ").encode()
-                      for k in every]
+        texts = [b"" if own.is_control(k) or own.is_unknown(k) else own.id_to_piece(k).replace(MARK, " ").encode()
+                 for k in every]
         for byte, k in self.bytes.items():
-            self.texts[k] = bytes([byte])
+            texts[k] = bytes([byte])
+        self.texts = pa.array(texts, pa.binary())
         self.fits: dict[tuple[str, str], bool] = {}
         self.words: dict[str, bytes] = {}
 
@@ -108,8 +110,13 @@ class Pieces:
         return [None if text is None else b"".join(map(self.words.__getitem__, words))
                 for text, words in zip(texts, split, strict=True)]
 
-    def decode(self, ids: Iterable[int]) -> str:
-        return b"".join(map(self.texts.__getitem__, ids))[1:].decode("utf-8", "replace")
+    def decode(self, ids: pa.ListArray) -> list[str | None]:
+        """The text of each list of ids, without the first word's blank."""
+        places = ids.offsets.to_numpy()
+        parts = self.texts.take(ids.values[places[0]:places[-1]])
+        lists = pa.ListArray.from_arrays(pa.array(places - places[0]), parts, mask=ids.is_null())
+        return [text if text is None else text[1:].decode("utf-8", "replace")
+                for text in pc.binary_join(lists, b"").to_pylist()]
 
 
 _LOADED: dict[bytes, Pieces] = {}
@@ -159,8 +166,8 @@ def decode_pieces(docs: DataFrame, model: bytes, ids: str = "piece_ids", text: s
         for whole in batches:
             for start in range(0, len(whole), 500):
                 batch = whole.slice(start, 500)
-                texts = [None if n is None else pieces.decode(n) for n in batch.column(at).to_pylist()]
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names)
+                texts = pa.array(pieces.decode(batch.column(at)), pa.string())
+                yield pa.RecordBatch.from_arrays([*batch.columns, texts], names)
 
     return docs.mapInArrow(decoded, T.StructType([*docs.schema, T.StructField(text, T.StringType())]))
 
