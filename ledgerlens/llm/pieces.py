@@ -1,9 +1,9 @@
 """SentencePiece encoding and decoding of whole tables, word by word over a shared-prefix trie.
 
 The vocabulary is a public byte-pair SentencePiece model, and the ids equal the ones its own library gives.
-Words are marked with the piece alphabet's blank.  Each batch's new distinct words are sorted, which lays them
-out as a trie in depth-first order: going from one word to the next, the forward states of their common prefix
-are kept.  The state of a prefix is the last piece of its best segmentation; a longer prefix adds the one piece
+Blanks become the piece alphabet's mark, and texts are cut into words wherever no piece holds both neighbouring
+characters.  Each batch's new distinct words are sorted, which lays them out as a trie in depth-first order: going
+from one word to the next, the forward states of their common prefix are kept.  The state of a prefix is the last piece of its best segmentation; a longer prefix adds the one piece
 that the vocabulary's merges would not fuse differently with the piece before it.
 
 A null text gives null, an empty one no ids.  Decoding gives back the text; only a literal marker character
@@ -13,7 +13,7 @@ comes back as a blank, as in the library.
 from __future__ import annotations
 
 import os
-import re
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -28,8 +28,8 @@ from ledgerlens.session import ship_package
 
 MARK = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
-CACHED_WORDS = 300_000
-WORDS = re.compile(f"{MARK}+[^{MARK}]*")
+CACHED_WORDS = 500_000
+TAIL = 5
 
 
 class Pieces:
@@ -42,7 +42,17 @@ class Pieces:
         self.ids = {own.id_to_piece(k): k for k in plain}
         self.scores = {own.id_to_piece(k): own.get_score(k) for k in plain}
         self.bytes = {int(own.id_to_piece(k)[3:5], 16): k for k in every if own.is_byte(k)}
-        self.longest = max(map(len, self.ids))
+        self.endings: dict[str, set[int]] = {}  # the lengths of the pieces with the same last characters
+        for piece in self.ids:
+            self.endings.setdefault(piece[-TAIL:], set()).add(len(piece))
+        self.sizes: dict[str, list[int]] = {}
+        letters = sorted(set().union(*(p for p in self.ids if len(p) > 1)))
+        self.letter = np.zeros(0x110000, np.int16)  # 0: in no piece but its own
+        self.letter[[ord(c) for c in letters]] = np.arange(1, len(letters) + 1)
+        self.together = np.zeros((len(letters) + 1, len(letters) + 1), bool)
+        for piece in self.ids:
+            at = self.letter[[ord(c) for c in piece]]
+            self.together[at[:-1], at[1:]] = True
         texts = [b"" if own.is_control(k) or own.is_unknown(k) else own.id_to_piece(k).replace(MARK, " ").encode()
                  for k in every]
         for byte, k in self.bytes.items():
@@ -53,12 +63,16 @@ class Pieces:
 
     def merged(self, text: str) -> list[str]:
         """Fuse the neighbouring pieces with the best score, the leftmost first, until none fit."""
-        parts = list(text)
-        while len(parts) > 1:
-            best = max(range(len(parts) - 1), key=lambda k: (self.scores.get(parts[k] + parts[k + 1], -np.inf), -k))
-            if parts[best] + parts[best + 1] not in self.scores:
-                break
-            parts[best:best + 2] = [parts[best] + parts[best + 1]]
+        parts, score = list(text), self.scores.get
+        fused = [score(a + b, -np.inf) for a, b in zip(parts, parts[1:], strict=False)]
+        while fused and (best := max(fused)) > -np.inf:
+            k = fused.index(best)
+            parts[k:k + 2] = [parts[k] + parts[k + 1]]
+            del fused[k]
+            if k:
+                fused[k - 1] = score(parts[k - 1] + parts[k], -np.inf)
+            if k < len(fused):
+                fused[k] = score(parts[k] + parts[k + 1], -np.inf)
         return parts
 
     def fit(self, before: str, piece: str) -> bool:
@@ -70,18 +84,30 @@ class Pieces:
             known = self.fits[key] = self.merged(before + piece) == ([before, piece] if before else [piece])
         return known
 
+    def sizes_ending(self, tail: str) -> list[int]:
+        """The lengths, longest first, of the pieces that may end in ``tail``, a word's last characters so far."""
+        if len(self.sizes) > CACHED_WORDS:
+            self.sizes.clear()
+        found = {1}.union(*(self.endings.get(tail[k:], ()) for k in range(len(tail))))
+        self.sizes[tail] = sorted(found, reverse=True)
+        return self.sizes[tail]
+
     def encode_sorted(self, words: Iterable[str]) -> Iterator[tuple[str, list[str]]]:
         """The pieces of each word; ``words`` are sorted, so that common prefixes follow each other."""
+        ids, fits, sizes = self.ids, self.fits, self.sizes
         before, last = "", [""]  # last[k]: the last piece of the first k characters
         for word in words:
             shared = len(os.path.commonprefix((before, word)))
             del last[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
-                for start in range(max(0, end - self.longest), end):
-                    piece = word[start:end]
-                    if (piece in self.ids or end - start == 1) and self.fit(last[start], piece):
-                        last.append(piece)
-                        break
+                tail = word[max(0, end - TAIL):end]
+                for size in sizes.get(tail) or self.sizes_ending(tail):
+                    piece = word[end - size:end] if size <= end else ""
+                    if piece in ids or size == 1:
+                        known = fits.get((last[end - size], piece))
+                        if known or known is None and self.fit(last[end - size], piece):
+                            last.append(piece)
+                            break
             parts, end = [], len(word)
             while end:
                 parts.append(last[end])
@@ -94,19 +120,23 @@ class Pieces:
         known = self.ids.get(piece)
         return [known] if known is not None else [self.bytes[b] for b in piece.encode("utf-8", "surrogatepass")]
 
+    def words_of(self, text: str) -> list[str]:
+        """The marked text, cut where no piece reaches across."""
+        if not text:
+            return []
+        marked = MARK + text.replace(" ", MARK)
+        at = self.letter[np.frombuffer(marked.encode("utf-32-le", "surrogatepass"), np.uint32)]
+        cuts = (np.flatnonzero(~self.together[at[:-1], at[1:]]) + 1).tolist()
+        return [marked[a:b] for a, b in zip([0, *cuts], [*cuts, len(marked)], strict=True)]
+
     def encode(self, texts: list[str | None]) -> list[bytes | None]:
         """The ids of each text as 32-bit integers."""
-        split = []
-        for text in texts:
-            marked = MARK + text.replace(" ", MARK) if text else ""
-            # Keys lack the first mark, which every word has.
-            split.append(marked[1:].split(MARK) if MARK * 2 not in marked and text else
-                         [w[1:] for w in WORDS.findall(marked)])
+        split = [self.words_of(text or "") for text in texts]
         if len(self.words) > CACHED_WORDS:
             self.words.clear()
         new = set().union(*split).difference(self.words)
-        for word, parts in self.encode_sorted(sorted(MARK + w for w in new)):
-            self.words[word[1:]] = np.array([n for p in parts for n in self.numbers(p)], np.int32).tobytes()
+        for word, parts in self.encode_sorted(sorted(new)):
+            self.words[word] = array("i", [n for p in parts for n in self.numbers(p)]).tobytes()
         return [None if text is None else b"".join(map(self.words.__getitem__, words))
                 for text, words in zip(texts, split, strict=True)]
 
