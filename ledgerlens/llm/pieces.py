@@ -28,7 +28,7 @@ from ledgerlens.session import ship_package
 
 MARK = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
-CACHED_WORDS = 500_000
+CACHED_WORDS = 200_000
 TAIL = 5
 
 
@@ -79,7 +79,7 @@ class Pieces:
         """Whether the merges of both pieces' text leave exactly these two."""
         key = before, piece
         if (known := self.fits.get(key)) is None:
-            if len(self.fits) > 4 * CACHED_WORDS:
+            if len(self.fits) > 2 * CACHED_WORDS:
                 self.fits.clear()
             known = self.fits[key] = self.merged(before + piece) == ([before, piece] if before else [piece])
         return known
