@@ -165,47 +165,59 @@ def read_model(folder: str | None = None) -> bytes:
         return file.read()
 
 
+def add_ids(batches: Iterator[pa.RecordBatch], model: bytes, text: str, ids: str) -> Iterator[pa.RecordBatch]:
+    """The batches, cut smaller, with the ids of the column ``text`` at the end."""
+    pieces = loaded(model)
+    for whole in batches:
+        for start in range(0, len(whole), 500):
+            batch = whole.slice(start, 500)
+            found = pieces.encode(batch.column(text).to_pylist())
+            ends = np.cumsum([0, *(len(f or b"") // 4 for f in found)], dtype=np.int32)
+            values = pa.array(np.frombuffer(b"".join(f or b"" for f in found), np.int32))
+            lists = pa.ListArray.from_arrays(pa.array(ends), values, mask=pa.array([f is None for f in found]))
+            yield pa.RecordBatch.from_arrays([*batch.columns, lists], [*batch.schema.names, ids])
+
+
+def add_texts(batches: Iterator[pa.RecordBatch], model: bytes, ids: str, text: str) -> Iterator[pa.RecordBatch]:
+    """The batches, cut smaller, with the text of the column ``ids`` at the end."""
+    pieces = loaded(model)
+    for whole in batches:
+        for start in range(0, len(whole), 500):
+            batch = whole.slice(start, 500)
+            texts = pa.array(pieces.decode(batch.column(ids)), pa.string())
+            yield pa.RecordBatch.from_arrays([*batch.columns, texts], [*batch.schema.names, text])
+
+
 def encode_pieces(docs: DataFrame, model: bytes, text: str = "text", ids: str = "piece_ids") -> DataFrame:
     """``docs`` with the array column ``ids`` added, or replaced if there is one of that name."""
     docs = docs.drop(ids)
     ship_package(docs.sparkSession)
-    at, names = docs.columns.index(text), [*docs.columns, ids]
-
-    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = loaded(model)
-        for whole in batches:
-            for start in range(0, len(whole), 500):
-                batch = whole.slice(start, 500)
-                found = pieces.encode(batch.column(at).to_pylist())
-                ends = np.cumsum([0, *(len(f or b"") // 4 for f in found)], dtype=np.int32)
-                values = pa.array(np.frombuffer(b"".join(f or b"" for f in found), np.int32))
-                lists = pa.ListArray.from_arrays(pa.array(ends), values, mask=pa.array([f is None for f in found]))
-                yield pa.RecordBatch.from_arrays([*batch.columns, lists], names)
-
-    return docs.mapInArrow(encoded, T.StructType([*docs.schema, T.StructField(ids, T.ArrayType(T.IntegerType()))]))
+    return docs.mapInArrow(lambda batches: add_ids(batches, model, text, ids),
+                           T.StructType([*docs.schema, T.StructField(ids, T.ArrayType(T.IntegerType()))]))
 
 
 def decode_pieces(docs: DataFrame, model: bytes, ids: str = "piece_ids", text: str = "decoded_text") -> DataFrame:
     """``docs`` with the column ``text`` added, or replaced, holding what the ids say."""
     docs = docs.drop(text)
     ship_package(docs.sparkSession)
-    at, names = docs.columns.index(ids), [*docs.columns, text]
-
-    def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = loaded(model)
-        for whole in batches:
-            for start in range(0, len(whole), 500):
-                batch = whole.slice(start, 500)
-                texts = pa.array(pieces.decode(batch.column(at)), pa.string())
-                yield pa.RecordBatch.from_arrays([*batch.columns, texts], names)
-
-    return docs.mapInArrow(decoded, T.StructType([*docs.schema, T.StructField(text, T.StringType())]))
+    return docs.mapInArrow(lambda batches: add_texts(batches, model, ids, text),
+                           T.StructType([*docs.schema, T.StructField(text, T.StringType())]))
 
 
 def round_trip(docs: DataFrame, folder: str | None = None) -> DataFrame:
-    """Every document's ids, and whether decoding them gives the text back."""
+    """Every document's ids, and whether decoding them gives the text back; one Python worker does both."""
+    ship_package(docs.sparkSession)
     model = read_model(folder)
-    encoded = encode_pieces(docs.select("doc_id", "text"), model)
-    return decode_pieces(encoded, model).select(
-        "doc_id", "piece_ids", F.coalesce(F.size("piece_ids"), F.lit(0)).cast("long").alias("n_pieces"),
-        F.col("decoded_text").eqNullSafe(F.translate("text", MARK, " ")).alias("same_text"))
+
+    def there_and_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoded = add_ids(batches, model, "text", "piece_ids")
+        for batch in add_texts(encoded, model, "piece_ids", "decoded"):
+            same = [a == (b if b is None else b.replace(MARK, " ")) for a, b in
+                    zip(batch.column("decoded").to_pylist(), batch.column("text").to_pylist(), strict=True)]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("piece_ids"), pa.array(same, pa.bool_())],
+                                             ["doc_id", "piece_ids", "same_text"])
+
+    return (docs.select(F.col("doc_id").cast("long"), "text")
+            .mapInArrow(there_and_back, "doc_id long, piece_ids array<int>, same_text boolean")
+            .select("doc_id", "piece_ids", F.coalesce(F.size("piece_ids"), F.lit(0)).cast("long").alias("n_pieces"),
+                    "same_text"))
