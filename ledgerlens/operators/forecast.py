@@ -305,3 +305,29 @@ def forest_forecast(series: DataFrame, horizon: int = HORIZON, trees: int = 100,
     nothing = F.lit(None).cast("double")
     return history.unionByName(state.select(*keys, F.explode(months).alias("_m")).select(
         *keys, "_m.date", nothing.alias("actual"), nothing.alias("fitted"), "_m.forecast"))
+
+
+def monthly_demand(sales: DataFrame) -> DataFrame:
+    """Units sold per product and month, from its first sale to the latest month of all sales, with 0 for idle months."""
+    monthly = (sales.where("product_id is not null and sale_date is not null")
+               .groupBy("product_id", F.trunc("sale_date", "month").alias("date")).agg(F.sum("quantity").alias("_units")))
+    latest = sales.agg(F.trunc(F.max("sale_date"), "month").alias("_hi"))
+    spine = (monthly.groupBy("product_id").agg(F.min("date").alias("_lo")).crossJoin(latest)
+             .select("product_id", F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 MONTH"))).alias("date")))
+    return spine.join(monthly, ["product_id", "date"], "left").select(
+        "product_id", "date", F.coalesce("_units", F.lit(0)).cast("double").alias("sales"))
+
+
+def stockout_forecast(products: DataFrame, sales: DataFrame) -> DataFrame:
+    """Each product's expected demand over ``HORIZON`` months and the month in which its stock falls to the reorder level."""
+    ahead = (holt_winters(monthly_demand(sales), ["product_id"], params=FIXED_PARAMS).where("forecast is not null")
+             .groupBy("product_id").agg(F.sort_array(F.collect_list(
+                 F.struct("date", F.greatest("forecast", F.lit(0.0)).alias("units"))))["units"].alias("_units")))
+    needed, months_left = F.lit(0.0), F.when(F.col("inventory_stock") <= F.col("min_reorder_level"), 0)
+    for month in range(1, HORIZON + 1):
+        needed = needed + F.coalesce(F.get("_units", F.lit(month - 1)), F.lit(0.0))
+        months_left = months_left.when(
+            F.col("inventory_stock") - needed <= F.col("min_reorder_level") + F.lit(1e-6), month)
+    return products.join(ahead, "product_id", "left").select(
+        "product_id", "name", "inventory_stock", "min_reorder_level", needed.alias("forecast_units"),
+        months_left.cast("int").alias("months_left"))

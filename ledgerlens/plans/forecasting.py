@@ -79,3 +79,9 @@ def product_holt_winters_by_region(spark: SparkSession, profile_dir: str) -> Dat
     region = F.when(F.col("region_key") != "", F.expr("substring(region_key, 2)"))
     return fc.holt_winters(fc.monthly_series(sales, keys), keys).select(
         "product_id", region.alias("region"), "date", "actual", "fitted", "forecast")
+
+
+def stockout_forecast(spark: SparkSession, profile_dir: str) -> DataFrame:
+    """When each product's stock will fall to its reorder level."""
+    p = Profile(spark, profile_dir)
+    return fc.stockout_forecast(p.products, p.sales)

@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from ledgerlens.operators import alerts as al
+from ledgerlens.operators import audit
 from ledgerlens.operators import revenue as rev
 from ledgerlens.schema import CUSTOMERS, PROFILE_TABLES
 from ledgerlens.session import job_dir, shared_dir
@@ -146,6 +147,24 @@ def dashboard_refresh(spark: SparkSession, profile_dir: str, out_dir: str | None
                                         "alert_count", "score", "band")
 
 
+def profile_audit(spark: SparkSession, profile_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the rows that break each audit rule apart for review, and report how many there are."""
+    p = Profile(spark, profile_dir)
+    out = out_dir or job_dir(spark, "profile_audit")
+    found = {
+        "sales": audit.faulty_sales(p.sales, p.customers, p.products),
+        "repeated_sales": audit.repeated_sales(p.sales).withColumn("rule", F.lit("sale_repeated")),
+        "products": p.products.where("cost > price").withColumn("rule", F.lit("product_below_cost")),
+        "campaigns": p.campaigns.where("end_date < start_date").withColumn("rule", F.lit("campaign_dates_reversed")),
+        "financials": audit.repeated_months(p.financials).withColumn("rule", F.lit("month_repeated")),
+    }
+    counts = dict.fromkeys(audit.RULES, 0)
+    for name, rows in found.items():
+        rows.write.parquet(f"{out}/{name}")
+        counts |= {r["rule"]: r["count"] for r in spark.read.parquet(f"{out}/{name}").groupBy("rule").count().collect()}
+    return spark.createDataFrame(list(counts.items()), "rule string, rows long")
+
+
 # Reference SQL of the profile jobs over the same tables.
 LOAD_PROFILE_SQL = " UNION ALL ".join(
     f"SELECT '{name}' AS table_name, COUNT(*) AS row_count FROM {name}" for name in PROFILE_TABLES)
