@@ -308,7 +308,10 @@ def test_rates_reach_the_targets(spark):
     steps = mixing.fit_rates(members, targets)
     rates = [r[0] for r in members.select(mixing.rate(steps)).collect()]
     used = [sum(r * t * m[k] for r, (t, m) in zip(rates, table, strict=True)) for k in range(3)]
-    assert min(rates) >= 0 and np.allclose(np.array(used) / sum(used), list(targets.values()), atol=0.01)
+    wanted = mixing.EPOCHS * sum(t * m[0] for t, m in table) / targets["good"]
+    # Poor and toxic tokens always come 7 to 3, so 2 to 1 is out of reach; this is the least-squares answer.
+    others = (0.7 * 0.2 + 0.3 * 0.1) / (0.7 ** 2 + 0.3 ** 2)
+    assert min(rates) >= 0 and np.allclose(np.array(used) / wanted, [0.7, 0.7 * others, 0.3 * others], atol=1e-3)
 
 
 def test_mixing_handles_odd_rows(spark, docs, rows, empty):
