@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.mixing import mix
+from ledgerlens.llm.mixing import TARGETS_OF_GOOD_TEXT, mix
 from ledgerlens.llm.pieces import encode_pieces, read_model
 from ledgerlens.llm.pii import mask_personal_data
 from ledgerlens.llm.quality import keep_good
@@ -31,7 +31,7 @@ def mask_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or thin out documents until the domains have their target weights."""
-    return mix(docs, read_table(spark, sf_dir, "labels"))
+    return mix(docs, read_table(spark, sf_dir, "labels"), TARGETS_OF_GOOD_TEXT)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -5,8 +5,8 @@ projected-gradient search then finds a non-negative rate per document such that
 domain, rate times tokens times probability, come as near as possible (in least squares) to the targets.  A rate
 of 1.3 uses a document once and in three of ten cases twice.
 
-Everything runs in Spark's own operators and MLlib.  Null and empty texts have no tokens and keep rate 1 unless
-their probabilities say otherwise; with fewer than two labelled domains every document counts to the first one.
+Everything runs in Spark's own operators and MLlib.  Null and empty texts have no tokens and keep rate 1;
+with fewer than two labelled domains every document counts to the first one.
 """
 
 from __future__ import annotations
@@ -27,8 +27,8 @@ from ledgerlens.llm.storage import stored
 #: Share of the mixed tokens per domain.  The first domain sets the size: it is used ``EPOCHS`` times.
 TARGETS = {"good": 0.90, "poor": 0.08, "toxic": 0.02}
 EPOCHS = 1.1
-#: No document is used more often; a domain with too few tokens then stays below its target.
-MOST_USES = 4.0
+#: For text that has passed the quality rules: they leave next to no poor text to mix in.
+TARGETS_OF_GOOD_TEXT = {name: weight for name, weight in TARGETS.items() if name != "poor"}
 LABELLED_ROWS = 20_000
 FEATURES = 1 << 12
 
@@ -46,9 +46,9 @@ def learn_domains(docs: DataFrame, labels: DataFrame, domains: list[str], labell
                   ) -> Callable[[DataFrame], DataFrame]:
     """Learn from about ``labelled_rows`` labelled documents, picked by hash; returns what adds ``_tokens, _member``.
 
-    ``_member`` has the probability of each of ``domains`` in their order.
+    ``_member`` has the probability of each of ``domains`` in their order.  Documents labelled otherwise teach nothing.
     """
-    named = labels.select("doc_id", domain_of_labels().alias("domain")).where("domain is not null")
+    named = labels.select("doc_id", domain_of_labels().alias("domain")).where(F.col("domain").isin(domains))
     share = min(1.0, labelled_rows / max(1, named.count()))
     picked = named.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.lit(share * 1_000_000))
     place = F.array_position(F.array(*map(F.lit, domains)), F.col("domain")) - 1
@@ -82,17 +82,17 @@ def once(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def rate(steps: list[list[float]]) -> Column:
-    """A document's rate after the given steps: from 1, move against each step's gradient and stay from 0 to ``MOST_USES``."""
+    """A document's rate after the given steps: from 1, move against each step's gradient and never below 0."""
     if not steps:
         return F.lit(1.0)
     moves = F.from_json(F.lit(json.dumps(steps)), "array<array<double>>")
 
     def move(now: Column, step: Column, member: Column) -> Column:
         slope = F.aggregate(F.zip_with(step, member, lambda a, b: a * b), F.lit(0.0), lambda x, y: x + y)
-        return F.least(F.lit(MOST_USES), F.greatest(F.lit(0.0), now - slope))
+        return F.greatest(F.lit(0.0), now - slope)
 
-    return once(F.col("_member"), lambda member: F.aggregate(
-        moves, F.lit(1.0), lambda now, step: move(now, step, member)))
+    return F.when(F.col("_tokens") > 0, once(F.col("_member"), lambda member: F.aggregate(
+        moves, F.lit(1.0), lambda now, step: move(now, step, member)))).otherwise(1.0)
 
 
 def fit_rates(members: DataFrame, targets: dict[str, float], epochs: float = EPOCHS, tolerance: float = 1e-4,

@@ -314,6 +314,31 @@ def test_rates_reach_the_targets(spark):
     assert min(rates) >= 0 and np.allclose(np.array(used) / wanted, [0.7, 0.7 * others, 0.3 * others], atol=1e-3)
 
 
+def shares(members, targets):
+    """Each domain's share of the tokens after mixing, and all rates."""
+    rated = members.select("_tokens", "_member", mixing.rate(mixing.fit_rates(members, targets)).alias("rate")).collect()
+    used = np.array([r["rate"] * r["_tokens"] * np.array(r["_member"]) for r in rated]).sum(0)
+    return used / used.sum(), [r["rate"] for r in rated]
+
+
+def test_a_scarce_domain_is_repeated_until_it_has_its_share(spark):
+    table = [(100, [1.0, 0.0])] * 99 + [(100, [0.0, 1.0]), (0, [0.0, 1.0])]
+    members = spark.createDataFrame(table, "_tokens long, _member array<double>")
+    got, rates = shares(members, {"good": 0.9, "poor": 0.1})
+    assert np.allclose(got, [0.9, 0.1], atol=1e-3) and max(rates) > 12
+    assert rates[-1] == 1  # a text without tokens is no help
+
+
+def test_filtered_text_is_mixed_to_its_own_targets(spark):
+    table = [(k, f"{('calm river stone', 'vile awful insult', 'spam spam click')[k % 3]} {k}", k % 3) for k in range(90)]
+    docs = spark.createDataFrame([(k, text, "web", kind) for k, text, kind in table if kind < 2 or k < 3],
+                                 "doc_id long, text string, source string, kind int")
+    labels = docs.selectExpr("doc_id", "int(kind != 2) quality", "int(kind = 1) toxic")
+    rated = mixing.mixing_rates(docs, labels, mixing.TARGETS_OF_GOOD_TEXT).collect()
+    good, toxic = (sum(r["rate"] * r["tokens"] * r[p] for r in rated) for p in ("p_good", "p_toxic"))
+    assert abs(toxic / (good + toxic) - 0.02 / 0.92) < 1e-3
+
+
 def test_mixing_handles_odd_rows(spark, docs, rows, empty):
     labels = spark.createDataFrame([(k, k % 2, int(k % 7 == 0)) for k in range(10, 60)] + [(61, None, None)],
                                    "doc_id long, quality int, toxic int")
