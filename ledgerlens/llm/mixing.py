@@ -1,8 +1,8 @@
 """Mixing a corpus to target weights by soft membership.
 
 A classifier learnt from a labelled table gives every document its probability of each domain.  A distributed
-projected-gradient search then finds a non-negative rate per document such that the expected tokens of each
-domain, rate times tokens times probability, come as near as possible (in least squares) to the targets.  A rate
+search then finds a non-negative rate per document such that the expected tokens of each domain, rate times tokens
+times probability, meet the targets or come as near as possible (in least squares).  A rate
 of 1.3 uses a document once and in three of ten cases twice.
 
 Everything runs in Spark's own operators and MLlib.  Null and empty texts have no tokens and keep rate 1;
@@ -11,7 +11,7 @@ with fewer than two labelled domains every document counts to the first one.
 
 from __future__ import annotations
 
-import json
+import logging
 from collections.abc import Callable
 
 import numpy as np
@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.storage import stored
 
+log = logging.getLogger("ledgerlens")
+
 #: Share of the mixed tokens per domain.  The first domain sets the size: it is used ``EPOCHS`` times.
 TARGETS = {"good": 0.90, "poor": 0.08, "toxic": 0.02}
 EPOCHS = 1.1
@@ -81,42 +83,52 @@ def once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def rate(steps: list[list[float]]) -> Column:
-    """A document's rate after the given steps: from 1, move against each step's gradient and never below 0."""
-    if not steps:
-        return F.lit(1.0)
-    moves = F.from_json(F.lit(json.dumps(steps)), "array<array<double>>")
-
-    def move(now: Column, step: Column, member: Column) -> Column:
-        slope = F.aggregate(F.zip_with(step, member, lambda a, b: a * b), F.lit(0.0), lambda x, y: x + y)
-        return F.greatest(F.lit(0.0), now - slope)
-
-    return F.when(F.col("_tokens") > 0, once(F.col("_member"), lambda member: F.aggregate(
-        moves, F.lit(1.0), lambda now, step: move(now, step, member)))).otherwise(1.0)
+def rate(pressures: list[float]) -> Column:
+    """A document's rate: 1 less its domains' pressures by its share in them, and never below 0."""
+    pressed = sum((F.col("_member")[k] * pressure for k, pressure in enumerate(pressures)), F.lit(0.0))
+    return F.when(F.col("_tokens") > 0, F.greatest(F.lit(0.0), 1 - pressed)).otherwise(1.0)
 
 
-def fit_rates(members: DataFrame, targets: dict[str, float], epochs: float = EPOCHS, tolerance: float = 1e-4,
-              most_steps: int = 20) -> list[list[float]]:
-    """The steps of the projected-gradient search over ``_tokens, _member``; :func:`rate` turns them into rates.
+def fit_rates(members: DataFrame, targets: dict[str, float], epochs: float = EPOCHS, tolerance: float = 1e-4) -> list[float]:
+    """Each domain's pressure, from ``_tokens, _member``; :func:`rate` turns them into rates.
 
-    The misses are weighted by the inverse of the domains' token overlap.  In that norm a step of 1 never overshoots,
-    and it is exact while no rate reaches 0.  Only sums per domain leave the executors.
+    Of all rates that meet the targets these are the nearest to 1.  They follow from one number per domain, found by
+    Newton steps on a convex function, so that few passes suffice however many rates are 0.  Where no rates meet the
+    targets, a faint pull towards small pressures (``ridge``) makes the search end at the least-squares answer.
+    Only sums per domain leave the executors.
     """
-    places, tokens = range(len(targets)), F.col("_tokens")
-
-    def totals(steps: list[list[float]]) -> np.ndarray:
-        used = members.select("_member", (rate(steps) * tokens).alias("_used"))
-        return np.array([x or 0.0 for x in used.agg(*[F.sum(F.col("_used") * F.col("_member")[k]) for k in places]).first()])
-
-    overlap = members.agg(*[F.sum(tokens * F.col("_member")[k] * F.col("_member")[j]) for k in places for j in places])
-    norm = np.linalg.pinv(np.array([x or 0.0 for x in overlap.first()]).reshape(len(targets), -1), hermitian=True)
-    weights, now = np.array(list(targets.values())), totals([])
-    wanted = epochs * now[0] / weights[0] * weights
-    steps: list[list[float]] = []
-    while len(steps) < most_steps and np.abs(now - wanted).max() > tolerance * wanted.sum():
-        steps.append((norm @ (now - wanted)).tolist())
-        now = totals(steps)
-    return steps
+    places = range(len(targets))
+
+    def look(pressures: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        """Half the squared rates' sum, the tokens used per domain, and the overlap of the domains in used documents."""
+        table = members.select("_tokens", "_member", rate(pressures.tolist()).alias("_rate")).where("_rate > 0")
+        tokens, now, member = F.col("_tokens"), F.col("_rate"), F.col("_member")
+        sums = [tokens * now * now / 2, *[tokens * now * member[k] for k in places],
+                *[tokens * member[k] * member[j] for k in places for j in places]]
+        found = np.array([x or 0.0 for x in table.agg(*map(F.sum, sums)).first()])
+        return found[0], found[1:len(places) + 1], found[len(places) + 1:].reshape(len(places), -1)
+
+    pressures, weights = np.zeros(len(targets)), np.array(list(targets.values()))
+    squares, used, overlap = look(pressures)
+    wanted, ridge = epochs * used[0] / weights[0] * weights, 1e-9 * max(1.0, used.sum())
+
+    def height(squares: float, at: np.ndarray) -> float:
+        return squares + wanted @ at + ridge / 2 * at @ at
+
+    while np.abs(slope := wanted + ridge * pressures - used).max() > tolerance * wanted.sum():
+        step, now, size = np.linalg.solve(overlap + ridge * np.eye(len(targets)), slope), height(squares, pressures), 1.0
+        while size > 1e-9:
+            found = look(tried := pressures - size * step)
+            if height(found[0], tried) <= now - 1e-4 * size * (slope @ step):
+                break
+            size /= 4
+        else:
+            break  # no lower point can be told apart
+        pressures, (squares, used, overlap) = tried, found
+    if np.abs(used - wanted).max() > 10 * tolerance * wanted.sum():
+        log.warning("mixing: no rates meet the targets; tokens wanted and reached: %s", {
+            name: (round(a), round(b)) for name, a, b in zip(targets, wanted, used, strict=True)})
+    return pressures.tolist()
 
 
 def chance() -> Column:

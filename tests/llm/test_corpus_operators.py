@@ -329,6 +329,15 @@ def test_a_scarce_domain_is_repeated_until_it_has_its_share(spark):
     assert rates[-1] == 1  # a text without tokens is no help
 
 
+def test_soft_domains_reach_their_shares_though_many_rates_are_0(spark):
+    draw = np.random.default_rng(0)
+    kinds = draw.choice(3, 2_000, p=[0.5, 0.4, 0.1])
+    table = [(int(draw.integers(1, 900)), draw.dirichlet(np.eye(3)[k] + 0.3).tolist()) for k in kinds]
+    members = spark.createDataFrame(table, "_tokens long, _member array<double>")
+    got, rates = shares(members, mixing.TARGETS)
+    assert np.allclose(got, [0.9, 0.08, 0.02], atol=1e-3) and rates.count(0) > 500
+
+
 def test_filtered_text_is_mixed_to_its_own_targets(spark):
     table = [(k, f"{('calm river stone', 'vile awful insult', 'spam spam click')[k % 3]} {k}", k % 3) for k in range(90)]
     docs = spark.createDataFrame([(k, text, "web", kind) for k, text, kind in table if kind < 2 or k < 3],
