@@ -1,11 +1,14 @@
 """Signature rules for licence statements.
 
 A phrase is a regular expression over words: a blank stands for any run of separators, and a phrase begins and
-ends at a word's edge.  Its first word is written out, as it is the keyword that lets the rule run at all.
+ends at a word's edge.  The words it can begin with are the keywords that let the rule run at all; only optional parts
+may vary them.
 """
 
 from __future__ import annotations
 
+import re
+
 #: Runs of these separate words: ASCII characters other than letters and digits.
 SEPARATOR = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
@@ -115,8 +118,17 @@ def pattern(phrase: str) -> str:
     return f"(?i)(?<!{WORD})(?:" + phrase.replace(" ?", f"{SEPARATOR}*").replace(" ", f"{SEPARATOR}+") + f")(?!{WORD})"
 
 
-def rules() -> list[tuple[str, str, str, int, bool]]:
-    """``label, keyword, pattern, priority, base`` of every rule.
+def first_words(phrase: str) -> set[str]:
+    """Every word that a match of the phrase can begin with: ``gpl ?v?2`` gives gpl, gplv2 and gpl2."""
+    if option := re.match(r"([a-z0-9]*)(?:\(([^()]*)\)|([a-z0-9 ]))\?", phrase):
+        start, group, single = option.groups()
+        choices = ["", *(group.split("|") if single is None else [single])]
+        return set().union(*(first_words(start + choice + phrase[option.end():]) for choice in choices))
+    return {re.match("[a-z0-9]+", phrase)[0]}
+
+
+def rules() -> list[tuple[str, list[str], str, int, bool]]:
+    """``label, keywords, pattern, priority, base`` of every rule.
 
     A stated grant outranks a licence's name, and a name outranks a notice.
     """
@@ -127,5 +139,5 @@ def rules() -> list[tuple[str, str, str, int, bool]]:
             found += [(label, name, name, 2, False),
                       (label, name, f"(licensed|released|available) under (the |an? )?(terms of (the )?)?({name})", 3, False),
                       (label, name, f"spdx license identifier ({name})", 3, False)]
-    return [(label, named.split(" ")[0].split("(")[0], pattern(phrase), priority, base)
+    return [(label, sorted(first_words(named)), pattern(phrase), priority, base)
             for label, named, phrase, priority, base in found]

@@ -19,9 +19,9 @@ SPAN = "struct<label:string,priority:int,base:boolean,start:int,end:int>"
 
 def rule_table() -> Column:
     """The rules as one constant array; as text they stay a single node of the plan."""
-    fields = ("label", "keyword", "regex", "priority", "base")
+    fields = ("label", "keywords", "regex", "priority", "base")
     return F.from_json(F.lit(json.dumps([dict(zip(fields, rule, strict=True)) for rule in rules()])),
-                       "array<struct<label:string,keyword:string,regex:string,priority:int,base:boolean>>")
+                       "array<struct<label:string,keywords:array<string>,regex:string,priority:int,base:boolean>>")
 
 
 def matches(text: Column, rule: Column) -> Column:
@@ -67,11 +67,11 @@ def words(text: str = "text") -> Column:
 def license_spans(text: str = "text", words_: Column | None = None) -> Column:
     """The licence statements of a text: ``label, priority, base, start, end``, in characters from 0."""
     whole = F.coalesce(F.col(text), F.lit(""))
-    keywords = F.split(F.lit(" ".join(sorted({keyword for _, keyword, *_ in rules()}))), " ")
+    keywords = F.split(F.lit(" ".join(sorted({word for _, keywords, *_ in rules() for word in keywords}))), " ")
     found = F.array_intersect(words(text) if words_ is None else words_, keywords)
     # Wrapped in an array, the keywords are found once and not again for every rule.
     ready = F.transform(F.array(found), lambda known: F.filter(
-        rule_table(), lambda rule: F.array_contains(known, rule["keyword"])))[0]
+        rule_table(), lambda rule: F.arrays_overlap(known, rule["keywords"])))[0]
     return outranked(F.flatten(F.transform(ready, lambda rule: matches(whole, rule))))
 
 

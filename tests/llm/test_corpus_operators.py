@@ -101,6 +101,15 @@ def test_contained_license_names_give_way_to_the_grant(spark):
         ("apache-2.0", "licensed under the Apache License, Version 2.0"), ("mit", "MIT License")]
 
 
+def test_license_names_count_in_every_form(spark):
+    forms = {"AGPL": "agpl-3.0", "AGPLv3": "agpl-3.0", "AGPL 3.0": "agpl-3.0", "GPL2": "gpl-2.0", "GPLv2": "gpl-2.0",
+             "GPL v2.0 only": "gpl-2.0", "GPL3": "gpl-3.0", "GPLv3": "gpl-3.0", "GPL-3.0-or-later": "gpl-3.0",
+             "LGPLv2.1": "lgpl-2.1", "LGPL2.1": "lgpl-2.1", "LGPL 2.1": "lgpl-2.1", "LGPL3": "lgpl-3.0", "LGPLv3": "lgpl-3.0"}
+    texts = [(text, label) for form, label in forms.items() for text in (f"see {form}.", f"It is licensed under the {form}")]
+    table = spark.createDataFrame(texts, "text string, label string").select("text", "label", licenses.license_spans().alias("s"))
+    assert [r["text"] for r in table.collect() if r["label"] not in {s["label"] for s in r["s"]}] == []
+
+
 def test_personal_data_formats_match_plain_patterns(docs, rows, empty):
     def plain(text):
         out = [("email", *m.span()) for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
