@@ -1,7 +1,7 @@
 """Personal data in texts: exact formats, and a semi-Markov conditional random field for what they miss.
 
 E-mail and IP addresses, card and phone numbers of a well-formed kind are found by their formats alone.  The
-field looks at the passages around digits, at-signs and key prefixes.  It scores whole candidate spans by features
+field looks at the passages around digits, at-signs, key prefixes and settings such as ``password=...``.  It scores whole candidate spans by features
 of the entire span (its shape, length, checks and what stands before it), and a dynamic program over spans of at
 most ``LONGEST`` word parts picks boundaries and types together.  Its weights are fitted to the corpus itself: on a
 bounded sample of passages, where the exact formats and key-value pairs such as ``token=...`` serve as labels.
@@ -33,10 +33,12 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 DIGIT = re.compile(r"[0-9]")
 
 LONGEST = 12
-CUE = re.compile(r"[0-9@]|AKIA")
+CUE = re.compile(r"(?:[0-9@]|AKIA)\S*")
+SETTING = re.compile(r"(?i)(?:pass\w{0,16}|token|secret|key)[\"' ]*[=:][\"' ]*\S*")
 PART = re.compile(r"[A-Za-z0-9]+|[^A-Za-z0-9]")
 NAMED = re.compile(r"(?i)(?:pass(?:word|wd)?|token|secret|api[_-]?key)[\"' ]*[=:][\"' ]*([A-Za-z0-9]{10,})|(AKIA[A-Z0-9]{16})")
 KEYWORD = re.compile(r"(?i)(?:pass\w*|token|secret|key)[\"' ]*[=:][\"' ]*$")
+LETTERS = str.maketrans("0123456789", "ghijklmnop")
 TRAINING_PASSAGES = 1_500
 
 
@@ -73,22 +75,19 @@ def exact_spans(text: str) -> list[Span]:
 
 
 def passages(text: str) -> Iterator[tuple[int, int]]:
-    """Runs of neighbouring words that each hold a digit, an at-sign or a key prefix."""
-    end = 0
-    while cue := CUE.search(text, end):
-        start = cue.start()
-        while start > end and not text[start - 1].isspace():
-            start -= 1
-        end = cue.end()
-        while True:
-            while end < len(text) and not text[end].isspace():
-                end += 1
-            following = end + 1
-            while following < len(text) and not text[following].isspace():
-                following += 1
-            if end >= len(text) or text[end] != " " or not CUE.search(text, end + 1, following):
-                break
-            end = following
+    """Runs of neighbouring words that each hold a digit, an at-sign or a key prefix, or belong to a setting."""
+    start = end = -1
+    for a, b in sorted(m.span() for cue in (CUE, SETTING) for m in cue.finditer(text)):
+        if b <= end:
+            continue
+        while a > max(end, 0) and not text[a - 1].isspace():
+            a -= 1
+        if start < 0 or a > end + 1 or (a == end + 1 and text[end] != " "):
+            if start >= 0:
+                yield start, end
+            start = a
+        end = b
+    if start >= 0:
         yield start, end
 
 
@@ -104,6 +103,7 @@ def features(text: str, start: int, end: int) -> tuple[float, ...]:
             float(span[0] == "+"), float(16 <= digits <= 19 and not letters), float(8 <= digits <= 15 and not letters),
             float(plain and digits > 2 and letters > 2 and len(span) >= 16), float(plain and len(span) >= 10),
             float(span.startswith("AKIA")), float(KEYWORD.search(text, max(0, start - 24), start) is not None),
+            float(16 <= digits <= 19 and not letters and luhn("".join(filter(str.isdigit, span)))),
             float(" " in span), min(len(span), 40) / 40, float(before in "+.-@(" and before != ""),
             float(after in ".-@" and after != "" and text[end + 1:end + 2].isalnum()))
 
@@ -170,9 +170,13 @@ def labelled(text: str) -> list[Span]:
 
 
 def fit(texts: list[str], rounds: int = 60, rate: float = 0.5, decay: float = 1e-3) -> np.ndarray | None:
-    """Maximise the likelihood of the labelled segmentation of each passage, by gradient ascent over span marginals."""
+    """Maximise the likelihood of the labelled segmentation of each passage, by gradient ascent over span marginals.
+
+    Each labelled setting is also shown with a value of letters only, as a corpus may have few of those.
+    """
     cases = []
-    for text in texts:
+    lettered = [NAMED.sub(lambda m: m[0].translate(LETTERS) if m[1] else m[0], text) for text in texts]
+    for text in [*texts, *(new for new, text in zip(lettered, texts, strict=True) if new != text)]:
         truth = set(labelled(text))
         for start, end in passages(text):
             edges, spans = candidates(text, start, end)

@@ -148,6 +148,18 @@ def test_the_field_finds_secrets_by_their_shape_and_leaves_versions_alone():
     assert [text[a:b] for a, b, kind in spans if pii.KINDS[kind] == "secret"] == [text[13:45]] and len(spans) == 1
 
 
+def test_secrets_of_letters_only_are_found_in_settings():
+    # All keys and passwords are made up for the test.
+    draw = random.Random(4)
+    key = lambda n: "".join(draw.choice("0123456789abcdef") for _ in range(n))
+    seen = [f"and {name}{key(24)} then" for name in ("token = ", "password=", "api_key: ", "secret=") for _ in range(20)]
+    seen += [f"in {1900 + k} version {k}.{k + 2} of part-{k * 37}, to u{k}@mail{k % 9}.example.com" for k in range(80)]
+    weights = pii.fit(seen)
+    for before in ("set password=", "db2_password = ", "the token: ", "api_key=\"", "a1 secret= "):
+        text = f"{before}correcthorsebattery\" and the longest of ordinary words internationally"
+        assert pii.all_spans(text, weights)[1] == [(len(before), len(before) + 19, pii.KINDS.index("secret"))], text
+
+
 def test_pieces_equal_the_librarys_and_decode_to_the_text(docs, rows, empty):
     model = pieces.read_model()
     library = sentencepiece.SentencePieceProcessor(model_proto=model)
