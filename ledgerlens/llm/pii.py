@@ -4,20 +4,22 @@ E-mail and IP addresses, card and phone numbers of a well-formed kind are found
 field looks at the passages around digits, at-signs, key prefixes and settings such as ``password=...``.  It scores whole candidate spans by features
 of the entire span (its shape, length, checks and what stands before it), and a dynamic program over spans of at
 most ``LONGEST`` word parts picks boundaries and types together.  Its weights are fitted to the corpus itself: on a
-bounded sample of passages, where the exact formats and key-value pairs such as ``token=...`` serve as labels.
+bounded sample of passages with each kind and with none, where the exact formats and key-value pairs such as ``token=...`` serve as labels.
 
 The spans found by format always stay; the field adds spans beside them.  A null text counts as empty.
 """
 
 from __future__ import annotations
 
+import heapq
 import math
 import re
-from collections.abc import Iterator
+import zlib
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.session import ship_package
@@ -221,20 +223,53 @@ def marginals(size: int, spans: list[tuple[int, int]], scores: np.ndarray) -> np
     return np.exp(scores + around[:, None])
 
 
+def examples(text: str) -> Iterator[tuple[int, str]]:
+    """All passages with their surroundings, long ones in parts, once for each kind labelled in them or as ``len(KINDS)``."""
+    for start, end in passages(text):
+        for at in range(start, end, 200):
+            passage = text[max(0, at - 24):min(end, at + 200) + 2]
+            for kind in {s[2] for s in labelled(passage)} or {len(KINDS)}:
+                yield kind, passage
+
+
+def sampled(texts: Iterable[str | None], sizes: list[int]) -> list[tuple[int, int, str]]:
+    """``kind, rank, passage`` of each kind's first passages by hash, at most as many as ``sizes`` says."""
+    kept: list[dict[str, int]] = [{} for _ in sizes]
+    bounds = [1 << 32] * len(sizes)
+
+    def first(kind: int) -> list[tuple[int, str]]:
+        return heapq.nsmallest(sizes[kind], ((rank, passage) for passage, rank in kept[kind].items()))
+
+    for text in texts:
+        for kind, passage in examples(text or ""):
+            rank = zlib.crc32(passage.encode())
+            if rank <= bounds[kind]:
+                kept[kind][passage] = rank
+                if len(kept[kind]) > 4 * sizes[kind]:
+                    kept[kind] = {passage: rank for rank, passage in first(kind)}
+                    bounds[kind] = max(kept[kind].values())
+    return [(kind, rank, passage) for kind in range(len(sizes)) for rank, passage in first(kind)]
+
+
 def train(docs: DataFrame, text: str = "text", most: int = TRAINING_PASSAGES) -> np.ndarray | None:
-    """Weights from about ``most`` passages with their surroundings, picked from the documents by hash."""
+    """Weights from at most ``most`` passages of all documents: a tenth for each kind, however rare, and half unlabelled.
+
+    None if no document has a labelled span.
+    """
     ship_package(docs.sparkSession)
-    share = min(1.0, 2 * most / max(1, docs.count()))
+    sizes = [most // 10] * len(KINDS) + [most // 2]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = {t[max(0, a - 24):min(b, a + 200) + 2] for t in batch.column(0).to_pylist() if t
-                     for a, b in list(passages(t))[:8]}
-            yield pa.RecordBatch.from_arrays([pa.array(sorted(found), pa.string())], ["passage"])
-
-    picked = docs.where(F.pmod(F.xxhash64(F.lit("pii"), F.col(text)), F.lit(1_000_000)) < F.lit(share * 1_000_000))
-    rows = picked.select(text).mapInArrow(cut, "passage string").distinct().orderBy(F.xxhash64("passage")).limit(most)
-    return fit([r["passage"] for r in rows.collect()])
+        found = sampled((t.as_py() for batch in batches for t in batch.column(0)), sizes)
+        columns = zip(*found, strict=True) if found else ([], [], [])
+        yield pa.RecordBatch.from_arrays([*map(pa.array, columns, [pa.int32(), pa.int64(), pa.string()])],
+                                         ["kind", "rank", "passage"])
+
+    place = F.row_number().over(Window.partitionBy("kind").orderBy("rank", "passage"))
+    rows = (docs.select(text).mapInArrow(cut, "kind int, rank long, passage string").distinct()
+            .withColumn("place", place).where(F.col("place") <= max(sizes))
+            .where(F.col("place") <= F.array(*map(F.lit, sizes))[F.col("kind")]))
+    return fit(sorted({r["passage"] for r in rows.collect()}))
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:

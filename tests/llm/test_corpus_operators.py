@@ -160,6 +160,17 @@ def test_secrets_of_letters_only_are_found_in_settings():
         assert pii.all_spans(text, weights)[1] == [(len(before), len(before) + 19, pii.KINDS.index("secret"))], text
 
 
+def test_the_field_learns_from_rare_secrets(spark):
+    # All keys are made up for the test.
+    draw = random.Random(5)
+    key = lambda n: "".join(draw.choice("0123456789abcdef") for _ in range(n))
+    texts = [f"in {draw.randint(1000, 2100)} version {k}.{k + 2} of part-{k * 37}" for k in range(5_000)]
+    texts[::500] = [f"with token={key(32)} here" for _ in range(10)]
+    weights = pii.train(spark.createDataFrame([(t,) for t in texts], "text string"), most=100)
+    text = f"new api_key: {key(32)} since 2019, release 12.4.1"
+    assert pii.all_spans(text, weights)[1] == [(13, 45, pii.KINDS.index("secret"))]
+
+
 def test_pieces_equal_the_librarys_and_decode_to_the_text(docs, rows, empty):
     model = pieces.read_model()
     library = sentencepiece.SentencePieceProcessor(model_proto=model)
