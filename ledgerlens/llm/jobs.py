@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.llm import fingerprints, language, licenses, mixing, pieces, pii, quality, sharding, simhash, token_files
+from ledgerlens.llm import (
+    decontamination, filter_audit, fingerprints, language, licenses, manifest, mixing, pieces, pii, quality, sharding, simhash,
+    token_files)
 from ledgerlens.sources.profile import read_table
 
 
@@ -46,3 +48,15 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.quality_report(read_table(spark, tables_dir, "documents"))
+
+
+def audit_filters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return filter_audit.filter_interactions(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def prove_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return manifest.prove(read_table(spark, tables_dir, "documents"))
+
+
+def find_benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return decontamination.benchmark_hits(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
