@@ -26,6 +26,11 @@ DEFAULT_SEGMENT = "SMB"
 # Amount used when the revenue text cannot be read as a number.
 FALLBACK_AMOUNT = "100.00"
 
+# Decimals that a number keeps until it is rounded or truncated.
+KEPT_DECIMALS = 10
+# Sign, digits before and after the point, exponent.
+_NUMBER = r"^([+-]?)(?=\.?[0-9])([0-9]*)\.?([0-9]*)(?:[eE]([+-]?[0-9]+))?$"
+
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
 
 
@@ -52,9 +57,27 @@ def parse_ledger_date(col: Column | str, formats=LEDGER_DATE_FORMATS) -> Column:
     return F.to_date(F.coalesce(*attempts))
 
 
+def _cut(text: Column) -> Column:
+    """Number text without exponent and without the digits past the tenth decimal, which a cast would round."""
+    def part(k: int) -> Column:
+        return F.regexp_extract(text, _NUMBER, k)
+
+    limit = 100_000  # an exponent past it makes the number 0 or too large anyway
+    exponent = F.greatest(F.lit(-limit), F.least(F.lit(limit), F.coalesce(part(4).try_cast("double"), F.lit(0)))).cast("int")
+    # Where the decimal point belongs among the digits, which get zeros on either side to reach it.
+    point = F.greatest(F.length(part(2)) + exponent, F.lit(-KEPT_DECIMALS))
+    whole = F.greatest(point, F.lit(0))
+    digits = F.concat(F.repeat(F.lit("0"), whole - point), part(2), part(3))
+    digits = F.rpad(digits, F.greatest(F.length(digits), whole), "0")
+    return F.concat(part(1), F.lit("0"), F.substr(digits, F.lit(1), whole), F.lit("."),
+                    F.substr(digits, whole + 1, F.lit(KEPT_DECIMALS)))
+
+
 def _exact(col: Column | str) -> Column:
-    """The text as an exact number (exponent allowed); null if unreadable."""
-    return strip_text(col).try_cast("decimal(38,10)")
+    """The text as a number (exponent allowed), cut after ten decimals; null if unreadable."""
+    text = strip_text(col)
+    plain = (F.length(text) <= KEPT_DECIMALS) & ~text.rlike("[eE]")
+    return F.when(plain | ~text.rlike(_NUMBER), text).otherwise(_cut(text)).try_cast("decimal(38,10)")
 
 
 def parse_quantity(col: Column | str) -> Column:
@@ -75,7 +98,7 @@ def read_amount(col: Column | str) -> Column:
 
 def amount_is_negative(col: Column | str) -> Column:
     """Whether the amount is readable and below 0, before any rounding."""
-    return F.coalesce(read_amount(col).isNotNull() & (_exact(col) < 0), F.lit(False))
+    return F.coalesce(read_amount(col).isNotNull() & strip_text(col).rlike(r"^-[0-9.]*[1-9]"), F.lit(False))
 
 
 def parse_amount(col: Column | str) -> Column:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.numeric import money
-from ledgerlens.session import ship_package
+from ledgerlens.session import shared_dir, ship_package
 
 SEASON = 12
 HORIZON = 6
@@ -262,12 +262,23 @@ FOREST_FEATURES = ["lag_1", "lag_2", "lag_3", "roll_mean_3", "month_sin", "month
 
 def fit_forecast_forest(series: DataFrame, trees: int = 100, depth: int = 6, seed: int = 42,
                         keys: Sequence[str] = ()):
-    """One random forest on the lag-feature rows of all series: (model, assembler, training rows)."""
+    """One random forest on the lag-feature rows of all series: (model, assembler, training rows).
+
+    The model is None when no series is long enough for such a row.  Rows are dealt by key and put in order first, as the
+    forest's draws depend on where a row lies: the same series then give the same forest.
+    """
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.regression import RandomForestRegressor
 
     assembler = VectorAssembler(inputCols=FOREST_FEATURES, outputCol="features")
-    train = assembler.transform(lag_features(series, keys))
+    spark = series.sparkSession
+    rows = lag_features(series, keys)
+    if keys:
+        parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+        rows = rows.repartition(parts, F.xxhash64(*keys)).sortWithinPartitions(*keys, "date")
+    train = assembler.transform(rows)
+    if train.isEmpty():
+        return None, assembler, train
     model = RandomForestRegressor(labelCol="sales", featuresCol="features", numTrees=trees, maxDepth=depth,
                                   seed=seed, featureSubsetStrategy="all").fit(train)
     return model, assembler, train
@@ -283,10 +294,14 @@ def forest_forecast(series: DataFrame, horizon: int = HORIZON, trees: int = 100,
     """
     keys = list(keys)
     model, assembler, train = fit_forecast_forest(series, trees, depth, seed, keys)
+    nothing = F.lit(None).cast("double")
+    if model is None:
+        return series.select(*keys, "date", F.col("sales").cast("double").alias("actual"), nothing.alias("fitted"),
+                             nothing.alias("forecast"))
     fitted = model.transform(train).select(*keys, "date", F.col("prediction").alias("fitted"))
     history = (series.select(*keys, "date", F.col("sales").cast("double").alias("actual"))
                .join(fitted, [*keys, "date"], "left")
-               .select(*keys, "date", "actual", "fitted", F.lit(None).cast("double").alias("forecast")))
+               .select(*keys, "date", "actual", "fitted", nothing.alias("forecast")))
     latest = Window.partitionBy(*keys).orderBy(F.desc("date"))
     state = (series.select(*keys, "date", F.col("sales").cast("double").alias("sales"))
              .withColumn("_r", F.row_number().over(latest)).where("_r <= 4").groupBy(*keys)
@@ -302,11 +317,51 @@ def forest_forecast(series: DataFrame, horizon: int = HORIZON, trees: int = 100,
             F.col("prediction").alias("lag_1"), F.col("lag_1").alias("lag_2"), F.col("lag_2").alias("lag_3"))
     months = F.array(*[F.struct(F.add_months("_last", i).alias("date"), F.col(f"_{i}").alias("forecast"))
                        for i in range(1, horizon + 1)])
-    nothing = F.lit(None).cast("double")
     return history.unionByName(state.select(*keys, F.explode(months).alias("_m")).select(
         *keys, "_m.date", nothing.alias("actual"), nothing.alias("fitted"), "_m.forecast"))
 
 
+#: A backtested series has this many months before those held out.
+LEAST_HISTORY = 4
+
+
+def backtest(series: DataFrame, keys: Sequence[str], horizon: int = HORIZON) -> DataFrame:
+    """Forecast each series' last ``horizon`` months from the earlier ones with both models, and choose the better one.
+
+    Series without ``LEAST_HISTORY`` earlier months are left out.  One row per series, model and held-out month;
+    ``chosen`` is true for the model with the smaller squared error over all of them, ties to Holt-Winters.
+    """
+    keys, from_last = list(keys), Window.partitionBy(*keys).orderBy(F.desc("date"))
+    shared_dir(series.sparkSession)
+    placed = (series.withColumns({"_k": F.row_number().over(from_last), "_n": F.count(F.lit(1)).over(Window.partitionBy(*keys))})
+              .where(F.col("_n") >= horizon + LEAST_HISTORY).checkpoint())  # both models read it, the forest several times
+    history = placed.where(F.col("_k") > horizon).select(*keys, "date", "sales")
+    held_out = placed.where(F.col("_k") <= horizon).select(*keys, "date", F.col("sales").cast("double").alias("actual"))
+    forecasts = [model(history, keys=keys, horizon=horizon).where("forecast is not null")
+                 .select(*keys, F.lit(name).alias("model"), "date", "forecast")
+                 for name, model in (("holt_winters", holt_winters), ("forest", forest_forecast))]
+    tested = forecasts[0].unionByName(forecasts[1]).join(held_out, [*keys, "date"]).checkpoint()
+    errors = tested.groupBy(*keys, "model").agg(F.sum((F.col("actual") - F.col("forecast")) ** 2).alias("error"))
+    best = errors.groupBy(*keys).agg(F.min(F.struct("error", F.col("model") != "holt_winters", "model"))["model"].alias("_best"))
+    return tested.join(best, keys).select(*keys, "model", "date", "actual", "forecast", (F.col("model") == F.col("_best")).alias("chosen"))
+
+
+def chosen_forecast(series: DataFrame, keys: Sequence[str], horizon: int = HORIZON) -> DataFrame:
+    """The coming ``horizon`` months of every series from the model that forecast its last months better.
+
+    A series too short for that test gets Holt-Winters.
+    """
+    keys = list(keys)
+    shared_dir(series.sparkSession)
+    series = series.checkpoint()
+    chosen = backtest(series, keys, horizon).where("chosen").select(*keys, F.col("model").alias("_best")).distinct()
+    forecasts = [model(series, keys=keys, horizon=horizon).where("forecast is not null")
+                 .select(*keys, "date", F.lit(name).alias("model"), "forecast")
+                 for name, model in (("holt_winters", holt_winters), ("forest", forest_forecast))]
+    return (forecasts[0].unionByName(forecasts[1]).join(chosen, keys, "left")
+            .where(F.col("model") == F.coalesce("_best", F.lit("holt_winters"))).drop("_best"))
+
+
 def monthly_demand(sales: DataFrame) -> DataFrame:
     """Units sold per product and month, from its first sale to the latest month of all sales, with 0 for idle months."""
     monthly = (sales.where("product_id is not null and sale_date is not null")

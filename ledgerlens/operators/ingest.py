@@ -257,10 +257,10 @@ def amortize_campaigns(months: DataFrame, campaigns: DataFrame, mean_revenue: Da
 
 
 def amortize_campaigns_for_sales(sales: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """Marketing spend over the sales history; the fallback mean counts every sale, dated or not."""
+    """Marketing spend over the sales history; the fallback mean is that of the monthly ledger, without undated sales."""
     months = month_spine(sales)
     n_months = months.agg(F.count(F.lit(1)).alias("_m"))
-    total = sales.agg(F.sum("total_amount").alias("_t"))
+    total = sales.where("sale_date is not null").agg(F.sum("total_amount").alias("_t"))
     mean = total.crossJoin(n_months).select(
         decimal_ratio(F.coalesce("_t", F.lit(0)), "_m").alias("_A"))
     return amortize_campaigns(months, campaigns, mean)
@@ -360,7 +360,7 @@ def _or_default(col: str, default: str) -> str:
 
 _QTY = ("CASE WHEN isnan(try_cast({t} AS DOUBLE)) THEN NULL "
         "ELSE try_cast(trunc(try_cast({t} AS DOUBLE)) AS INTEGER) END").format(t=_TRIM.format("quantity_ordered"))
-_AMT = "try_cast(ROUND(try_cast({t} AS DECIMAL(38,10)), 2) AS DECIMAL(18,2))".format(t=_TRIM.format("sales_revenue"))
+_AMT = "try_cast(ROUND(try_cast({t} AS DECIMAL(38,18)), 2) AS DECIMAL(18,2))".format(t=_TRIM.format("sales_revenue"))
 
 def clean_ledger_sql(extra_columns: tuple[str, ...] = ()) -> str:
     """Reference SQL of the cleaned ledger, optionally carrying more raw columns through."""
@@ -470,7 +470,7 @@ AMORTIZE_CAMPAIGNS_SQL = """
 WITH b AS (SELECT date_trunc('month', MIN(sale_date))::DATE lo, date_trunc('month', MAX(sale_date))::DATE hi
            FROM sales_fact),
 m AS (SELECT unnest(generate_series(lo, hi, INTERVAL 1 MONTH))::DATE AS date FROM b),
-a AS (SELECT COALESCE((SELECT SUM(total_amount) FROM sales_fact), 0)::DECIMAL(38,10) / (SELECT COUNT(*) FROM m) AS a),
+a AS (SELECT COALESCE((SELECT SUM(total_amount) FROM sales_fact WHERE sale_date IS NOT NULL), 0)::DECIMAL(38,10) / (SELECT COUNT(*) FROM m) AS a),
 s AS (SELECT m.date, ROUND(COALESCE(SUM(c.budget), 0) / 2, 2) AS spend
       FROM m LEFT JOIN marketing_campaigns c
         ON c.end_date IS NOT NULL AND c.end_date >= c.start_date AND c.start_date <= m.date AND m.date <= c.end_date

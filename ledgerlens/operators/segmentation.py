@@ -18,6 +18,8 @@ FEATURES = ("recency_z", "frequency_z", "monetary_z")
 # Persona names by rank of mean spend, highest first; ranks past the list take the last name.
 PERSONAS = ("Champions", "Core Loyalists", "Potential Spenders", "At Risk", "Hibernating", "Sparsely Engaged")
 CONVERGENCE_TOLERANCE = 1e-6
+# Squared distances this small are 0: points on top of each other, as their mean has it.
+FLOAT_NOISE = 1e-20
 
 
 def _sq_distance(center: list[float], features=FEATURES) -> Column:
@@ -44,7 +46,7 @@ def _means(points: DataFrame, k: int, features=FEATURES) -> list[list[float] | N
 def _is_converged(points: DataFrame, means: list[list[float]], features=FEATURES) -> bool:
     own = F.element_at(F.array(*[_sq_distance(m, features) for m in means]), F.col("cluster") + 1)
     best = F.least(*[_sq_distance(m, features) for m in means]) if len(means) > 1 else own
-    worse = points.where(own > best * (1 + CONVERGENCE_TOLERANCE) + CONVERGENCE_TOLERANCE)
+    worse = points.where(own > best * (1 + CONVERGENCE_TOLERANCE) + FLOAT_NOISE)
     return not worse.take(1)
 
 

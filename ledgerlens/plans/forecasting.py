@@ -85,3 +85,13 @@ def stockout_forecast(spark: SparkSession, profile_dir: str) -> DataFrame:
     """When each product's stock will fall to its reorder level."""
     p = Profile(spark, profile_dir)
     return fc.stockout_forecast(p.products, p.sales)
+
+
+def forecast_backtest(spark: SparkSession, profile_dir: str) -> DataFrame:
+    """Both forecasters tested on every product's last six months."""
+    return fc.backtest(product_monthly_series(spark, profile_dir), ["product_id"])
+
+
+def chosen_forecast(spark: SparkSession, profile_dir: str) -> DataFrame:
+    """Six months ahead for every product, each with the model that the backtest chose for it."""
+    return fc.chosen_forecast(product_monthly_series(spark, profile_dir), ["product_id"])

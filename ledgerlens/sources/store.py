@@ -80,3 +80,10 @@ def has_version(spark: SparkSession, root: str, version: str) -> bool:
 def read_committed_or_none(spark: SparkSession, root: str, name: str) -> DataFrame | None:
     path = table_location(spark, root, name)
     return spark.read.parquet(path) if path else None
+
+
+def read_parts(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    """A table that each version adds rows to: all its committed versions together; None without any."""
+    log = committed(spark, root)
+    paths = [r["path"] for r in log.where(F.col("table_name") == name).select("path").collect()] if log else []
+    return spark.read.parquet(*paths) if paths else None

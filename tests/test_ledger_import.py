@@ -32,6 +32,17 @@ def test_amount_repairs(spark):
     assert [r[1] for r in rows] == [True, False, True, True, False, True, False, True, True, False]
 
 
+def test_numbers_keep_all_their_digits(spark):
+    """Only the digits as typed decide how a quantity is truncated and an amount is rounded."""
+    cases = {"2.99999999999": (2, "3.00"), "0.00499999999999": (1, "0.00"), "0.0050000000000": (1, "0.01"),
+             "29999999999999e-13": (2, "3.00"), "0.0000299999999999e5": (2, "3.00"), "1.2345678901234E+2": (123, "123.46"),
+             "7e-99999999999": (1, "0.00"), "7e99999999999": (1, "100.00"), "-0.00000000000001": (1, "0.00"),
+             "+000000000012.5": (12, "12.50"), ".99999999999999": (1, "1.00"), "12.e0": (12, "12.00"),
+             "123456789012345678901234567890": (1, "100.00"), "1.2.3456789012": (1, "100.00"), "e5": (1, "100.00")}
+    rows = _one_column(spark, list(cases)).select("v", lt.parse_quantity("v"), lt.parse_amount("v").cast("string")).collect()
+    assert {v: (q, a) for v, q, a in rows} == cases
+
+
 def test_date_layouts(spark):
     values = ["2024-01-05", "2024-01-05 13:45:00", "01/05/2024", "5 Jan 2024", " 2024-01-05 ",
               "2024-13-45", "TBD", "", None]
@@ -126,6 +137,18 @@ def test_campaign_month_rule(spark):
     assert got == {dt.date(2024, 1, 1): Decimal("50.00"), dt.date(2024, 2, 1): Decimal("300.00")}
 
 
+def test_undated_sales_have_no_part_in_marketing_spend(spark):
+    """Dated sales of 1,000 over two months: 5 percent of 500 in each, as in the monthly ledger."""
+    sales = table(spark, "sales_fact", [
+        {"sale_id": 1, "sale_date": "2024-01-05", "total_amount": "600", "unit_price": "1", "shipping_cost": "0"},
+        {"sale_id": 2, "sale_date": "2024-02-05", "total_amount": "400", "unit_price": "1", "shipping_cost": "0"},
+        {"sale_id": 3, "total_amount": "9000", "unit_price": "1", "shipping_cost": "0"}])
+    campaigns, products = table(spark, "marketing_campaigns", []), table(spark, "products", [])
+    got = {r["date"]: r["marketing_spend"] for r in ig.amortize_campaigns_for_sales(sales, campaigns).collect()}
+    assert got == {dt.date(2024, 1, 1): Decimal("25.00"), dt.date(2024, 2, 1): Decimal("25.00")}
+    assert got == {r["date"]: r["marketing_spend"] for r in ig.monthly_ledger(sales, products, campaigns).collect()}
+
+
 def test_quality_report_has_all_rules(spark):
     raw = _ledger(spark, [{"order_date": "TBD"}, {"order_date": "2024-01-01", "quantity_ordered": "-1",
                                                   "sales_revenue": "-3"}])
