@@ -43,9 +43,5 @@ def decimal_ratio(numerator: Column | str, denominator: Column | str) -> Column:
     return F.try_divide(_col(numerator).cast("decimal(24,4)"), _col(denominator).cast("decimal(24,4)"))
 
 
-def zero_if_null(col: Column | str) -> Column:
-    return F.coalesce(_col(col), F.lit(0))
-
-
 def _col(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlens.schema import ALL_TABLES
 from ledgerlens.sources.store import table_locations
 
 
@@ -39,11 +38,6 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*cols)
 
 
-def read_canonical(spark: SparkSession, profile_dir: str, name: str) -> DataFrame:
-    """Read a table and cast it to its canonical schema."""
-    return conform(read_table(spark, profile_dir, name), ALL_TABLES[name])
-
-
 class Profile:
     """The tables of one profile folder or store, read lazily by name.
 
