@@ -22,12 +22,16 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import tiktoken
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.storage import stored
 from ledgerlens.session import job_dir, ship_package
 
+#: Bytes of ids that a task holds and compresses together.
+BLOCK_BYTES = 4 << 20
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 END_OF_TEXT = 50_256
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -77,83 +81,91 @@ def permuted(places: np.ndarray, n: int, key: int, rounds: int = 4) -> np.ndarra
     return out.astype(np.int64)
 
 
-def write_token_shards(docs: DataFrame, path: str, ranks: bytes, length: int = 1_024, per_shard: int = 8_192,
-                       key: int = 11, text: str = "text") -> int:
-    """Write the shards under ``path`` and return the number of sequences.
-
-    The texts are read twice, first to count each partition's tokens.  The second pass checks that a partition
-    still has as many, as ``docs`` must be something Spark reads alike each time, such as a stored table.
-    """
+def token_blocks(docs: DataFrame, ranks: bytes, text: str = "text") -> DataFrame:
+    """The texts' ids in compressed blocks, stored: ``part, begin, tokens, ids``; ``begin`` is the place within the part."""
     ship_package(docs.sparkSession)
-    texts = docs.select(text)
 
-    def ids(batches: Iterator[pa.RecordBatch]) -> Iterator[bytes]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens, end = loaded(ranks), np.uint16(END_OF_TEXT).tobytes()
+        part, begin, held, size = TaskContext.get().partitionId(), 0, [], 0
+
+        def block() -> pa.RecordBatch:
+            return pa.RecordBatch.from_pylist([{"part": part, "begin": begin, "tokens": size // 2, "ids": packed(b"".join(held))}])
+
         for batch in batches:
             for value in batch.column(0):
-                yield tokens(value.as_py()) + end
+                held += [tokens(value.as_py()), end]
+                size += len(held[-2]) + 2
+                if size > BLOCK_BYTES:
+                    yield block()
+                    begin, held, size = begin + size // 2, [], 0
+        if size:
+            yield block()
+
+    return stored(docs.select(text).mapInArrow(encode, "part long, begin long, tokens long, ids binary"), "token-ids")
+
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(len(found) // 2 for found in ids(batches))
-        yield pa.RecordBatch.from_pydict({"part": [TaskContext.get().partitionId()], "tokens": [total]})
+def packed(data: bytes) -> bytes:
+    return zstandard.ZstdCompressor(level=3).compress(data)
 
-    totals = dict(sorted(map(tuple, texts.mapInArrow(counted, "part long, tokens long").where("tokens > 0").collect())))
+
+def unpacked(data: bytes) -> bytes:
+    return zstandard.ZstdDecompressor().decompress(data)
+
+
+def write_token_shards(docs: DataFrame, path: str, ranks: bytes, length: int = 1_024, per_shard: int = 8_192,
+                       key: int = 11, text: str = "text") -> int:
+    """Write the shards under ``path`` and return the number of sequences.
+
+    Each text is tokenized once.  The ids are stored first, as a sequence's slot depends on how many there are; on their way
+    to their shard they travel compressed, those of one block together.
+    """
+    blocks = token_blocks(docs, ranks, text)
+    totals = dict(sorted(map(tuple, blocks.groupBy("part").agg(F.sum("tokens")).collect())))  # a number for each part
     begins = dict(zip(totals, accumulate(totals.values(), initial=0), strict=False))
     stream = sum(totals.values())
     sequences = -(-stream // length)
     if not sequences:
         return 0
+    filler = np.full(sequences * length - stream, END_OF_TEXT, np.uint16).tobytes()
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part = TaskContext.get().partitionId()
-        place, held, size = begins.get(part, 0), [], 0
-
-        def pieces(data: bytes, at: int) -> pa.RecordBatch:
-            edges = np.unique(np.clip(np.arange(at // length, (at + len(data) // 2) // length + 2) * length,
-                                      at, at + len(data) // 2))
-            slots = permuted(edges[:-1] // length, sequences, key)
-            return pa.RecordBatch.from_arrays(
-                [pa.array(slots), pa.array((edges[:-1] % length).astype(np.int32)),
-                 pa.array([data[2 * (a - at):2 * (b - at)] for a, b in zip(edges, edges[1:], strict=False)], pa.binary())],
-                ["slot", "start", "ids"])
-
-        for found in ids(batches):
-            held.append(found)
-            size += len(found)
-            if size > 4 << 20:
-                yield pieces(b"".join(held), place)
-                place, held, size = place + size // 2, [], 0
-        if size:
-            yield pieces(b"".join(held), place)
-        if place + size // 2 != begins.get(part, 0) + totals.get(part, 0):
-            raise RuntimeError("the documents were not read in the same partitions twice; store them first")
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Cut the blocks at the sequences' edges and gather the pieces of each shard."""
+        for batch in batches:
+            for row in batch.to_pylist():
+                at, data = begins[row["part"]] + row["begin"], unpacked(row["ids"])
+                if at + row["tokens"] == stream:
+                    data += filler
+                end = at + len(data) // 2
+                edges = np.unique(np.clip(np.arange(at // length, end // length + 2) * length, at, end))
+                slots = permuted(edges[:-1] // length, sequences, key)
+                order = np.argsort(slots)
+                shards, firsts = np.unique(slots[order] // per_shard, return_index=True)
+                for shard, pieces in zip(shards.tolist(), np.split(order, firsts[1:]), strict=True):
+                    ids = b"".join(data[2 * (edges[k] - at):2 * (edges[k + 1] - at)] for k in pieces)
+                    yield pa.RecordBatch.from_pylist([{
+                        "shard": shard, "slots": slots[pieces].tolist(), "starts": (edges[pieces] % length).tolist(),
+                        "sizes": (edges[pieces + 1] - edges[pieces]).tolist(), "ids": packed(ids)}], dealt)
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Join the pieces of each sequence; they arrive sorted."""
-        slot, held = None, []
+        """Put a shard's pieces in order; together they are its sequences, one after the other."""
+        pieces = []
         for batch in batches:
-            whole = []
-            for at, ids_ in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                if at != slot and held:
-                    whole.append(b"".join(held))
-                    held = []
-                slot = at
-                held.append(ids_)
-            yield pa.RecordBatch.from_arrays([pa.array(whole, pa.binary())], ["record"])
-        if held:
-            yield pa.RecordBatch.from_arrays([pa.array([b"".join(held)], pa.binary())], ["record"])
-
-    shards = -(-sequences // per_shard)
-    filler = np.full(length, END_OF_TEXT, np.uint16).tobytes()
-    last = int(permuted(np.array([sequences - 1]), sequences, key)[0])
-    missing = 2 * (sequences * length - stream)
-    pieces = texts.mapInArrow(cut, "slot long, start int, ids binary")
-    if missing:
-        pieces = pieces.unionByName(docs.sparkSession.createDataFrame(
-            [(last, length, bytearray(filler[:missing]))], "slot long, start int, ids binary"))
-    (pieces.repartitionById(shards, (F.col("slot") / per_shard).cast("int")).sortWithinPartitions("slot", "start")
-     .select("slot", "ids").mapInArrow(records, "record binary").select(F.col("record").cast("string"))
-     .write.option("lineSep", "\0\0").text(path))
+            for row in batch.to_pylist():
+                data, ends = unpacked(row["ids"]), list(accumulate(row["sizes"], initial=0))
+                pieces += [(slot, start, data[2 * a:2 * b]) for slot, start, a, b in
+                           zip(row["slots"], row["starts"], ends, ends[1:], strict=False)]
+        whole, stride = b"".join(ids for *_, ids in sorted(pieces)), 2 * length
+        for first in range(0, len(whole), stride << 10):
+            some = whole[first:first + (stride << 10)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([some[k:k + stride] for k in range(0, len(some), stride)], pa.binary())], ["record"])
+
+    longs = pa.list_(pa.int64())
+    dealt = pa.schema([("shard", pa.int32()), ("slots", longs), ("starts", longs), ("sizes", longs), ("ids", pa.binary())])
+    (blocks.mapInArrow(deal, "shard int, slots array<long>, starts array<long>, sizes array<long>, ids binary")
+     .repartitionById(-(-sequences // per_shard), "shard").mapInArrow(records, "record binary")
+     .select(F.col("record").cast("string")).write.option("lineSep", "\0\0").text(path))
     return sequences
 
 
