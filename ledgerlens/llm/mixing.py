@@ -1,10 +1,12 @@
 """Mixing a corpus to target weights by soft membership.
 
-A classifier learnt from a labelled table gives every document its probability of each domain.  A distributed
-search then finds a non-negative rate per document such that the expected tokens of each domain, rate times tokens
+A classifier learnt from a labelled table gives every document its probability of each domain.  Projected gradient
+steps then find a non-negative rate per document such that the expected tokens of each domain, rate times tokens
 times probability, meet the targets or come as near as possible (in least squares).  A rate
 of 1.3 uses a document once and in three of ten cases twice.
 
+A domain with next to no text can't be mixed in: it gets no target, and a warning says so.
+
 Everything runs in Spark's own operators and MLlib.  Null and empty texts have no tokens and keep rate 1;
 with fewer than two labelled domains every document counts to the first one.
 """
@@ -26,11 +28,13 @@ from ledgerlens.llm.storage import stored
 
 log = logging.getLogger("ledgerlens")
 
-#: Share of the mixed tokens per domain.  The first domain sets the size: it is used ``EPOCHS`` times.
+#: Share of the mixed tokens per domain.  The first one with text sets the size: it is used ``EPOCHS`` times.
 TARGETS = {"good": 0.90, "poor": 0.08, "toxic": 0.02}
 EPOCHS = 1.1
 #: For text that has passed the quality rules: they leave next to no poor text to mix in.
 TARGETS_OF_GOOD_TEXT = {name: weight for name, weight in TARGETS.items() if name != "poor"}
+#: A domain with a smaller share of all tokens counts as having none.
+LEAST_SHARE = 1e-3
 LABELLED_ROWS = 20_000
 FEATURES = 1 << 12
 
@@ -56,7 +60,7 @@ def learn_domains(docs: DataFrame, labels: DataFrame, domains: list[str], labell
     place = F.array_position(F.array(*map(F.lit, domains)), F.col("domain")) - 1
     stages = [HashingTF(numFeatures=FEATURES, binary=True, inputCol="_words", outputCol="_counts"),
               Normalizer(inputCol="_counts", outputCol="_features")]
-    sample = docs.join(picked, "doc_id").select(words().alias("_words"), place.cast("double").alias("_label"))
+    sample = docs.select("doc_id", "text").join(picked, "doc_id").select(words().alias("_words"), place.cast("double").alias("_label"))
     for stage in stages:
         sample = stage.transform(sample)
     sample = stored(sample.select("_features", "_label"), "mixing-sample")
@@ -83,52 +87,61 @@ def once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def rate(pressures: list[float]) -> Column:
-    """A document's rate: 1 less its domains' pressures by its share in them, and never below 0."""
-    pressed = sum((F.col("_member")[k] * pressure for k, pressure in enumerate(pressures)), F.lit(0.0))
-    return F.when(F.col("_tokens") > 0, F.greatest(F.lit(0.0), 1 - pressed)).otherwise(1.0)
+def rate(steps: list[list[float]]) -> Column:
+    """A document's rate: from 1, each step takes off its domains' parts by its share in them, but never below 0."""
+    def take(now: Column, step: Column) -> Column:
+        return F.greatest(F.lit(0.0), now - sum((F.get("_member", F.lit(k)) * step[k] for k in range(len(steps[0]))), F.lit(0.0)))
+
+    stepped = F.aggregate(F.array(*[F.array(*map(F.lit, step)) for step in steps]), F.lit(1.0), take) if steps else F.lit(1.0)
+    return F.when(F.col("_tokens") > 0, stepped).otherwise(1.0)
 
 
-def fit_rates(members: DataFrame, targets: dict[str, float], epochs: float = EPOCHS, tolerance: float = 1e-4) -> list[float]:
-    """Each domain's pressure, from ``_tokens, _member``; :func:`rate` turns them into rates.
+def fit_rates(members: DataFrame, targets: dict[str, float], epochs: float = EPOCHS, tolerance: float = 1e-4) -> list[list[float]]:
+    """Projected gradient steps from ``_tokens, _member`` that lead to the targets; :func:`rate` turns them into rates.
 
-    Of all rates that meet the targets these are the nearest to 1.  They follow from one number per domain, found by
-    Newton steps on a convex function, so that few passes suffice however many rates are 0.  Where no rates meet the
-    targets, a faint pull towards small pressures (``ridge``) makes the search end at the least-squares answer.
-    Only sums per domain leave the executors.
+    The squared difference between the domains' tokens and their targets falls with every step.  A step is first scaled by
+    how the domains overlap in the documents still in use, which needs few passes; where that leads no further, the plain
+    gradient is followed.  The search ends when the targets are met or no step lowers the difference any more, which is
+    the least-squares answer.  Only sums per domain leave the executors.
     """
     places = range(len(targets))
 
-    def look(pressures: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-        """Half the squared rates' sum, the tokens used per domain, and the overlap of the domains in used documents."""
-        table = members.select("_tokens", "_member", rate(pressures.tolist()).alias("_rate")).where("_rate > 0")
+    def look(steps: list[list[float]]) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens used per domain, and the overlap of the domains in used documents."""
+        table = members.select("_tokens", "_member", rate(steps).alias("_rate")).where("_rate > 0")
         tokens, now, member = F.col("_tokens"), F.col("_rate"), F.col("_member")
-        sums = [tokens * now * now / 2, *[tokens * now * member[k] for k in places],
-                *[tokens * member[k] * member[j] for k in places for j in places]]
+        sums = [*[tokens * now * member[k] for k in places], *[tokens * member[k] * member[j] for k in places for j in places]]
         found = np.array([x or 0.0 for x in table.agg(*map(F.sum, sums)).first()])
-        return found[0], found[1:len(places) + 1], found[len(places) + 1:].reshape(len(places), -1)
-
-    pressures, weights = np.zeros(len(targets)), np.array(list(targets.values()))
-    squares, used, overlap = look(pressures)
-    wanted, ridge = epochs * used[0] / weights[0] * weights, 1e-9 * max(1.0, used.sum())
-
-    def height(squares: float, at: np.ndarray) -> float:
-        return squares + wanted @ at + ridge / 2 * at @ at
-
-    while np.abs(slope := wanted + ridge * pressures - used).max() > tolerance * wanted.sum():
-        step, now, size = np.linalg.solve(overlap + ridge * np.eye(len(targets)), slope), height(squares, pressures), 1.0
-        while size > 1e-9:
-            found = look(tried := pressures - size * step)
-            if height(found[0], tried) <= now - 1e-4 * size * (slope @ step):
+        return found[:len(places)], found[len(places):].reshape(len(places), -1)
+
+    steps, weights = [], np.array(list(targets.values()))
+    used, overlap = look(steps)
+    present = used > LEAST_SHARE * used.sum()
+    if not present.any():
+        return steps  # no text at all
+    if not present.all():
+        log.warning("mixing: no target for domains with next to no text: %s", [n for n, has in zip(targets, present, strict=True) if not has])
+    first = int(present.argmax())
+    wanted, largest = epochs * used[first] / weights[first] * weights, np.linalg.eigvalsh(overlap).max()
+    ridge = 1e-9 * largest
+
+    def off(tokens: np.ndarray) -> np.ndarray:
+        return np.where(present, tokens - wanted, 0.0)
+
+    while np.abs(error := off(used)).max() > tolerance * wanted.sum():
+        scaled = np.linalg.solve(overlap + ridge * np.eye(len(targets)), error)
+        for step in (scaled, scaled / 4, scaled / 16, error / largest):
+            tried = [*steps, np.where(present, step, 0.0).tolist()]
+            found = look(tried)
+            if np.sum(off(found[0]) ** 2) < (1 - 1e-4) * np.sum(error ** 2):
                 break
-            size /= 4
         else:
-            break  # no lower point can be told apart
-        pressures, (squares, used, overlap) = tried, found
-    if np.abs(used - wanted).max() > 10 * tolerance * wanted.sum():
+            break  # the least difference
+        steps, (used, overlap) = tried, found
+    if np.abs(off(used)).max() > 10 * tolerance * wanted.sum():
         log.warning("mixing: no rates meet the targets; tokens wanted and reached: %s", {
             name: (round(a), round(b)) for name, a, b in zip(targets, wanted, used, strict=True)})
-    return pressures.tolist()
+    return steps
 
 
 def chance() -> Column:
@@ -157,7 +170,8 @@ def mix(docs: DataFrame, labels: DataFrame, targets: dict[str, float] | None = N
     """The documents, all columns, each as often as its rate says."""
     targets = targets or TARGETS
     classify = learn_domains(docs, labels, list(targets))
-    members = stored(classify(docs), "mixing-members")  # so that no text is classified twice
-    return (members.withColumn("_uses", copies(rate(fit_rates(members, targets)), chance()))
-            .withColumn("_use", F.explode(F.array_repeat(F.lit(1), F.col("_uses"))))
-            .select(*[F.col(f"`{c}`") for c in docs.columns]))
+    record = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("record")  # no name can clash with the ones here
+    members = stored(classify(docs.select("doc_id", "text", record)).select("_tokens", "_member", chance().alias("_chance"), "record"),
+                     "mixing-members")  # so that no text is classified twice
+    uses = copies(rate(fit_rates(members, targets)), F.col("_chance"))
+    return members.select("record", F.explode(F.array_repeat(F.lit(1), uses))).select("record.*")

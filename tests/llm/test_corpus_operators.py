@@ -380,6 +380,17 @@ def test_filtered_text_is_mixed_to_its_own_targets(spark):
     assert abs(toxic / (good + toxic) - 0.02 / 0.92) < 1e-3
 
 
+def test_without_text_of_the_first_domain_the_others_are_mixed(spark):
+    """Made-up documents labelled only poor or toxic, with columns named like the operator's own."""
+    rows = [(k, f"{('vile awful insult', 'spam spam click')[k % 2]} {k}", k, "x") for k in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _tokens long, record string")
+    labels = docs.selectExpr("doc_id", "0 quality", "int(doc_id % 2 = 0) toxic")
+    got = mixing.mix(docs, labels).collect()
+    assert {tuple(r) for r in got} <= set(rows)
+    counts = Counter("vile" in r["text"] for r in got)
+    assert counts[False] >= 30 and 3 <= counts[True] <= 15  # 8 to 2, each use of a rate's fraction drawn
+
+
 def test_mixing_handles_odd_rows(spark, docs, rows, empty):
     labels = spark.createDataFrame([(k, k % 2, int(k % 7 == 0)) for k in range(10, 60)] + [(61, None, None)],
                                    "doc_id long, quality int, toxic int")
