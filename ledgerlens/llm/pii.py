@@ -42,6 +42,7 @@ NAMED = re.compile(r"(?i)(?:pass(?:word|wd)?|token|secret|api[_-]?key)[\"' ]*[=:
 KEYWORD = re.compile(r"(?i)(?:pass\w*|token|secret|key)[\"' ]*[=:][\"' ]*$")
 LETTERS = str.maketrans("0123456789", "ghijklmnop")
 TRAINING_PASSAGES = 1_500
+GROUPS = 64
 
 
 def luhn(digits: str) -> bool:
@@ -265,10 +266,15 @@ def train(docs: DataFrame, text: str = "text", most: int = TRAINING_PASSAGES) ->
         yield pa.RecordBatch.from_arrays([*map(pa.array, columns, [pa.int32(), pa.int64(), pa.string()])],
                                          ["kind", "rank", "passage"])
 
-    place = F.row_number().over(Window.partitionBy("kind").orderBy("rank", "passage"))
+    def first(rows: DataFrame, *group: str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy("kind", *group).orderBy("rank", "passage"))
+        return rows.withColumn("place", place).where(F.col("place") <= max(sizes)).where(
+            F.col("place") <= F.array(*map(F.lit, sizes))[F.col("kind")])
+
+    # Every task sends some passages, so each kind's are narrowed in several groups before they are ranked together.
     rows = (docs.select(text).mapInArrow(cut, "kind int, rank long, passage string").distinct()
-            .withColumn("place", place).where(F.col("place") <= max(sizes))
-            .where(F.col("place") <= F.array(*map(F.lit, sizes))[F.col("kind")]))
+            .withColumn("group", F.pmod(F.xxhash64("passage"), F.lit(GROUPS))))
+    rows = first(first(rows, "group"))
     return fit(sorted({r["passage"] for r in rows.collect()}))
 
 
