@@ -23,7 +23,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.components import connected
@@ -197,10 +197,13 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> Dat
 
 def keep_one_of_each(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
     """One document of each group, with all its columns: the one with the smallest id (a null id comes last)."""
-    row = F.xxhash64("doc_id", "text")  # equal rows are one document
+    def content(value: str) -> Column:
+        return F.coalesce(F.concat(F.lit("="), F.col(value).cast("string")), F.lit("-"))
+
+    row = F.sha2(F.concat(content("doc_id"), F.lit(";"), content("text")), 256)  # rows equal in both are one document
+    rows = docs.select(row.alias("row"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("record"))
     marked = stored(fingerprints(docs.select("doc_id", row.alias("row"), "text"), shingle), "simhash-marks")
     groups = marked.join(near_groups(marked, distance), "fingerprint", "left") \
         .groupBy(F.coalesce("group", "fingerprint").alias("group")) \
         .agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")).alias("kept"))
-    return (docs.withColumn("_row", row).join(groups.select(F.col("kept.row").alias("_row")), "_row", "left_semi")
-            .dropDuplicates(["_row"]).drop("_row"))
+    return rows.join(groups.select("kept.row"), "row", "left_semi").dropDuplicates(["row"]).select("record.*")
