@@ -1,4 +1,9 @@
-"""From raw documents to a training corpus: filter, de-duplicate, mask, mix and encode."""
+"""From raw documents to a training corpus: filter, de-duplicate, mask, mix and encode.
+
+The quality rules drop null and empty texts.  Rows that repeat a document are near copies of each other, so one of them
+stays.  Mixing uses a document as often as its domain needs, so a document may occur several times in the result.  A
+missing language, source or id is kept as it is, and an empty table gives an empty result.
+"""
 
 from __future__ import annotations
 
@@ -25,8 +30,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mask_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data in the texts; ``n_chars`` follows the new text."""
-    return mask_personal_data(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """Replace personal data in the texts; ``n_chars``, where there is one, follows the new text."""
+    masked = mask_personal_data(docs)
+    if "n_chars" not in docs.columns:
+        return masked
+    return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
