@@ -15,7 +15,7 @@ from collections.abc import Iterator
 from decimal import Decimal
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -93,22 +93,27 @@ FROM bi, n WHERE item IS NOT NULL GROUP BY item, n.n HAVING COUNT(*) >= 0.005 *
 """
 
 
-def _pair_counts(partitions: Iterator[pd.DataFrame], n_items: int) -> Iterator[pd.DataFrame]:
-    """Counts of the item index pairs (i < j) in one task's baskets."""
-    def counted(codes: list[np.ndarray]) -> pd.DataFrame:
+def _pair_counts(batches: Iterator[pa.RecordBatch], n_items: int) -> Iterator[pa.RecordBatch]:
+    """Counts of the item index pairs (i < j) in one task's baskets; baskets of equal length are counted together."""
+    def counted(codes: list[np.ndarray]) -> pa.RecordBatch:
         found, n = np.unique(np.concatenate(codes), return_counts=True)
-        return pd.DataFrame({"i": found // n_items, "j": found % n_items, "n": n})
+        return pa.RecordBatch.from_arrays([pa.array(found // n_items), pa.array(found % n_items), pa.array(n)], ["i", "j", "n"])
 
     codes, held = [], 0
-    for batch in partitions:
-        for idx in batch["idx"]:
-            idx = np.sort(np.asarray(idx, dtype=np.int64))
-            a, b = np.triu_indices(len(idx), k=1)
-            codes.append(idx[a] * n_items + idx[b])
-            held += len(a)
-            if held > PAIR_CHUNK:
-                yield counted(codes)
-                codes, held = [], 0
+    for batch in batches:
+        lists = batch.column(0)
+        items, starts = lists.flatten().to_numpy(), np.append(0, np.cumsum(lists.value_lengths().to_numpy()))
+        sizes = np.diff(starts)
+        for size in np.unique(sizes):
+            first, second = np.triu_indices(size, k=1)
+            same = starts[:-1][sizes == size]
+            for some in np.array_split(same, len(same) * len(first) // PAIR_CHUNK + 1):
+                baskets = np.sort(items[some[:, None] + np.arange(size)], axis=1)
+                codes.append((baskets[:, first] * n_items + baskets[:, second]).ravel())
+                held += len(codes[-1])
+                if held > PAIR_CHUNK:
+                    yield counted(codes)
+                    codes, held = [], 0
     if codes:
         yield counted(codes)
 
@@ -131,7 +136,7 @@ def pair_counts(items: DataFrame, frequent: DataFrame, min_support: float = MIN_
     per_basket = (items.join(indexed.select("item", "_idx"), "item")
                   .groupBy("customer_id", "sale_date").agg(F.collect_list("_idx").alias("idx"))
                   .where(F.size("idx") >= 2).select("idx"))
-    counted = per_basket.mapInPandas(lambda it: _pair_counts(it, n_items), "i long, j long, n long")
+    counted = per_basket.mapInArrow(lambda it: _pair_counts(it, n_items), "i long, j long, n long")
     totals = counted.groupBy("i", "j").agg(F.sum("n").alias("baskets"))
     names = indexed.select("_idx", "item", "_N")
     a = names.select(F.col("_idx").alias("i"), F.col("item").alias("item_a"), "_N")
@@ -219,3 +224,29 @@ SELECT antecedent, consequent AS product, CAST(rk AS INTEGER) AS rank, support_a
        ROUND(CAST(confidence AS DECIMAL(10,4)) * 100, 1)::DOUBLE AS confidence_pct, lift AS lift_score
 FROM k WHERE rk <= 3
 """
+
+
+#: Share of all baskets that must hold a whole bundle.
+BUNDLE_SUPPORT = Decimal("0.001")
+
+
+def product_bundles(sales: DataFrame, products: DataFrame, min_support: Decimal = BUNDLE_SUPPORT, least: int = 3) -> DataFrame:
+    """Sets of ``least`` or more names that at least ``min_support`` of all baskets hold together, with support and lift.
+
+    Prefix trees of the baskets' frequent items are mined in parallel, one task for the sets that end in some of the
+    items, so a large basket is one path in each and never expanded into its sets.
+    """
+    from pyspark.ml.fpm import FPGrowth
+
+    shared_dir(sales.sparkSession)
+    held = baskets(sales, products).select("items").checkpoint()
+    total = held.count()
+    # The miner rounds its threshold as a float, so it gets a lower one and the exact one follows.
+    sets = FPGrowth(itemsCol="items", minSupport=float(min_support) * (1 - 1e-9)).fit(held).freqItemsets \
+        .where(F.col("freq") >= F.lit(min_support * total)).checkpoint()
+    share = F.col("freq") / F.lit(float(total))
+    alone = sets.where(F.size("items") == 1).select(F.col("items")[0].alias("item"), share.alias("own"))
+    named = sets.where(F.size("items") >= least).select(F.array_sort("items").alias("items"), "freq")
+    return (named.select("*", F.explode("items").alias("item")).join(alone, "item").groupBy("items", "freq")
+            .agg(F.product("own").alias("expected")).select(
+                "items", F.col("freq").alias("baskets"), share.alias("support"), (share / F.col("expected")).alias("lift")))

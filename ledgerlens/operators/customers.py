@@ -257,3 +257,37 @@ SELECT n.cohort AS cohort_month, date_diff('month', n.cohort, m.month)::INTEGER
        COALESCE(active, 0) AS active_customers, 100.0 * COALESCE(active, 0) / size AS retention_pct
 FROM n JOIN m ON m.month >= n.cohort LEFT JOIN a ON a.cohort = n.cohort AND a.month = m.month
 """
+
+
+def repurchase_curve(customers: DataFrame, sales: DataFrame) -> DataFrame:
+    """Per segment, the chance that a customer is still away a number of days after a purchase.
+
+    Every purchase day starts a wait until the next one.  The last wait of a customer is still open: it counts among those
+    at risk up to the latest sale's day, so customers who have not returned yet lower no chance.
+    """
+    latest = sales.agg(F.max("sale_date").alias("_D"))
+    days = sales.where("customer_id is not null and sale_date is not null").select("customer_id", "sale_date").distinct()
+    following = F.lead("sale_date").over(Window.partitionBy("customer_id").orderBy("sale_date"))
+    waits = (days.withColumn("_next", following).join(customers.select("customer_id", "segment"), "customer_id").crossJoin(latest)
+             .groupBy("segment", F.datediff(F.coalesce("_next", "_D"), "sale_date").alias("days"))
+             .agg(F.count(F.lit(1)).alias("_waits"), F.count("_next").alias("returned")))
+    # One row per segment and length in days.
+    at_risk = F.sum("_waits").over(Window.partitionBy("segment").orderBy(F.desc("days")))
+    so_far = Window.partitionBy("segment").orderBy("days")
+    return waits.withColumn("at_risk", at_risk).where("returned > 0").select(
+        "segment", "days", "at_risk", "returned", F.product(1 - F.col("returned") / F.col("at_risk")).over(so_far).alias("still_away"))
+
+
+REPURCHASE_CURVE_SQL = """
+WITH p AS (SELECT DISTINCT customer_id, sale_date FROM sales_fact WHERE customer_id IS NOT NULL AND sale_date IS NOT NULL),
+n AS (SELECT customer_id, sale_date, LEAD(sale_date) OVER (PARTITION BY customer_id ORDER BY sale_date) AS next FROM p),
+w AS (SELECT c.segment, n.next IS NOT NULL AS back,
+             CAST(COALESCE(n.next, (SELECT MAX(sale_date) FROM sales_fact)) - n.sale_date AS INTEGER) AS days
+      FROM n JOIN customers c USING (customer_id)),
+l AS (SELECT segment, days, COUNT(*) AS returned FROM w WHERE back GROUP BY ALL),
+r AS (SELECT l.segment, l.days, COUNT(*) AS at_risk, l.returned
+      FROM l JOIN w ON l.segment IS NOT DISTINCT FROM w.segment AND w.days >= l.days GROUP BY ALL)
+SELECT segment, days, at_risk, returned,
+       PRODUCT(1 - returned / at_risk) OVER (PARTITION BY segment ORDER BY days) AS still_away
+FROM r
+"""

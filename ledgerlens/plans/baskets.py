@@ -53,3 +53,8 @@ def market_basket(spark: SparkSession, profile_dir: str, out_dir: str | None = N
     rules.write.parquet(f"{out}/rules")
     bk.cross_sell(spark.read.parquet(f"{out}/rules")).write.parquet(f"{out}/recommendations")
     return spark.read.parquet(f"{out}/recommendations")
+
+
+def product_bundles(spark: SparkSession, profile_dir: str) -> DataFrame:
+    p = Profile(spark, profile_dir)
+    return bk.product_bundles(p.sales, p.products)

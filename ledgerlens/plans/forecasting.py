@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import forecast as fc
+from ledgerlens.operators import levels
 from ledgerlens.sources.profile import Profile
 
 
@@ -95,3 +96,8 @@ def forecast_backtest(spark: SparkSession, profile_dir: str) -> DataFrame:
 def chosen_forecast(spark: SparkSession, profile_dir: str) -> DataFrame:
     """Six months ahead for every product, each with the model that the backtest chose for it."""
     return fc.chosen_forecast(product_monthly_series(spark, profile_dir), ["product_id"])
+
+
+def revenue_level_shifts(spark: SparkSession, profile_dir: str) -> DataFrame:
+    """Lasting changes of every product's monthly revenue."""
+    return levels.level_shifts(product_monthly_series(spark, profile_dir), ["product_id"])

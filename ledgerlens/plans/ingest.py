@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import ingest as ing
+from ledgerlens.operators import duplicates
 from ledgerlens.operators.products import classify_by_share, product_revenue
 from ledgerlens.session import job_dir, shared_dir
 from ledgerlens.sources.profile import Profile, read_table
@@ -140,3 +141,8 @@ def ledger_sales_report(spark: SparkSession, profile_dir: str) -> DataFrame:
     import_profile(spark, read_table(spark, profile_dir, "sales_ledger"), root)
     p = Profile(spark, root)
     return ing.sales_by_dimension(p.sales, p.products, p.customers)
+
+
+def duplicate_customers(spark: SparkSession, profile_dir: str) -> DataFrame:
+    """Candidates for merging among the uploaded ledger's customers."""
+    return duplicates.duplicate_customers(_clean(spark, profile_dir))

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlens.operators import customers as cust
 from ledgerlens.operators import marketing as mkt
 from ledgerlens.operators import products as prod
+from ledgerlens.operators import reach
 from ledgerlens.operators import revenue as rev
+from ledgerlens.session import job_dir
 from ledgerlens.sources.profile import Profile
 
 
@@ -126,3 +128,20 @@ def conversion_funnel(spark: SparkSession, profile_dir: str) -> DataFrame:
 def cohort_retention(spark: SparkSession, profile_dir: str) -> DataFrame:
     p = Profile(spark, profile_dir)
     return cust.cohort_retention(p.customers, p.sales)
+
+
+def repurchase_curve(spark: SparkSession, profile_dir: str) -> DataFrame:
+    p = Profile(spark, profile_dir)
+    return cust.repurchase_curve(p.customers, p.sales)
+
+
+def campaign_uplift(spark: SparkSession, profile_dir: str) -> DataFrame:
+    p = Profile(spark, profile_dir)
+    return mkt.campaign_uplift(p.campaigns, p.sales)
+
+
+def buyer_reach(spark: SparkSession, profile_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Summarise the sales history's buyers by month, store that, and answer every period from it."""
+    p, out = Profile(spark, profile_dir), out_dir or job_dir(spark, "buyer_reach")
+    reach.add_months(spark, out, p.sales, p.products)
+    return reach.buyer_reach(spark, out)

@@ -24,13 +24,13 @@ CSV_OPTIONS = {
 }
 
 
-def export_csv(df: DataFrame, path: str) -> str:
-    """Write ``df`` as one UTF-8 CSV file with a header into the new folder ``path``.
+def export_csv(df: DataFrame, path: str, files: int = 1) -> str:
+    """Write ``df`` as UTF-8 CSV into the new folder ``path``, as one file with a header or as several.
 
-    One file means one writing task; ``repartition(1)`` (unlike ``coalesce(1)``)
-    keeps everything before the write parallel.  Meant for report-sized results.
+    Each file takes one task to write, and one to read, since quoted line breaks keep it whole.  One file is meant for
+    report-sized results; ``repartition`` (unlike ``coalesce``) keeps everything before the write parallel.
     """
-    df.repartition(1).write.options(**CSV_OPTIONS).option("nullValue", "").option("emptyValue", '""').csv(path)
+    df.repartition(files).write.options(**CSV_OPTIONS).option("nullValue", "").option("emptyValue", '""').csv(path)
     return path
 
 

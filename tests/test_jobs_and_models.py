@@ -126,13 +126,14 @@ def test_encode_features_drops_first_level(spark):
     assert got[(1, "segment_B")] == 1 and got[(2, "segment_B")] == 0 and got[(1, "gender_M")] == 0
 
 
-def test_csv_round_trip_keeps_text(spark, scratch):
+@pytest.mark.parametrize("count", [1, 2])
+def test_csv_round_trip_keeps_text(spark, scratch, count):
     # Awkward text made up for the test: commas, quotes, line breaks, tabs and edge blanks.
     rows = [(1, "a, b", ' "quoted" ', "line\nbreak"), (2, "\ttab", "", None)]
     df = spark.createDataFrame(rows, "id int, x string, y string, z string")
-    files.export_csv(df, f"{scratch}/out")
+    files.export_csv(df, f"{scratch}/out", count)
     parts = [p for p in os.listdir(f"{scratch}/out") if p.endswith(".csv")]
-    assert len(parts) == 1
+    assert len(parts) == count
     back = sorted(files.read_csv_text(spark, f"{scratch}/out").collect())
     assert [tuple(r) for r in back] == [("1", "a, b", ' "quoted" ', "line\nbreak"), ("2", "\ttab", "", None)]
 
