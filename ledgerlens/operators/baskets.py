@@ -250,3 +250,34 @@ def product_bundles(sales: DataFrame, products: DataFrame, min_support: Decimal
     return (named.select("*", F.explode("items").alias("item")).join(alone, "item").groupBy("items", "freq")
             .agg(F.product("own").alias("expected")).select(
                 "items", F.col("freq").alias("baskets"), share.alias("support"), (share / F.col("expected")).alias("lift")))
+
+
+def customer_recommendations(rules: DataFrame, sales: DataFrame, products: DataFrame, customers: DataFrame, top_n: int = 3) -> DataFrame:
+    """Each customer's best consequents of what they have bought, without those they have bought."""
+    bought = (sales.where("customer_id is not null and product_id is not null").select("customer_id", "product_id").distinct()
+              .join(customers.select("customer_id"), "customer_id", "left_semi")
+              .join(products.select("product_id", F.col("name").alias("antecedent")), "product_id")
+              .select("customer_id", "antecedent").distinct())
+    had = bought.withColumnRenamed("antecedent", "consequent")
+    # The best reason for each product: least of the negated figures, then the first name.
+    offers = (bought.join(rules, "antecedent").join(had, ["customer_id", "consequent"], "left_anti")
+              .groupBy("customer_id", "consequent")
+              .agg(F.min(F.struct((-F.col("lift")).alias("lift"), (-F.col("confidence")).alias("confidence"), "antecedent")).alias("best")))
+    order = Window.partitionBy("customer_id").orderBy("best.lift", "best.confidence", "consequent")
+    return (offers.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= top_n)
+            .select("customer_id", "rank", F.col("consequent").alias("product"), F.col("best.antecedent").alias("because_of"),
+                    (-F.col("best.lift")).alias("lift_score"),
+                    round_double((-F.col("best.confidence")).cast("decimal(10,4)") * 100, 1).alias("confidence_pct")))
+
+
+CUSTOMER_RECOMMENDATIONS_SQL = f"""
+WITH r AS ({ASSOCIATION_RULES_SQL}),
+b AS (SELECT DISTINCT s.customer_id, p.name FROM sales_fact s JOIN products p USING (product_id) JOIN customers c USING (customer_id)),
+o AS (SELECT b.customer_id, r.*, ROW_NUMBER() OVER (PARTITION BY b.customer_id, r.consequent
+                                                    ORDER BY r.lift DESC, r.confidence DESC, r.antecedent) AS k
+      FROM b JOIN r ON r.antecedent = b.name ANTI JOIN b AS h ON h.customer_id = b.customer_id AND h.name = r.consequent),
+t AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY customer_id ORDER BY lift DESC, confidence DESC, consequent) AS rk FROM o WHERE k = 1)
+SELECT customer_id, CAST(rk AS INTEGER) AS rank, consequent AS product, antecedent AS because_of, lift AS lift_score,
+       ROUND(CAST(confidence AS DECIMAL(10,4)) * 100, 1)::DOUBLE AS confidence_pct
+FROM t WHERE rk <= 3
+"""

@@ -58,3 +58,11 @@ def market_basket(spark: SparkSession, profile_dir: str, out_dir: str | None = N
 def product_bundles(spark: SparkSession, profile_dir: str) -> DataFrame:
     p = Profile(spark, profile_dir)
     return bk.product_bundles(p.sales, p.products)
+
+
+def customer_recommendations(spark: SparkSession, profile_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Derive the rules, then store up to three recommendations for every customer."""
+    p, out = Profile(spark, profile_dir), out_dir or job_dir(spark, "customer_recommendations")
+    bk.association_rules(p.sales, p.products).write.parquet(f"{out}/rules")
+    bk.customer_recommendations(spark.read.parquet(f"{out}/rules"), p.sales, p.products, p.customers).write.parquet(f"{out}/recommendations")
+    return spark.read.parquet(f"{out}/recommendations")
