@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlens.operators import customers as cust
 from ledgerlens.operators import marketing as mkt
 from ledgerlens.operators import products as prod
-from ledgerlens.operators import reach
+from ledgerlens.operators import reach, spend
 from ledgerlens.operators import revenue as rev
 from ledgerlens.session import job_dir
 from ledgerlens.sources.profile import Profile
@@ -145,3 +145,10 @@ def buyer_reach(spark: SparkSession, profile_dir: str, out_dir: str | None = Non
     p, out = Profile(spark, profile_dir), out_dir or job_dir(spark, "buyer_reach")
     reach.add_months(spark, out, p.sales, p.products)
     return reach.buyer_reach(spark, out)
+
+
+def spend_percentiles(spark: SparkSession, profile_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store a spend sketch per region and segment, and read every percentile from those."""
+    p, out = Profile(spark, profile_dir), out_dir or job_dir(spark, "spend_percentiles")
+    spend.spend_sketches(p.customers, p.sales).write.parquet(f"{out}/sketches")
+    return spend.spend_percentiles(spark.read.parquet(f"{out}/sketches"))

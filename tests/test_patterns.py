@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import baskets, duplicates, levels, reach
+from ledgerlens.plans import reports
 from tests.helpers import table
 
 
@@ -54,6 +55,23 @@ def test_reach_is_answered_from_summaries_that_only_grow(spark, data_dir, scratc
     assert all(abs(got[k] - len(v)) <= max(2, 0.05 * len(v)) for k, v in exact.items())
 
 
+def test_spend_percentiles_come_close_in_rank(spark, data_dir, scratch):
+    folder = f"{data_dir}/sf0.01"
+    got = reports.spend_percentiles(spark, folder, scratch).collect()
+    sales, customers = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("sales_fact", "customers"))
+    spent = sales.groupBy("customer_id").agg(F.sum("total_amount").cast("double").alias("spent")).where("spent is not null")
+    groups = defaultdict(list)
+    for r in spent.join(customers, "customer_id").collect():
+        for scope, region, segment in (("all", None, None), ("region", r["region"], None), ("segment", None, r["segment"]),
+                                       ("region and segment", r["region"], r["segment"])):
+            groups[scope, region, segment].append(r["spent"])
+    assert {tuple(r)[:3] for r in got} == groups.keys() and len(got) == 5 * len(groups)
+    for r in got:
+        all_ = np.sort(groups[tuple(r)[:3]])
+        low, high = np.searchsorted(all_, r["spend"], "left"), np.searchsorted(all_, r["spend"], "right")
+        assert r["customers"] == len(all_) and low / len(all_) - 0.015 - 1 / len(all_) <= r["share"] <= high / len(all_) + 0.015 + 1 / len(all_)
+
+
 def one_edit(a: str, b: str) -> bool:
     if len(a) > len(b):
         a, b = b, a
