@@ -11,11 +11,14 @@ Wholly equal records land in one bucket, in any order, as they cannot be told ap
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.storage import stored
 from ledgerlens.session import job_dir, ship_package
 
 
@@ -62,14 +65,22 @@ def write_shards(docs: DataFrame, path: str, shards: int, seed: int = 0, bucket_
         F.xxhash64(F.lit(seed + 1), F.col(key), F.col(text)).alias("_order"),
         F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("record"),
     ).withColumn("_bucket", F.pmod(F.xxhash64("_order"), F.lit(buckets)).cast("int"))
-    shuffled = scattered.groupBy("_shard", "_bucket").applyInArrow(
-        lambda bucket: shuffle_bucket(bucket, seed), scattered.schema)
+
+    def shuffled_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = list(batches)
+        if held:
+            yield from shuffle_bucket(pa.Table.from_batches(held), seed).to_batches()
+
+    # A task for each bucket, so that tasks stay as small as buckets, however many there are.
+    number = (F.col("_shard") * buckets + F.col("_bucket")).cast("int")
+    shuffled = scattered.repartitionById(shards * buckets, number).mapInArrow(shuffled_buckets, scattered.schema)
     (shuffled.sortWithinPartitions("_shard", "_bucket", "_order")
      .write.partitionBy("_shard").parquet(path))
     sizes = docs.sparkSession.read.schema(scattered.schema).parquet(path).groupBy("_shard", "_bucket").count()
     before = Window.partitionBy("_shard").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    return sizes.select("_shard", "_bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("first_slot"),
-                        F.col("count").alias("records"))
+    # Stored, the table has a known size, by which Spark can tell that the records need no shuffle to meet it.
+    return stored(sizes.select("_shard", "_bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("first_slot"),
+                               F.col("count").alias("records")), "shard-places")
 
 
 def read_shards(spark: SparkSession, path: str, docs: DataFrame, places: DataFrame) -> DataFrame:
