@@ -106,7 +106,7 @@ def token_blocks(docs: DataFrame, ranks: bytes, text: str = "text") -> DataFrame
 
 
 def packed(data: bytes) -> bytes:
-    return zstandard.ZstdCompressor(level=3).compress(data)
+    return zstandard.ZstdCompressor(level=5).compress(data)
 
 
 def unpacked(data: bytes) -> bytes:
