@@ -6,7 +6,8 @@ of the entire span (its shape, length, checks and what stands before it), and a
 most ``LONGEST`` word parts picks boundaries and types together.  Its weights are fitted to the corpus itself: on a
 bounded sample of passages with each kind and with none, where the exact formats and key-value pairs such as ``token=...`` serve as labels.
 
-The spans found by format always stay; the field adds spans beside them.  A null text counts as empty.
+The spans found by format always stay; the field adds spans beside them.  It scores spans of seven characters and more, so a
+shorter secret is not found.  A null text counts as empty.
 """
 
 from __future__ import annotations
