@@ -1,13 +1,17 @@
 """SentencePiece encoding and decoding of whole tables, word by word over a shared-prefix trie.
 
-The vocabulary is a public byte-pair SentencePiece model, and the ids equal the ones its own library gives.
-Blanks become the piece alphabet's mark, and texts are cut into words wherever no piece holds both neighbouring
-characters.  Each batch's new distinct words are sorted, which lays them out as a trie in depth-first order: going
-from one word to the next, the forward states of their common prefix are kept.  The state of a prefix is the last piece of its best segmentation; a longer prefix adds the one piece
-that the vocabulary's merges would not fuse differently with the piece before it.
+The vocabulary is a SentencePiece model, of scored pieces (unigram) or of byte-pair merges, and the ids equal the
+ones its own library gives.  Blanks become the piece alphabet's mark, and texts are cut into words wherever no piece
+holds both neighbouring characters.  Each batch's new distinct words are sorted, which lays them out as a trie in
+depth-first order: going from one word to the next, the forward states of their common prefix are kept.
+
+With scored pieces the state of a prefix is the score of its best segmentation and that one's last piece, as in the
+Viterbi algorithm.  With merges each prefix has one valid segmentation, and its last piece is the state; a longer
+prefix adds the one piece that the vocabulary's merges would not fuse differently with the piece before it.
 
 A null text gives null, an empty one no ids.  Decoding gives back the text; only a literal marker character
-comes back as a blank, as in the library.
+comes back as a blank, as in the library.  A scored vocabulary may normalize texts first and may lack byte pieces;
+decoding then gives the normalized text, without the characters that the vocabulary doesn't know.
 """
 
 from __future__ import annotations
@@ -23,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
+from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from ledgerlens.session import ship_package
 
@@ -30,10 +35,21 @@ MARK = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 CACHED_WORDS = 200_000
 TAIL = 5
+#: How much worse than the worst piece a character is that the vocabulary lacks.
+UNKNOWN_PENALTY = 10.0
+
+
+def parts_of(word: str, last: list[str]) -> list[str]:
+    """The pieces of a word, from the last piece of each of its prefixes."""
+    parts, end = [], len(word)
+    while end:
+        parts.append(last[end])
+        end -= len(last[end])
+    return parts[::-1]
 
 
 class Pieces:
-    """The vocabulary with what its merges do."""
+    """A vocabulary of byte-pair merges, with what they do."""
 
     def __init__(self, model: bytes):
         own = SentencePieceProcessor(model_proto=model)
@@ -108,23 +124,23 @@ class Pieces:
                         if known or known is None and self.fit(last[end - size], piece):
                             last.append(piece)
                             break
-            parts, end = [], len(word)
-            while end:
-                parts.append(last[end])
-                end -= len(last[end])
             before = word
-            yield word, parts[::-1]
+            yield word, parts_of(word, last)
 
     def numbers(self, piece: str) -> list[int]:
         """A piece's id, or its bytes' ids if the vocabulary lacks the character."""
         known = self.ids.get(piece)
         return [known] if known is not None else [self.bytes[b] for b in piece.encode("utf-8", "surrogatepass")]
 
+    def marked(self, text: str) -> str:
+        """The text with marks for blanks, and one before it."""
+        return MARK + text.replace(" ", MARK)
+
     def words_of(self, text: str) -> list[str]:
         """The marked text, cut where no piece reaches across."""
         if not text:
             return []
-        marked = MARK + text.replace(" ", MARK)
+        marked = self.marked(text)
         at = self.letter[np.frombuffer(marked.encode("utf-32-le", "surrogatepass"), np.uint32)]
         cuts = (np.flatnonzero(~self.together[at[:-1], at[1:]]) + 1).tolist()
         return [marked[a:b] for a, b in zip([0, *cuts], [*cuts, len(marked)], strict=True)]
@@ -145,17 +161,65 @@ class Pieces:
         places = ids.offsets.to_numpy()
         parts = self.texts.take(ids.values[places[0]:places[-1]])
         lists = pa.ListArray.from_arrays(pa.array(places - places[0]), parts, mask=ids.is_null())
-        return [text if text is None else text[1:].decode("utf-8", "replace")
+        return [text if text is None else text.removeprefix(b" ").decode("utf-8", "replace")
                 for text in pc.binary_join(lists, b"").to_pylist()]
 
 
+class ScoredPieces(Pieces):
+    """A vocabulary of scored pieces: a text's segmentation is the one with the greatest sum of scores."""
+
+    def __init__(self, model: bytes):
+        super().__init__(model)
+        self.own = SentencePieceProcessor(model_proto=model)
+        self.unknown = min(self.scores.values(), default=0.0) - UNKNOWN_PENALTY
+
+    def encode_sorted(self, words: Iterable[str]) -> Iterator[tuple[str, list[str]]]:
+        """The best pieces of each word; ``words`` are sorted, so that common prefixes follow each other."""
+        before, best, last = "", [0.0], [""]  # best[k], last[k]: score and last piece of the best path to character k
+        for word in words:
+            shared = len(os.path.commonprefix((before, word)))
+            del best[shared + 1:], last[shared + 1:]
+            for end in range(shared + 1, len(word) + 1):
+                most, chosen = -np.inf, ""
+                tail = word[max(0, end - TAIL):end]
+                for size in self.sizes.get(tail) or self.sizes_ending(tail):  # of equal paths, the longest last piece
+                    if size > end:
+                        continue
+                    piece = word[end - size:end]
+                    score = best[end - size] + self.scores.get(piece, self.unknown if size == 1 else -np.inf)
+                    if score > most:
+                        most, chosen = score, piece
+                best.append(most)
+                last.append(chosen)
+            before = word
+            yield word, parts_of(word, last)
+
+    def numbers(self, piece: str) -> list[int]:
+        return super().numbers(piece) if self.bytes else [self.ids.get(piece, self.own.unk_id())]
+
+    def marked(self, text: str) -> str:
+        return self.own.normalize(text)
+
+    def encode(self, texts: list[str | None]) -> list[bytes | None]:
+        """The ids of each text as 32-bit integers; neighbouring unknown characters share one id."""
+        found = super().encode(texts)
+        if self.bytes:
+            return found
+        for k, ids in enumerate(found):
+            unknown = np.frombuffer(ids or b"", np.int32) == self.own.unk_id()
+            if (again := unknown[1:] & unknown[:-1]).any():
+                found[k] = np.frombuffer(ids, np.int32)[np.append(True, ~again)].tobytes()
+        return found
+
+
 _LOADED: dict[bytes, Pieces] = {}
 
 
 def loaded(model: bytes) -> Pieces:
     """One vocabulary, with its cached words, for all tasks of a Python worker."""
     if model not in _LOADED:
-        _LOADED[model] = Pieces(model)
+        scored = ModelProto.FromString(model).trainer_spec.model_type == TrainerSpec.UNIGRAM
+        _LOADED[model] = (ScoredPieces if scored else Pieces)(model)
     return _LOADED[model]
 
 

@@ -6,8 +6,9 @@ of the entire span (its shape, length, checks and what stands before it), and a
 most ``LONGEST`` word parts picks boundaries and types together.  Its weights are fitted to the corpus itself: on a
 bounded sample of passages with each kind and with none, where the exact formats and key-value pairs such as ``token=...`` serve as labels.
 
-The spans found by format always stay; the field adds spans beside them.  It scores spans of seven characters and more, so a
-shorter secret is not found.  A null text counts as empty.
+The spans found by format always stay; the field adds spans beside them.  It scores spans of seven characters and more, and
+from four on if they are the value of a setting and mix letters with digits.  Other short secrets are not found, as
+``key: value`` is ordinary text.  A null text counts as empty.
 """
 
 from __future__ import annotations
@@ -39,8 +40,12 @@ LONGEST = 12
 CUE = re.compile(r"(?:[0-9@]|AKIA)\S*")
 SETTING = re.compile(r"(?i)(?:pass\w{0,16}|token|secret|key)[\"' ]*[=:][\"' ]*\S*")
 PART = re.compile(r"[A-Za-z0-9]+|[^A-Za-z0-9]")
-NAMED = re.compile(r"(?i)(?:pass(?:word|wd)?|token|secret|api[_-]?key)[\"' ]*[=:][\"' ]*([A-Za-z0-9]{10,})|(AKIA[A-Z0-9]{16})")
+MIXED = r"(?=[0-9]*[A-Za-z])(?=[A-Za-z]*[0-9])[A-Za-z0-9]{4,}"
+NAMED = re.compile(r"(?i)(?:pass(?:word|wd)?|token|secret|api[_-]?key)[\"' ]*[=:][\"' ]*([A-Za-z0-9]{10,}|" + MIXED
+                   + r")|(AKIA[A-Z0-9]{16})")
+SHORT_VALUE = re.compile(MIXED + r"(?![A-Za-z0-9])")
 KEYWORD = re.compile(r"(?i)(?:pass\w*|token|secret|key)[\"' ]*[=:][\"' ]*$")
+SETTERS = ("=", ":", "\"", "'", " ")
 LETTERS = str.maketrans("0123456789", "ghijklmnop")
 TRAINING_PASSAGES = 1_500
 GROUPS = 64
@@ -122,6 +127,9 @@ def candidates(text: str, start: int, end: int) -> tuple[list[int], list[tuple[i
         for j in range(i + 1, min(i + LONGEST, len(edges) - 1) + 1):
             if edges[j] - a >= 7 and text[edges[j] - 1].isalnum():
                 spans.append((i, j))
+        if 4 <= edges[i + 1] - a < 7 and text[a - 1:a] in SETTERS and SHORT_VALUE.match(text, a) \
+                and KEYWORD.search(text, max(0, a - 24), a):
+            spans.append((i, i + 1))
     return edges, spans
 
 
@@ -176,11 +184,16 @@ def labelled(text: str) -> list[Span]:
 def fit(texts: list[str], rounds: int = 60, rate: float = 0.5, decay: float = 1e-3) -> np.ndarray | None:
     """Maximise the likelihood of the labelled segmentation of each passage, by gradient ascent over span marginals.
 
-    Each labelled setting is also shown with a value of letters only, as a corpus may have few of those.
+    Each labelled setting is also shown with a value of letters only and with a short one, as a corpus may have few of those.
     """
+    def shortened(found: re.Match) -> str:
+        value = found[1]
+        return f"{found[0][:-len(value)]}{value.translate(LETTERS)[:3]}{zlib.crc32(value.encode()) % 1_000:03}"
+
     cases = []
-    lettered = [NAMED.sub(lambda m: m[0].translate(LETTERS) if m[1] else m[0], text) for text in texts]
-    for text in [*texts, *(new for new, text in zip(lettered, texts, strict=True) if new != text)]:
+    shown = [*texts, *(NAMED.sub(lambda m: m[0].translate(LETTERS) if m[1] else m[0], text) for text in texts),
+             *(NAMED.sub(lambda m: shortened(m) if m[1] else m[0], text) for text in texts)]
+    for text in dict.fromkeys(shown):
         truth = set(labelled(text))
         for start, end in passages(text):
             edges, spans = candidates(text, start, end)

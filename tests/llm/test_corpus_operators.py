@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 import sentencepiece
 import xxhash
+from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from ledgerlens.llm import fingerprints, language, licenses, mixing, pieces, pii, quality, sharding, simhash, token_files
 from ledgerlens.llm.components import connected
@@ -160,6 +161,19 @@ def test_secrets_of_letters_only_are_found_in_settings():
         assert pii.all_spans(text, weights)[1] == [(len(before), len(before) + 19, pii.KINDS.index("secret"))], text
 
 
+def test_short_values_of_settings_are_found_if_they_mix_letters_and_digits():
+    # All keys and passwords are made up for the test.
+    draw = random.Random(9)
+    seen = [f"and {name}{''.join(draw.choices('0123456789abcdef', k=32))} then v2.{k}.1 of 2024-05-{k + 10}"
+            for name in ("token = ", "password=", "api_key: ") for k in range(20)]
+    weights = pii.fit(seen)
+    for before, value in (("set password=", "abc123"), ("the token: ", "x9y8"), ("password = \"", "Tr0ub")):
+        text = f"{before}{value} at once"
+        assert pii.all_spans(text, weights)[1] == [(len(before), len(before) + len(value), pii.KINDS.index("secret"))], text
+    for text in ("the key: value of it", "a secret: 12 of 24 eggs", "version ab12 came 3rd", "password: none"):
+        assert pii.all_spans(text, weights)[1] == [], text
+
+
 def test_the_field_learns_from_rare_secrets(spark):
     # All keys are made up for the test.
     draw = random.Random(5)
@@ -182,6 +196,31 @@ def test_pieces_equal_the_librarys_and_decode_to_the_text(docs, rows, empty):
     assert pieces.round_trip(empty).count() == 0
 
 
+@pytest.mark.parametrize("byte_pieces", [True, False])
+def test_scored_pieces_are_the_librarys_best_path(spark, byte_pieces):
+    draw = random.Random(3)
+    model = ModelProto()
+    model.trainer_spec.model_type = TrainerSpec.UNIGRAM
+    model.trainer_spec.byte_fallback = byte_pieces
+    model.normalizer_spec.remove_extra_whitespaces = not byte_pieces
+    kinds = ModelProto.SentencePiece
+    model.pieces.add(piece="<unk>", score=0, type=kinds.UNKNOWN)
+    for byte in range(256 if byte_pieces else 0):
+        model.pieces.add(piece=f"<0x{byte:02X}>", score=0, type=kinds.BYTE)
+    marked = ["\u2581" + word for word in WORDS]
+    some = {word[a:a + draw.randint(1, 7)] for word in marked * 8 for a in [draw.randrange(len(word))]}
+    for piece in sorted(some - {"g", "x"}):  # sums of eighths are exact, so equal paths tie here and in the library
+        model.pieces.add(piece=piece, score=-draw.randint(8, 80) / 8)
+    library = sentencepiece.SentencePieceProcessor(model_proto=model.SerializeToString())
+    texts = [None, "", "  ", "x", "xx gxg green", " two  blanks ", *(prose(k, 40) for k in range(40))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = by_id(pieces.decode_pieces(pieces.encode_pieces(docs, model.SerializeToString()), model.SerializeToString()))
+    for k, text in enumerate(texts):
+        assert got[k]["piece_ids"] == (None if text is None else library.encode(text)), text
+        if byte_pieces:
+            assert got[k]["decoded_text"] == text
+
+
 def test_pieces_of_real_looking_words_equal_the_librarys(spark, data_dir):
     texts = [r["text"] for r in spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").select("text").collect()]
     model = pieces.read_model()
