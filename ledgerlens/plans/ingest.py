@@ -10,7 +10,7 @@ from ledgerlens.operators import duplicates
 from ledgerlens.operators.products import classify_by_share, product_revenue
 from ledgerlens.session import job_dir, shared_dir
 from ledgerlens.sources.profile import Profile, read_table
-from ledgerlens.sources.store import commit_tables
+from ledgerlens.sources.store import Draft
 
 
 def _ledger(spark: SparkSession, profile_dir: str) -> DataFrame:
@@ -76,9 +76,10 @@ def import_profile(spark: SparkSession, raw: DataFrame, profile_root: str,
 
     Steps: map headers to roles, set aside rows with unreadable dates (fail
     if none remain), write the cleaned ledger once so that every derived
-    table reads it instead of re-parsing the upload, derive products,
-    customers, sales and the monthly ledger, then commit all five tables as
-    one version.  Returns the rows written per table.
+    table reads it instead of re-parsing the upload, write products,
+    customers, sales and the monthly ledger, each from the stored ones before
+    it, then commit all five tables as one version.  Returns the rows written
+    per table.
     """
     work = work_dir or job_dir(spark, "import_ledger")
     mapping = dict(mapping) if mapping is not None else ing.guess_roles(raw.columns)
@@ -88,32 +89,22 @@ def import_profile(spark: SparkSession, raw: DataFrame, profile_root: str,
     clean = ing.require_rows(spark.read.parquet(f"{work}/clean"))
     if not mapping.get("category"):
         clean = clean.drop("category").join(ing.infer_category(clean), "product_name")
-    products = ing.extract_products(clean)
-    products.write.parquet(f"{work}/products")
-    products = spark.read.parquet(f"{work}/products")
-    customers = ing.extract_customers(clean)
-    customers.write.parquet(f"{work}/customers")
-    customers = spark.read.parquet(f"{work}/customers")
-    sales = ing.build_sales_fact(clean, products, customers)
-    sales.write.parquet(f"{work}/sales_fact")
-    sales = spark.read.parquet(f"{work}/sales_fact")
-    campaigns = ing.empty_campaigns(spark)
-    financials = ing.monthly_ledger(sales, products, campaigns)
-    catalogue = products.select("product_id", "name", "category", "cost", "price",
-                                F.lit(None).cast("int").alias("inventory_stock"),
-                                F.lit(None).cast("int").alias("min_reorder_level"))
-    people = customers.select("customer_id", "name", F.concat("handle", F.lit("@example.com")).alias("email"),
-                              "segment", F.col("first_purchase").alias("signup_date"), "region",
-                              F.lit(None).cast("int").alias("age"), F.lit(None).cast("string").alias("gender"),
-                              F.lit(None).cast("int").alias("satisfaction_score"),
-                              F.lit(None).cast("int").alias("churn_status"))
-    facts = sales.select("sale_id", "customer_id", "product_id", "sale_date", "quantity", "unit_price", "discount",
-                         "total_amount", F.lit(None).cast("string").alias("sales_channel"),
-                         F.lit(None).cast("string").alias("payment_method"),
-                         F.lit(None).cast("decimal(18,2)").alias("shipping_cost"), "region")
-    return commit_tables(spark, profile_root, {
-        "products": catalogue, "customers": people, "sales_fact": facts,
-        "marketing_campaigns": campaigns, "financials": financials})
+    profile = Draft(spark, profile_root)
+    products = profile.write("products", ing.extract_products(clean).select(
+        "product_id", "name", "category", "cost", "price", F.lit(None).cast("int").alias("inventory_stock"),
+        F.lit(None).cast("int").alias("min_reorder_level")))
+    customers = profile.write("customers", ing.extract_customers(clean).select(
+        "customer_id", "name", F.concat("handle", F.lit("@example.com")).alias("email"), "segment",
+        F.col("first_purchase").alias("signup_date"), "region", F.lit(None).cast("int").alias("age"),
+        F.lit(None).cast("string").alias("gender"), F.lit(None).cast("int").alias("satisfaction_score"),
+        F.lit(None).cast("int").alias("churn_status")))
+    sales = profile.write("sales_fact", ing.build_sales_fact(clean, products, customers).select(
+        "sale_id", "customer_id", "product_id", "sale_date", "quantity", "unit_price", "discount", "total_amount",
+        F.lit(None).cast("string").alias("sales_channel"), F.lit(None).cast("string").alias("payment_method"),
+        F.lit(None).cast("decimal(18,2)").alias("shipping_cost"), "region"))
+    campaigns = profile.write("marketing_campaigns", ing.empty_campaigns(spark))
+    profile.write("financials", ing.monthly_ledger(sales, products, campaigns))
+    return profile.commit()
 
 
 def imported_profile_root(spark: SparkSession) -> str:

@@ -21,26 +21,44 @@ COMMITS = "_commits"
 COMMIT_SCHEMA = "version string, table_name string, path string, row_count long"
 
 
-def commit_tables(spark: SparkSession, root: str, tables: dict[str, DataFrame],
-                  version: str | None = None) -> DataFrame:
-    """Write ``tables`` as a new version and commit them together; returns (table_name, row_count).
+class Draft:
+    """A version being written table by table; readers see none of it before ``commit``.
 
     ``version`` names the version (it must sort after earlier ones); each
     attempt writes to a folder of its own, so a retried write never touches
     the files of an earlier attempt.
     """
-    root = root.rstrip("/")
-    version = version or new_run_id()
-    attempt = new_run_id()
-    entries = []
-    for name, df in tables.items():
-        path = f"{root}/{version}/{attempt}/{name}"
+
+    def __init__(self, spark: SparkSession, root: str, version: str | None = None):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.version = version or new_run_id()
+        self.attempt = new_run_id()
+        self.paths: dict[str, str] = {}
+
+    def write(self, name: str, df: DataFrame) -> DataFrame:
+        """Write one table and return it as stored, for the tables derived from it."""
+        path = f"{self.root}/{self.version}/{self.attempt}/{name}"
         df.write.parquet(path)
+        self.paths[name] = path
+        return self.spark.read.parquet(path)
+
+    def commit(self) -> DataFrame:
+        """Put all written tables in force together; returns (table_name, row_count)."""
         # Row counts come from the Parquet footers of the files just written.
-        entries.append((version, name, path, spark.read.parquet(path).count()))
-    log = spark.createDataFrame(entries, COMMIT_SCHEMA)
-    log.coalesce(1).write.mode("append").parquet(f"{root}/{COMMITS}")
-    return spark.createDataFrame([(name, rows) for _, name, _, rows in entries], "table_name string, row_count long")
+        entries = [(self.version, name, path, self.spark.read.parquet(path).count()) for name, path in self.paths.items()]
+        log = self.spark.createDataFrame(entries, COMMIT_SCHEMA)
+        log.coalesce(1).write.mode("append").parquet(f"{self.root}/{COMMITS}")
+        return self.spark.createDataFrame([(name, rows) for _, name, _, rows in entries], "table_name string, row_count long")
+
+
+def commit_tables(spark: SparkSession, root: str, tables: dict[str, DataFrame],
+                  version: str | None = None) -> DataFrame:
+    """Write ``tables`` as a new version and commit them together; returns (table_name, row_count)."""
+    draft = Draft(spark, root, version)
+    for name, df in tables.items():
+        draft.write(name, df)
+    return draft.commit()
 
 
 def committed(spark: SparkSession, root: str) -> DataFrame | None:
