@@ -4,6 +4,8 @@ A text's fingerprint has a bit set when more than half of its word shingles' has
 linked when their fingerprints differ in at most ``distance`` bits.  Equal fingerprints are merged first.  The
 64 bits are cut into ``distance + 2`` blocks: linked fingerprints agree on at least two of them, so each
 fingerprint is sent once per pair of blocks to the cell of those blocks' bits, and every link meets in a cell.
+Billions of fingerprints would fill these cells, so there the bits are cut into more blocks, of which linked
+fingerprints agree on three or more.
 
 Within a task the fingerprints are sorted by cell and Gray rank, so that neighbours share most bits.  Upper
 nodes of the index hold the bits that all fingerprints below them share; comparing two nodes' shared bits gives
@@ -66,11 +68,19 @@ def fingerprints(docs: DataFrame, shingle: int = 4, text: str = "text") -> DataF
     return docs.mapInArrow(hashed, schema)
 
 
-def block_masks(distance: int) -> list[int]:
-    """The bits of each pair of blocks; fingerprints within the distance agree on all bits of at least one."""
-    edges = np.linspace(0, 64, distance + 3).round().astype(int).tolist()
+def blocks_to_agree(rows: int, distance: int, cell_rows: int) -> int:
+    """How many blocks must agree so that evenly spread fingerprints leave their cells a quarter full at most."""
+    agree = 2
+    while agree < 8 and 4 * rows > cell_rows << 64 * agree // (distance + agree):
+        agree += 1
+    return agree
+
+
+def block_masks(distance: int, agree: int = 2) -> list[int]:
+    """The bits of each ``agree`` blocks; fingerprints within the distance agree on all bits of at least one mask."""
+    edges = np.linspace(0, 64, distance + agree + 1).round().astype(int).tolist()
     blocks = [(1 << high) - (1 << low) for low, high in zip(edges, edges[1:], strict=False)]
-    return [a | b for a, b in combinations(blocks, 2)]
+    return [sum(chosen) for chosen in combinations(blocks, agree)]
 
 
 def gray_rank(codes: np.ndarray) -> np.ndarray:
@@ -156,13 +166,17 @@ def link_cells(batches: Iterator[pa.RecordBatch], distance: int) -> Iterator[pa.
         yield found(cells, codes)
 
 
-def near_links(codes: DataFrame, distance: int = 4, cell_rows: int = 4_096) -> DataFrame:
-    """Links ``a, b`` that join all of the distinct fingerprints ``code`` within the distance of each other."""
+def near_links(codes: DataFrame, distance: int = 4, cell_rows: int = 4_096, agree: int | None = None) -> DataFrame:
+    """Links ``a, b`` that join all of the distinct fingerprints ``code`` within the distance of each other.
+
+    ``agree`` is the number of blocks that make a cell; by default it follows the number of fingerprints.
+    """
     spark = codes.sparkSession
     ship_package(spark)
+    agree = agree or blocks_to_agree(codes.count(), distance, cell_rows)
     cells = codes.select("code", F.explode(F.array(*[
         F.xxhash64(F.lit(k), F.col("code").bitwiseAND(F.lit(int(np.uint64(mask).view(np.int64)))))
-        for k, mask in enumerate(block_masks(distance))])).alias("cell"))
+        for k, mask in enumerate(block_masks(distance, agree))])).alias("cell"))
     large = stored(cells.groupBy("cell").count().where(F.col("count") > cell_rows)
                    .select("cell", F.ceil(F.col("count") * 2 / cell_rows).cast("int").alias("chunks")), "simhash-cells")
     if large.isEmpty():

@@ -326,8 +326,12 @@ def test_simhash_groups_match_brute_force(spark, docs, rows, empty):
     assert simhash.near_duplicates(empty).count() == 0 and simhash.keep_one_of_each(empty).count() == 0
 
 
-@pytest.mark.parametrize("cell_rows", [64, 4_096])
-def test_links_join_all_near_codes(spark, cell_rows):
+def test_more_blocks_make_a_cell_in_larger_tables():
+    assert [simhash.blocks_to_agree(rows, 4, 4_096) for rows in (0, 10 ** 9, 10 ** 10, 10 ** 12)] == [2, 2, 3, 4]
+
+
+@pytest.mark.parametrize("cell_rows, agree", [(64, 2), (4_096, None), (4_096, 3)])
+def test_links_join_all_near_codes(spark, cell_rows, agree):
     draw, codes = random.Random(6), set()
     for size in (1, 2, 5, 300):
         for _ in range(600 // size):
@@ -342,7 +346,7 @@ def test_links_join_all_near_codes(spark, cell_rows):
     while before is None or (root != before).any():
         before, root = root, np.where(near, root[None], len(codes)).min(1)
     table = spark.createDataFrame([(int(c),) for c in codes.view(np.int64)], "code long")
-    got = {r["node"]: r["root"] for r in connected(simhash.near_links(table, cell_rows=cell_rows)).collect()}
+    got = {r["node"]: r["root"] for r in connected(simhash.near_links(table, cell_rows=cell_rows, agree=agree)).collect()}
     groups: dict[int, set[int]] = {}
     for place, code in enumerate(codes.view(np.int64).tolist()):
         groups.setdefault(int(root[place]), set()).add(got.get(code, code))
