@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import customers as cust
 from ledgerlens.operators import segmentation as seg
-from ledgerlens.session import job_dir
+from ledgerlens.session import job_dir, shared_dir
 from ledgerlens.sources.profile import Profile
 
 
@@ -16,12 +16,18 @@ def _rfm(spark: SparkSession, profile_dir: str) -> DataFrame:
     return cust.rfm(p.customers, p.sales)
 
 
+def _stored_rfm(spark: SparkSession, profile_dir: str) -> DataFrame:
+    """The RFM measures, computed once: clustering reads them many times."""
+    shared_dir(spark)
+    return _rfm(spark, profile_dir).select("customer_id", "recency", "frequency", "monetary").checkpoint()
+
+
 def kmeans_segments(spark: SparkSession, profile_dir: str) -> DataFrame:
-    return seg.kmeans_segments(cust.standardize_rfm(_rfm(spark, profile_dir)))
+    return seg.kmeans_segments(cust.standardize_rfm(_stored_rfm(spark, profile_dir)))
 
 
 def elbow_wcss(spark: SparkSession, profile_dir: str) -> DataFrame:
-    return seg.elbow_wcss(cust.standardize_rfm(_rfm(spark, profile_dir)))
+    return seg.elbow_wcss(cust.standardize_rfm(_stored_rfm(spark, profile_dir)))
 
 
 def _segmented(spark: SparkSession, rfm_rows: DataFrame) -> DataFrame:
@@ -30,7 +36,7 @@ def _segmented(spark: SparkSession, rfm_rows: DataFrame) -> DataFrame:
 
 
 def cluster_personas(spark: SparkSession, profile_dir: str) -> DataFrame:
-    return seg.cluster_personas(_segmented(spark, _rfm(spark, profile_dir)))
+    return seg.cluster_personas(_segmented(spark, _stored_rfm(spark, profile_dir)))
 
 
 def customer_segmentation(spark: SparkSession, profile_dir: str, out_dir: str | None = None) -> DataFrame:
