@@ -6,6 +6,8 @@ import datetime as dt
 import math
 from decimal import Decimal
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import ledger_text as lt
@@ -247,3 +249,16 @@ def test_quantities_and_amounts_are_read_exactly(spark):
     got = rows.select(lt.parse_quantity("v").alias("q"), lt.amount_is_negative("v").alias("n")).collect()
     assert [r.q for r in got] == [1, 1, 3, 100, 1, 1]
     assert [r.n for r in got] == [False, False, False, False, True, False]
+
+
+def test_a_batch_of_series_is_fitted_together(spark):
+    values = {1: [100.0 + 10 * (i % 12) + i for i in range(30)], 2: [5.0, 7.0, 6.0, 9.0, 8.0], 3: [4.0]}
+    batch = fc.fit_series(pd.Series([np.array(v) for v in values.values()]), None, 6)
+    rows = [(k, dt.date(2020 + i // 12, i % 12 + 1, 1), v) for k, vs in values.items() for i, v in enumerate(vs)]
+    found = fc.holt_winters(spark.createDataFrame(rows, "product_id long, date date, sales double"), ["product_id"]).collect()
+    for (k, vs), fitted, forecast in zip(values.items(), batch["fitted"], batch["forecast"]):
+        mine = sorted((r for r in found if r.product_id == k), key=lambda r: r.date)
+        assert [r.actual for r in mine] == vs + [None] * 6
+        assert [r.fitted for r in mine] == [None if np.isnan(v) else v for v in fitted] + [None] * 6
+        assert [r.forecast for r in mine] == [None] * len(vs) + list(forecast)
+        assert mine[-1].date == dt.date(2020 + (len(vs) + 5) // 12, (len(vs) + 5) % 12 + 1, 1)
