@@ -6,6 +6,8 @@ import itertools
 import os
 from collections import Counter
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -104,33 +106,25 @@ def test_kmeans_laws_and_elbow(spark):
     assert abs(wcss[1] - 3 * len(rows)) < 1e-6 and all(wcss[k] <= wcss[1] for k in wcss)
 
 
-def _work(spark, group, run):
-    """Jobs and tasks that ``run`` starts."""
-    spark.sparkContext.setJobGroup(group, group)
-    try:
-        run()
-    finally:
-        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
-    tracker = spark.sparkContext.statusTracker()
-    jobs = [tracker.getJobInfo(j) for j in tracker.getJobIdsForGroup(group)]
-    stages = [tracker.getStageInfo(s) for job in jobs if job for s in job.stageIds]
-    return len(jobs), sum(s.numCompletedTasks for s in stages if s)
-
-
-def _cloud(spark, partitions):
-    """Evenly spread points, where centres of clusters move slowly."""
-    return spark.range(0, 4000, 1, partitions).select("id", *[
-        ((F.pmod(F.xxhash64("id", F.lit(i)), F.lit(100_000)) / 50_000) - 1).alias(f) for i, f in enumerate(seg.FEATURES)])
+def test_refinement_takes_few_passes_where_centres_move_slowly():
+    points = np.random.default_rng(0).uniform(-1, 1, (4000, 3))
+    refinement = seg.Refinement(points[:2].copy())
+    for passes in range(1, 60):
+        sums = np.array(next(seg.cluster_sums([pd.DataFrame(points)], {2: refinement.centers}))["sums"].tolist())
+        if refinement.advance(sums[:, 2:] / sums[:, :1], sums[:, 1].sum()):
+            break
+    assert passes < 40
 
 
-def test_elbow_takes_few_passes_where_centres_move_slowly(spark):
-    jobs, _ = _work(spark, "elbow", lambda: seg.elbow_wcss(_cloud(spark, 4), 4).collect())
-    assert jobs < 200
-
-
-def test_clustering_takes_no_more_tasks_for_points_in_many_partitions(spark):
-    _, tasks = _work(spark, "clusters", lambda: seg.kmeans(_cloud(spark, 100), 4))
-    assert tasks < 1500
+def test_clustering_deals_points_of_many_partitions_to_few_tasks(spark):
+    points = spark.range(0, 400, 1, 100).select("id", *[F.rand(i).alias(f) for i, f in enumerate(seg.FEATURES)])
+    spark.sparkContext.setJobGroup("clusters", "clusters")
+    seg.kmeans(points.checkpoint(), 2)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    jobs = [tracker.getJobInfo(j) for j in tracker.getJobIdsForGroup("clusters")]
+    stages = [tracker.getStageInfo(stage) for job in jobs if job for stage in job.stageIds]
+    assert sum(stage.numTasks >= 100 for stage in stages if stage) <= 3
 
 
 def test_stratified_split_counts_and_stability(spark):
